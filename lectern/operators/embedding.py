@@ -23,12 +23,14 @@ def _embed_udf(factory):
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for texts in batches:
-            mask = texts.notna().to_numpy()
-            out = pd.Series([None] * len(texts), dtype=object)
-            if mask.any():
-                vecs = np.asarray(model.embed(texts[mask].tolist()), dtype=np.float32)
-                out[mask] = list(vecs)
-            yield out
+            values = texts.tolist()
+            present = [i for i, t in enumerate(values) if t is not None and t == t]
+            out: list = [None] * len(values)
+            if present:
+                vecs = np.asarray(model.embed([values[i] for i in present]), dtype=np.float32)
+                for row, i in enumerate(present):
+                    out[i] = vecs[row]
+            yield pd.Series(out, dtype=object)
 
     return embed
 

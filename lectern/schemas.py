@@ -42,6 +42,7 @@ HISTORY = T.StructType(
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
 
 CURRENT_VIEW_COLUMNS = ["id", "processed_at", "processed_dt", "chunk", "metadata", "embeddings"]
+CURRENT_VIEW = T.StructType([HISTORY[name] for name in CURRENT_VIEW_COLUMNS])
 
 COLLECTION = T.StructType(
     [

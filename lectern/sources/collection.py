@@ -75,5 +75,6 @@ def write_collection_version(
     target = version_path(root, version)
     rows.select(*COLLECTION_COLUMNS).write.mode("errorifexists").parquet(target)
     payload = dict(info or {})
+    payload["total"] = spark.read.parquet(target).count()
     storage.write_marker(spark, f"{root}/{_COMMITS}/{version:08d}", json.dumps(payload))
     return version

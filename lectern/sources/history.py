@@ -15,14 +15,15 @@ from lectern.sources import storage
 
 
 def _check_schema(records: DataFrame) -> DataFrame:
-    got = [(f.name, f.dataType) for f in records.select(*HISTORY_COLUMNS).schema.fields]
-    want = [(f.name, f.dataType) for f in HISTORY.fields]
-    if got != want:
-        raise ValueError(f"records do not match the history schema: {got} != {want}")
+    """Records in the declared column order and types (every field nullable); no extra columns."""
     extra = set(records.columns) - set(HISTORY_COLUMNS)
     if extra:
         raise ValueError(f"records carry columns outside the history schema: {sorted(extra)}")
-    return records.select(*HISTORY_COLUMNS)
+    got = [(f.name, f.dataType.simpleString()) for f in records.select(*HISTORY_COLUMNS).schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in HISTORY.fields]
+    if got != want:
+        raise ValueError(f"records do not match the history schema: {got} != {want}")
+    return records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HISTORY.fields])
 
 
 def append_history(records: DataFrame, history_path: str, fmt: str = "parquet") -> None:
