@@ -108,6 +108,43 @@ def _assign(bc, dim: int):
     return run
 
 
+MAX_COLLECTED_PARTIALS = 200_000
+"""Per-task partial rows (tasks x cells) small enough to combine on the driver."""
+
+
+def _reduce_stats(stats: DataFrame, partial_rows: int, dim: int) -> pd.DataFrame:
+    """Per-cell totals of one iteration: cell, n, changed, far_vec, s0..s{dim-1}.
+
+    The partial rows number at most tasks x (cells + 2); when that bound is
+    small they are combined on the driver, which saves a shuffle stage per
+    iteration, otherwise by a grouped aggregation.
+    """
+    if partial_rows <= MAX_COLLECTED_PARTIALS:
+        part = stats.toPandas()
+        rows = []
+        for cell, grp in part.groupby("cell", sort=True):
+            vecs = [v for v in grp["vec"] if v is not None]
+            if cell >= 0:
+                sums = np.sum(np.vstack(vecs), axis=0) if vecs else np.zeros(dim)
+                far_vec = None
+            else:
+                sums = np.zeros(dim)
+                best = grp[grp["vec"].notna()].sort_values("far", ascending=False)
+                far_vec = best["vec"].iloc[0] if len(best) else None
+            rows.append([int(cell), int(grp["n"].sum()), int(grp["changed"].sum()), far_vec, *sums.tolist()])
+        return pd.DataFrame(rows, columns=["cell", "n", "changed", "far_vec", *[f"s{i}" for i in range(dim)]])
+    return (
+        stats.groupBy("cell")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("changed").alias("changed"),
+            F.max_by("vec", "far").alias("far_vec"),
+            *[F.sum(F.col("vec")[i]).alias(f"s{i}") for i in range(dim)],
+        )
+        .toPandas()
+    )
+
+
 class VectorCells:
     """A fitted cell index: centroids (c, dim), the fit's iteration count and convergence."""
 
@@ -141,13 +178,24 @@ def fit_vector_cells(
     the same seed and input give the same cells.  A cell that empties is
     re-seeded with the row farthest from its centroid.
     """
+    from pyspark import StorageLevel
+
     spark = collection.sparkSession
-    rows = searchable_collection(collection, dim).select("id", "embeddings")
+    # Every iteration scans the vectors again; keep them cached for the fit.
+    rows = searchable_collection(collection, dim).select("id", "embeddings").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(spark, rows, cells, seed, max_iter, dim)
+    finally:
+        rows.unpersist()
+
+
+def _fit(spark, rows: DataFrame, cells: int | None, seed: int, max_iter: int, dim: int) -> VectorCells:
     n = rows.count()
     if n == 0:
         return VectorCells(np.zeros((0, dim)), 0, True)
     c = cells if cells is not None else max(1, int(round(math.sqrt(n))))
     c = max(1, min(c, n))
+    parts = rows.rdd.getNumPartitions()
     start = rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(c).toArrow()
     cent = vectors_of(start.column("embeddings").combine_chunks(), dim)
     prev = None
@@ -157,19 +205,7 @@ def fit_vector_cells(
         it += 1
         bc = spark.sparkContext.broadcast((prev, cent))
         stats = rows.mapInArrow(_assign_stats(bc, dim), _STATS)
-        # One job per iteration: per-cell counts and vector sums, the number of
-        # changed assignments (cell -1) and the farthest row (cell -2), all as
-        # grouped partial aggregates of at most c + 2 rows per task.
-        agg = (
-            stats.groupBy("cell")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum("changed").alias("changed"),
-                F.max_by("vec", "far").alias("far_vec"),
-                *[F.sum(F.col("vec")[i]).alias(f"s{i}") for i in range(dim)],
-            )
-            .toPandas()
-        )
+        agg = _reduce_stats(stats, parts * (c + 2), dim)
         bc.unpersist()
         new = cent.copy()
         filled = np.zeros(c, dtype=bool)

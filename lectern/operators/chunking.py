@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from lectern.functions.splitter import split_text
 from lectern.functions.text import file_name
 from lectern.operators.embedding import embed_column
-from lectern.sources.storage import checkpoint_root
+from lectern.sources.storage import reliable_checkpoint
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, HISTORY_COLUMNS, SEPARATORS
 
 ITEMS_PER_BLOCK = 256
@@ -149,11 +149,10 @@ def chunk_documents(
     is used instead, so same-named files in different folders stop colliding.
     Output: path, id, chunk, metadata{source, chunk_index, title, chunk_size}.
     """
-    checkpoint_root(body.sparkSession)
     items = split_items(body, size, overlap, separators).withColumn("_tb", F.xxhash64("title", "text"))
     # The split items feed both the numbering and the chunk rows; a reliable
     # checkpoint computes the Python split once and cuts the lineage.
-    items = items.checkpoint(eager=True)
+    items = reliable_checkpoint(items)
     offsets = _item_offsets(items.select("path", "item_index", "_tb", F.size("chunks").alias("n")))
     chunks = items.join(offsets, ["path", "item_index", "_tb"]).select(
         "path",

@@ -104,3 +104,21 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
             continue
         out.append(q.toString())
     return sorted(out)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint `df` to the shared checkpoint folder, computing it only once.
+
+    The rows are persisted while the checkpoint is written (otherwise Spark
+    computes the plan a second time to write it) and released afterwards; the
+    returned DataFrame reads the checkpoint files, so losing an executor
+    afterwards costs no recomputation.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
