@@ -357,3 +357,17 @@ def benchmark_retrieval_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return bench_plan.benchmark_retrieval_check(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+# -- reports ------------------------------------------------------------------
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that give no chunk records in a run, with the reason."""
+    files = _table(spark, tables_dir, "raw_files")
+    return ingest_plan.ingest_report(files, ingest_plan.ingest_records(files, RUN_TS, embedder_factory=_embedder()))
+
+
+def validation_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of quarantined history rows per first failing reason."""
+    return audit.reason_counts(audit.quarantine_rows(_history(spark, tables_dir)))
