@@ -117,33 +117,42 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 def source_versions(history: DataFrame) -> DataFrame:
     """Per source and ingest day: ids written, ids added and dropped since the source's previous day.
 
-    A source's days are numbered by a dense rank over its (few) day rows; each
-    (source, day, id) is then matched with the same id on the neighbouring day
-    by equi-joins, so no step holds all ids of a source in one task.  The
-    source is wrapped in a struct so that a null source joins like a value.
+    A source's days are numbered by a dense rank over its (few) day rows.  For
+    every (source, id), lag and lead over the days it appears on tell whether
+    it was written on the source's previous day (else it is added) and on the
+    next day (else it is dropped there).  Those windows hold one row per day an
+    id appears on, so no step holds all ids of a source in one task.  The
+    source is wrapped in a struct so that a null source groups and joins like
+    a value.
     """
     rows = history.where(F.col("metadata").isNotNull() & F.col("id").isNotNull()).select(
         F.struct(F.col("metadata.source").alias("s")).alias("_src"), "processed_dt", "id"
     )
-    day_rows = rows.groupBy("_src", "processed_dt").agg(F.count(F.lit(1)).alias("rows"))
-    days = day_rows.withColumn("_day", F.dense_rank().over(Window.partitionBy("_src").orderBy("processed_dt")))
-    ids = (
+    days = (
+        rows.groupBy("_src", "processed_dt")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("_day", F.dense_rank().over(Window.partitionBy("_src").orderBy("processed_dt")))
+    )
+    per_id = Window.partitionBy("_src", "id").orderBy("_day")
+    marks = (
         rows.dropDuplicates(["_src", "processed_dt", "id"])
         .join(days.select("_src", "processed_dt", "_day"), ["_src", "processed_dt"])
-        .select("_src", "_day", "id")
+        .select(
+            "_src",
+            "_day",
+            F.coalesce(F.lag("_day").over(per_id) != F.col("_day") - 1, F.lit(True)).alias("_added"),
+            F.coalesce(F.lead("_day").over(per_id) != F.col("_day") + 1, F.lit(True)).alias("_gone_next"),
+        )
     )
-    shifted = ids.select("_src", (F.col("_day") + 1).alias("_day"), "id")
-    added = (
-        ids.join(shifted.withColumn("_seen", F.lit(True)), ["_src", "_day", "id"], "left")
-        .groupBy("_src", "_day")
-        .agg(F.count(F.lit(1)).alias("ids"), F.count_if(F.col("_seen").isNull()).alias("added"))
+    written = marks.groupBy("_src", "_day").agg(
+        F.count(F.lit(1)).alias("ids"), F.count_if("_added").alias("added")
     )
     dropped = (
-        shifted.join(ids, ["_src", "_day", "id"], "left_anti")
-        .groupBy("_src", "_day")
+        marks.where("_gone_next")
+        .groupBy("_src", (F.col("_day") + 1).alias("_day"))
         .agg(F.count(F.lit(1)).alias("dropped"))
     )
-    out = days.join(added, ["_src", "_day"], "left").join(dropped, ["_src", "_day"], "left")
+    out = days.join(written, ["_src", "_day"], "left").join(dropped, ["_src", "_day"], "left")
     return out.select(
         F.col("_src.s").alias("source"),
         "processed_dt",
