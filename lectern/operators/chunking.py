@@ -149,9 +149,12 @@ def chunk_documents(
     is used instead, so same-named files in different folders stop colliding.
     Output: path, id, chunk, metadata{source, chunk_index, title, chunk_size}.
     """
-    items = split_items(body, size, overlap, separators).withColumn("_tb", F.xxhash64("title", "text"))
+    items = split_items(body, size, overlap, separators).select(
+        "path", "title", "item_index", F.xxhash64("title", "text").alias("_tb"), "chunks"
+    )
     # The split items feed both the numbering and the chunk rows; a reliable
-    # checkpoint computes the Python split once and cuts the lineage.
+    # checkpoint computes the Python split once and cuts the lineage.  The item
+    # text itself is not kept, only its chunks.
     items = reliable_checkpoint(items)
     offsets = _item_offsets(items.select("path", "item_index", "_tb", F.size("chunks").alias("n")))
     chunks = items.join(offsets, ["path", "item_index", "_tb"]).select(

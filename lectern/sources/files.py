@@ -136,8 +136,22 @@ def _parse_batches(batches):
         yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the cluster when it arrives in fewer partitions than cores.
+
+    A listing of large files already comes in many partitions and is left
+    alone; a small table stored as one row group would otherwise send all
+    its Python parsing to one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _parse_markup(files: DataFrame, extensions: tuple[str, ...]) -> DataFrame:
-    named = _named(files).where(F.col("_ext").isin(*extensions) & (F.col("length") > 0))
+    named = spread(_named(files).where(F.col("_ext").isin(*extensions) & (F.col("length") > 0)))
     return named.select("path", stem(F.col("_name")).alias("_title"), "_ext", "content").mapInArrow(
         _parse_batches, _PARSED
     )
