@@ -257,6 +257,7 @@ def validate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = audit.quarantine_rows(_history(spark, tables_dir))
     rows.write.mode("errorifexists").parquet(quarantine)
     stored = spark.read.parquet(quarantine)
+    audit.reason_counts(stored).write.mode("errorifexists").parquet(f"{quarantine}-counts")
     return stored.select("id", "processed_at", "processed_dt", "reason")
 
 
@@ -318,7 +319,9 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def knn_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.knn_search(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
+    questions = _table(spark, tables_dir, "questions")
+    search.invalid_questions(questions).write.mode("errorifexists").parquet(new_work_dir(spark, "invalid-questions"))
+    return search.knn_search(_collection(spark, tables_dir), questions)
 
 
 def assemble_answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,3 +53,10 @@ def empty_documents(items: DataFrame) -> DataFrame:
         .where(~F.col("_has_body"))
         .select("path", "n_items")
     )
+
+
+def require_chunks(items: DataFrame) -> None:
+    """Stop a run before anything is written when some parsed document has no body text."""
+    empty = empty_documents(items).limit(5).collect()
+    if empty:
+        raise ValueError(f"documents without body text: {[r['path'] for r in empty]}")

@@ -84,3 +84,22 @@ def test_collection_versions_and_missing_collection(spark, scratch):
     assert sorted(r.id for r in store.read_collection(spark, root).collect()) == ["a", "b"]
     assert store.write_collection_version(spark, one, root) == 4
     assert [r.id for r in store.read_collection(spark, root).collect()] == ["a"]
+
+
+def test_prepare_incoming_rejects_null_repeated_and_bad(spark):
+    rows = spark.createDataFrame(
+        [
+            ("a", "A", None, [0.0] * 64),
+            ("b", "B", None, [0.0] * 64),
+            ("b", "B2", None, [0.0] * 64),
+            (None, "N", None, [0.0] * 64),
+            ("c", "C", None, [0.0] * 32),
+            ("d", "D", None, [float("inf")] + [0.0] * 63),
+        ],
+        COLLECTION,
+    )
+    ok, bad = upsert.prepare_incoming(rows)
+    assert [r.id for r in ok.collect()] == ["a"]
+    assert sorted((r.id or "", r.reason) for r in bad.collect()) == [
+        ("", "null_id"), ("b", "repeated_id"), ("b", "repeated_id"), ("c", "bad_vector"), ("d", "bad_vector"),
+    ]
