@@ -25,6 +25,7 @@ QUERY_SQL_FILES = {
     "empty_documents": "operators/empty_documents.sql",
     "knn_search": "operators/knn_search.sql",
     "hits_per_source": "operators/hits_per_source.sql",
+    "hash_embed_text": "functions/hash_embed_text.sql",
 }
 
 
