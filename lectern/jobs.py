@@ -374,3 +374,30 @@ def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of quarantined history rows per first failing reason."""
     return audit.reason_counts(audit.quarantine_rows(_history(spark, tables_dir)))
+
+
+# -- chunking parts and the whole run under their operator names ------------------
+
+
+def parse_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled items of every parseable landed file, parser chosen by extension."""
+    return landed.parse_documents(_table(spark, tables_dir, "raw_files"))
+
+
+def _chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chunking.chunk_documents(extract.body_text(_table(spark, tables_dir, "doc_items")))
+
+
+def number_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document-wide chunk numbers: path, chunk_index, chunk."""
+    return _chunks(spark, tables_dir).select("path", F.col("metadata.chunk_index").alias("chunk_index"), "chunk")
+
+
+def chunk_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk keys `<file name>_chunk_<i>`: path, chunk_index, id."""
+    return _chunks(spark, tables_dir).select("path", F.col("metadata.chunk_index").alias("chunk_index"), "id")
+
+
+def chunk_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk metadata {source, chunk_index, title, chunk_size}: path, id, metadata."""
+    return _chunks(spark, tables_dir).select("path", "id", "metadata")
