@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from lectern.functions.splitter import split_text
 from lectern.functions.text import file_name
 from lectern.operators.embedding import embed_column
-from lectern.sources.storage import reliable_checkpoint
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, HISTORY_COLUMNS, SEPARATORS
 
 ITEMS_PER_BLOCK = 256
@@ -100,32 +99,35 @@ def _item_offsets(counts: DataFrame) -> DataFrame:
     """First chunk number of every item: the prefix sum of counts within its path.
 
     `counts` has path, item_index, _tb (tie-break among distinct rows of one
-    item position) and n.  Level one sums whole blocks of items, level two sums
-    within a block; each window sees at most one block or one row per block.
+    item position) and n.  Level one numbers items within blocks of
+    ITEMS_PER_BLOCK items; level two sums whole blocks of a path.  Both levels
+    come from one window over (path, block), so every window partition holds
+    at most one block of items or one row per block, and both branches read the
+    counts through the same exchange (the counting pass runs once).
     """
-    blocks = counts.withColumn("_block", F.floor(F.col("item_index") / F.lit(ITEMS_PER_BLOCK)))
-    block_totals = blocks.groupBy("path", "_block").agg(F.sum("n").alias("_block_n"))
-    block_start = block_totals.select(
-        "path",
-        "_block",
-        (
-            F.sum("_block_n").over(
-                Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_block_start"),
+    ordered = Window.partitionBy("path", "_block").orderBy("item_index", "_tb")
+    within = (
+        counts.withColumn("_block", F.floor(F.col("item_index") / F.lit(ITEMS_PER_BLOCK)))
+        .where(F.col("_block").isNotNull())
+        .select(
+            "path",
+            "item_index",
+            "_tb",
+            "_block",
+            F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_within"),
+            F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_block_n"),
+        )
     )
-    within = blocks.select(
-        "path",
-        "item_index",
-        "_tb",
-        "_block",
-        F.sum("n")
-        .over(
-            Window.partitionBy("path", "_block")
-            .orderBy("item_index", "_tb")
-            .rowsBetween(Window.unboundedPreceding, -1)
+    block_start = (
+        within.select("path", "_block", "_block_n")
+        .dropDuplicates(["path", "_block"])
+        .select(
+            "path",
+            "_block",
+            F.sum("_block_n")
+            .over(Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_block_start"),
         )
-        .alias("_within"),
     )
     return within.join(block_start, ["path", "_block"]).select(
         "path",
@@ -135,6 +137,62 @@ def _item_offsets(counts: DataFrame) -> DataFrame:
     )
 
 
+_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("item_index", T.IntegerType()),
+        T.StructField("_tb", T.LongType()),
+        T.StructField("n", T.IntegerType()),
+    ]
+)
+
+_NUMBERED_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("chunk_index", T.IntegerType()),
+        T.StructField("chunk", T.StringType()),
+    ]
+)
+
+
+def _counter(size: int, overlap: int, separators: Sequence[str]):
+    seps = tuple(separators)
+
+    def run(batches):
+        for batch in batches:
+            n = [len(split_text(t, size, overlap, seps)) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("item_index"), batch.column("_tb"), pa.array(n, type=pa.int32())],
+                names=["path", "item_index", "_tb", "n"],
+            )
+
+    return run
+
+
+def _numbered(size: int, overlap: int, separators: Sequence[str]):
+    seps = tuple(separators)
+
+    def run(batches):
+        for batch in batches:
+            paths, titles, idx, chunks = [], [], [], []
+            cols = [batch.column(c).to_pylist() for c in ("path", "title", "_offset", "text")]
+            for path, title, offset, text in zip(*cols):
+                for pos, chunk in enumerate(split_text(text, size, overlap, seps)):
+                    paths.append(path)
+                    titles.append(title)
+                    idx.append(int(offset) + pos)
+                    chunks.append(chunk)
+            yield pa.RecordBatch.from_pydict(
+                {"path": paths, "title": titles, "chunk_index": idx, "chunk": chunks},
+                schema=pa.schema(
+                    [("path", pa.string()), ("title", pa.string()), ("chunk_index", pa.int32()), ("chunk", pa.string())]
+                ),
+            )
+
+    return run
+
+
 def chunk_documents(
     body: DataFrame,
     size: int = CHUNK_SIZE,
@@ -148,31 +206,41 @@ def chunk_documents(
     position.  id is `<file name>_chunk_<i>`; with id_from="path" the full path
     is used instead, so same-named files in different folders stop colliding.
     Output: path, id, chunk, metadata{source, chunk_index, title, chunk_size}.
+
+    The body text moves through the network once.  A first pass over it
+    counts each item's chunks; the per-item offsets (a prefix sum, small rows
+    without text) are joined back on exactly (path, item_index), the body's
+    own hash partitioning, so only the offsets shuffle; a second pass splits
+    again and emits the numbered chunks.  Splitting twice costs CPU on the
+    executors instead of a second shuffle or a materialised copy of the text.
     """
-    items = split_items(body, size, overlap, separators).select(
-        "path", "title", "item_index", F.xxhash64("title", "text").alias("_tb"), "chunks"
+    if overlap > size:
+        raise ValueError(f"chunk overlap {overlap} is larger than chunk size {size}")
+    keyed = body.select("path", "title", "item_index", "text", F.xxhash64("title", "text").alias("_tb"))
+    counts = keyed.select("path", "item_index", "_tb", "text").mapInArrow(
+        _counter(size, overlap, separators), _COUNT_SCHEMA
     )
-    # The split items feed both the numbering and the chunk rows; a reliable
-    # checkpoint computes the Python split once and cuts the lineage.  The item
-    # text itself is not kept, only its chunks.
-    items = reliable_checkpoint(items)
-    offsets = _item_offsets(items.select("path", "item_index", "_tb", F.size("chunks").alias("n")))
-    chunks = items.join(offsets, ["path", "item_index", "_tb"]).select(
-        "path",
-        "title",
-        "_offset",
-        F.posexplode("chunks").alias("pos", "chunk"),
+    offsets = _item_offsets(counts).select(
+        F.col("path").alias("_o_path"), F.col("item_index").alias("_o_index"), F.col("_tb").alias("_o_tb"), "_offset"
+    )
+    # Equality on (path, item_index) only is the join key; the tie-break between
+    # distinct rows of one item position is a residual condition.
+    cond = (
+        (keyed["path"] == offsets["_o_path"])
+        & (keyed["item_index"] == offsets["_o_index"])
+        & ((keyed["_tb"] - offsets["_o_tb"]) == F.lit(0))
     )
-    index = (F.col("_offset") + F.col("pos")).cast("int")
+    located = keyed.join(offsets, cond).select("path", "title", "_offset", "text")
+    chunks = located.mapInArrow(_numbered(size, overlap, separators), _NUMBERED_SCHEMA)
     name = file_name("path")
     key = name if id_from == "file_name" else F.col("path")
     return chunks.select(
         "path",
-        F.concat(key, F.lit("_chunk_"), index.cast("string")).alias("id"),
+        F.concat(key, F.lit("_chunk_"), F.col("chunk_index").cast("string")).alias("id"),
         "chunk",
         F.struct(
             name.alias("source"),
-            index.alias("chunk_index"),
+            F.col("chunk_index").alias("chunk_index"),
             F.col("title").alias("title"),
             F.length("chunk").cast("int").alias("chunk_size"),
         ).alias("metadata"),

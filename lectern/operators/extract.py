@@ -17,10 +17,16 @@ def body_text(items: DataFrame) -> DataFrame:
     filter runs before the de-duplication so that only body items shuffle, and
     the one shuffle hashes on (path, item_index), which de-duplication and
     the chunk numbering downstream both reuse.
-    Output: path, title, item_index, text (stripped).
+    Output: path, title, item_index, text (stripped).  Path and item_index
+    are never null in parsed items; rows without them are not items.
     """
     return (
-        items.where((F.col("label") == F.lit(BODY_LABEL)) & F.col("text").isNotNull())
+        items.where(
+            (F.col("label") == F.lit(BODY_LABEL))
+            & F.col("text").isNotNull()
+            & F.col("path").isNotNull()
+            & F.col("item_index").isNotNull()
+        )
         .select("path", "title", "item_index", "label", "text")
         .repartition("path", "item_index")
         .dropDuplicates()
