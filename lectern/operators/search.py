@@ -28,6 +28,9 @@ from lectern.schemas import DIM, TOP_K
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 """Largest question block shipped to the tasks at once (vectors as float64)."""
 
+PARTIAL_ROW_BUDGET = 200_000_000
+"""Most partial top-k rows (tasks x questions x k) one question block may shuffle."""
+
 _SCORE_CELLS = 4_000_000
 """Entries of one distance matrix slice (questions x rows) scored at a time."""
 
@@ -157,6 +160,12 @@ def knn_hits(
     n = valid.count()
     per_block = max(1, max_broadcast_bytes // (dim * 8 + 16))
     blocks = max(1, math.ceil(n / per_block))
+    # Each scoring task emits up to k rows per question of the block; narrow the
+    # scan to fewer, larger tasks when that would exceed the partial-row budget.
+    tasks = rows.rdd.getNumPartitions()
+    budget = max(spark.sparkContext.defaultParallelism, PARTIAL_ROW_BUDGET // max(1, min(n, per_block) * k))
+    if tasks > budget:
+        rows = rows.coalesce(budget)
     keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
     parts = []
     for b in range(blocks):

@@ -3,7 +3,9 @@
 Each reads its input with readStream and a fixed schema and processes
 micro-batches with foreachBatch; the streaming checkpoint records which input
 was taken, and every micro-batch's output is committed exactly once under its
-batch id, so a restart neither drops nor repeats input.
+batch id, so a restart neither drops nor repeats input.  A micro-batch of
+files or questions is simply read again by each of its consumers (the source
+files are the cheapest copy).
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def stream_ingest_files(
         if is_committed(spark, history_path, key):
             return
         run_ts = datetime.now(timezone.utc)
-        files = reliable_checkpoint(files.select("path", "modificationTime", "length", "content"))
+        files = files.select("path", "modificationTime", "length", "content")
         records = ingest_records(files, run_ts, size, overlap, embedder_factory)
         if report_path is not None:
             write_once(spark, ingest_report(files, records), report_path, key, "parquet")
@@ -110,6 +112,8 @@ def stream_index_history(
         marker = f"{collection_root}/_stream_batches/{batch_id:010d}"
         if storage.exists(spark, marker):
             return
+        # The changed rows come out of the state store; materialise them once
+        # rather than re-running the stateful step for every consumer.
         changed = reliable_checkpoint(changed.select("_row.*"))
         base = store.read_collection(spark, base_root)
         current = store.read_collection(spark, collection_root)
@@ -159,7 +163,6 @@ def stream_answer_questions(
         if is_committed(spark, answers_root, key):
             return
         run_ts = datetime.now(timezone.utc)
-        questions = reliable_checkpoint(questions)
         hits = question_hits(questions, collection, k, embedder_factory, dim)
         answers = assemble_answers(questions, hits, run_ts).orderBy("query_id")
         write_once(spark, answers, answers_root, key, "json", timestampFormat=TIMESTAMP_FORMAT, ignoreNullFields="false")

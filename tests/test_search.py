@@ -124,3 +124,15 @@ def test_answers_round_trip_and_refuse_overwrite(spark, scratch):
     assert [r.query for r in back] == [None, "¿Dónde está el niño?", "ñandú"]
     with pytest.raises(Exception):
         jsonl.write_answers(answers, folder, "errorifexists")
+
+
+def test_narrowed_scoring_tasks_give_the_same_hits(spark, monkeypatch):
+    import random
+
+    rnd = random.Random(11)
+    coll = _collection(spark, {f"r{i}": [rnd.random() for _ in range(4)] for i in range(200)}).repartition(16)
+    qs = _questions(spark, [[rnd.random() for _ in range(4)] for _ in range(10)])
+    wide = sorted(map(tuple, search.knn_hits(coll, qs, 3, dim=4).collect()))
+    monkeypatch.setattr(search, "PARTIAL_ROW_BUDGET", 1)
+    narrow = sorted(map(tuple, search.knn_hits(coll, qs, 3, dim=4).collect()))
+    assert wide == narrow and len(wide) == 30
