@@ -101,7 +101,7 @@ def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "snapshot")
     jsonl.export_snapshot(versions.latest_per_id(_history(spark, tables_dir)), folder)
-    return jsonl.read_jsonl(spark, folder, CURRENT_VIEW)
+    return jsonl.read_jsonl(spark, jsonl.snapshot_path(spark, folder), CURRENT_VIEW)
 
 
 def list_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from lectern.functions.vectors import is_valid_vector
 from lectern.operators.search import HITS, _rank, searchable_collection, top_k_pairs, vectors_of
 from lectern.schemas import DIM, TOP_K
+from lectern.sources import versioned
 
 MAX_ROWS_PER_GROUP = 20_000
 MAX_QUESTIONS_PER_GROUP = 2_000
@@ -248,10 +249,13 @@ def build_vector_cells(
     max_iter: int = 100,
     dim: int = DIM,
 ) -> DataFrame:
-    """(id, cell) for every collection row; writes the centroid table when a path is given."""
+    """(id, cell) for every collection row; publishes the centroid table (cell, centroid) when a path is given."""
     index = fit_vector_cells(collection, cells, seed, max_iter, dim)
     if centroids_path is not None:
-        index.centroid_table(collection.sparkSession).write.mode("overwrite").parquet(centroids_path)
+        table = index.centroid_table(collection.sparkSession)
+        versioned.publish(
+            collection.sparkSession, centroids_path, lambda target: table.write.mode("errorifexists").parquet(target)
+        )
     return index.assign(collection, dim)
 
 

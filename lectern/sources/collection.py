@@ -16,30 +16,24 @@ so an existing collection export can be opened directly.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.schemas import COLLECTION, COLLECTION_COLUMNS
-from lectern.sources import storage
-
-_COMMITS = "_commits"
-
+from lectern.sources import storage, versioned
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    names = storage.list_dir(spark, f"{root}/{_COMMITS}")
-    return sorted(int(n) for n in names if n.isdigit())
+    return versioned.committed(spark, root)
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root}/v={version:08d}"
+    return versioned.version_path(root, version)
 
 
 def read_collection(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the newest complete version; an empty table when none exists."""
-    versions = committed_versions(spark, root)
-    if versions:
-        return spark.read.schema(COLLECTION).parquet(version_path(root, versions[-1])).select(*COLLECTION_COLUMNS)
+    latest = versioned.latest_path(spark, root)
+    if latest is not None:
+        return spark.read.schema(COLLECTION).parquet(latest).select(*COLLECTION_COLUMNS)
     if storage.exists(spark, root):
         return spark.read.schema(COLLECTION).parquet(root).select(*COLLECTION_COLUMNS)
     return spark.createDataFrame([], COLLECTION)
@@ -49,8 +43,7 @@ def read_version_info(spark: SparkSession, root: str) -> dict | None:
     versions = committed_versions(spark, root)
     if not versions:
         return None
-    text = storage.read_marker(spark, f"{root}/{_COMMITS}/{versions[-1]:08d}")
-    info = json.loads(text) if text else {}
+    info = versioned.read_info(spark, root, versions[-1])
     info["version"] = versions[-1]
     return info
 
@@ -64,17 +57,14 @@ def write_collection_version(
     """Write `rows` as the next version and publish it; returns the version number.
 
     The data goes to a folder no reader uses yet; the commit marker is written
-    last.  An attempt that stops before the marker leaves an unpublished folder
-    that readers ignore, and the next attempt takes a new version number.
+    last (with the row count).  An attempt that stops before the marker leaves
+    an unpublished folder that readers ignore, and the next attempt takes a new
+    version number.
     """
-    existing = committed_versions(spark, root)
-    taken = [
-        int(n[2:]) for n in storage.list_dir(spark, root) if n.startswith("v=") and n[2:].isdigit()
-    ]
-    version = max(existing + taken + [0]) + 1
-    target = version_path(root, version)
-    rows.select(*COLLECTION_COLUMNS).write.mode("errorifexists").parquet(target)
     payload = dict(info or {})
-    payload["total"] = spark.read.parquet(target).count()
-    storage.write_marker(spark, f"{root}/{_COMMITS}/{version:08d}", json.dumps(payload))
-    return version
+
+    def write(target: str) -> None:
+        rows.select(*COLLECTION_COLUMNS).write.mode("errorifexists").parquet(target)
+        payload["total"] = spark.read.parquet(target).count()
+
+    return versioned.publish(spark, root, write, payload)

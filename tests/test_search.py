@@ -108,8 +108,9 @@ def test_answers_round_trip_and_refuse_overwrite(spark, scratch):
         "query_id long, query string, query_embedding array<float>",
     )
     answers = search.assemble_answers(qs, search.knn_hits(coll, qs, 1), RUN)
-    folder = f"{scratch}/answers-rt"
-    jsonl.write_answers(answers, folder, "errorifexists")
+    root = f"{scratch}/answers-rt"
+    jsonl.write_answers(answers, root, "errorifexists")
+    folder = jsonl.snapshot_path(spark, root)
     lines = []
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
@@ -120,10 +121,12 @@ def test_answers_round_trip_and_refuse_overwrite(spark, scratch):
     assert lines[1]["results"] == [{"text": "text a", "similarity": 0.0}]
     raw = "".join(open(os.path.join(folder, n), encoding="utf-8").read() for n in os.listdir(folder) if n.startswith("part-"))
     assert "niño" in raw
-    back = jsonl.read_answers(spark, folder).collect()
+    back = jsonl.read_answers(spark, root).collect()
     assert [r.query for r in back] == [None, "¿Dónde está el niño?", "ñandú"]
-    with pytest.raises(Exception):
-        jsonl.write_answers(answers, folder, "errorifexists")
+    with pytest.raises(FileExistsError):
+        jsonl.write_answers(answers, root, "errorifexists")
+    assert jsonl.write_answers(answers.where("query_id = 3"), root, "overwrite") == 2
+    assert [r.query for r in jsonl.read_answers(spark, root).collect()] == ["ñandú"]
 
 
 def test_narrowed_scoring_tasks_give_the_same_hits(spark, monkeypatch):

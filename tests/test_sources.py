@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from datetime import datetime, timezone
 
@@ -129,9 +130,11 @@ def test_snapshot_round_trip(spark, scratch):
     ]
     view = versions.latest_per_id(spark.createDataFrame(rows, HISTORY))
     folder = f"{scratch}/snapshot-rt"
-    jsonl.export_snapshot(view, folder, num_files=1)
-    jsonl.export_snapshot(view, folder, num_files=1)  # replaces, never appends
-    back = {r.id: r for r in jsonl.read_jsonl(spark, folder, CURRENT_VIEW).collect()}
+    assert jsonl.export_snapshot(view, folder, num_files=1) == 1
+    assert jsonl.export_snapshot(view, folder, num_files=1) == 2  # replaces, never appends
+    latest = jsonl.snapshot_path(spark, folder)
+    assert len([n for n in os.listdir(latest) if n.startswith("part-")]) == 1
+    back = {r.id: r for r in jsonl.read_jsonl(spark, latest, CURRENT_VIEW).collect()}
     assert len(back) == 2
     a = back["ñ_chunk_0"]
     assert a.chunk == "¿Qué? 😀" and a.metadata.source == "ñ.pdf"
