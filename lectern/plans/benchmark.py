@@ -21,8 +21,8 @@ from lectern.operators.extract import body_text
 from lectern.operators.search import knn_hits
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, DIM, TOP_K
 
-MAX_PATTERN_BYTES = 256 * 1024 * 1024
-"""Largest total size of benchmark passages shipped to every task for substring search."""
+MAX_PATTERN_BYTES = 64 * 1024 * 1024
+"""Largest total size of benchmark passages shipped to every task at once for substring search."""
 
 
 def document_items(documents: DataFrame) -> DataFrame:
@@ -87,23 +87,33 @@ def _matcher(bc):
     return run
 
 
-def passage_sources(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def passage_sources(
+    documents: DataFrame, benchmark: DataFrame, max_pattern_bytes: int = MAX_PATTERN_BYTES
+) -> DataFrame:
     """(doc_id, item_id) for every document containing a benchmark passage verbatim.
 
-    The passages are broadcast (their total size is checked) and matched in
-    one Aho-Corasick pass per task over the documents, so no document is
-    paired with every passage.
+    The passages are broadcast in blocks of checked total size and matched in
+    one Aho-Corasick pass per task and block over the documents, so no
+    document is paired with every passage.  A passage set larger than one
+    block is split by a hash of item_id; the blocks together hold every
+    passage and their matches are unioned.
     """
     spark = documents.sparkSession
     passages = benchmark.where(F.col("text").isNotNull() & (F.length("text") > 0)).select("item_id", "text")
     total = passages.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("b")).collect()[0]["b"]
-    if total > MAX_PATTERN_BYTES:
-        raise ValueError(f"benchmark passages total {total} bytes, above the {MAX_PATTERN_BYTES} byte limit")
-    patterns: dict[str, list[int]] = {}
-    for row in passages.toLocalIterator():
-        patterns.setdefault(row["text"], []).append(int(row["item_id"]))
-    bc = spark.sparkContext.broadcast(patterns)
-    return documents.select("doc_id", "text").mapInArrow(_matcher(bc), "doc_id long, item_id long")
+    blocks = max(1, -(-int(total) // max_pattern_bytes))
+    keyed = passages.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    parts = []
+    for block in range(blocks):
+        patterns: dict[str, list[int]] = {}
+        for row in keyed.where(F.col("_block") == block).select("item_id", "text").toLocalIterator():
+            patterns.setdefault(row["text"], []).append(int(row["item_id"]))
+        bc = spark.sparkContext.broadcast(patterns)
+        parts.append(documents.select("doc_id", "text").mapInArrow(_matcher(bc), "doc_id long, item_id long"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def benchmark_retrieval_check(

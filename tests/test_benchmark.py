@@ -62,3 +62,19 @@ def test_nearest_passages_and_check_match_brute_force(spark, data_dir):
         ranks = [i + 1 for i, (cid, _) in enumerate(expected[b["item_id"]]) if cid.split("_chunk_")[0] in holders]
         assert row.found == bool(ranks)
         assert row.best_rank == (min(ranks) if ranks else None)
+
+
+def test_passage_blocks_give_the_same_matches(spark):
+    # Made-up documents and passages.
+    docs = spark.createDataFrame(
+        [(1, "el niño juega. ¿Dónde está?"), (2, "nada aquí"), (3, "juega y juega"), (4, None)],
+        "doc_id long, text string",
+    )
+    bench = spark.createDataFrame(
+        [(10, "juega"), (11, "¿Dónde está?"), (12, "no existe"), (13, ""), (14, None)], "item_id long, text string"
+    )
+    from lectern.plans.benchmark import passage_sources
+
+    one = sorted(map(tuple, passage_sources(docs, bench).collect()))
+    many = sorted(map(tuple, passage_sources(docs, bench, max_pattern_bytes=4).collect()))
+    assert one == many == [(1, 10), (1, 11), (3, 10)]
