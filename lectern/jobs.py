@@ -401,3 +401,14 @@ def chunk_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk metadata {source, chunk_index, title, chunk_size}: path, id, metadata."""
     return _chunks(spark, tables_dir).select("path", "id", "metadata")
+
+
+def chunk_overlap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters consecutive chunks of each document share, against the configured overlap."""
+    return audit.chunk_overlap_audit(extract.body_text(_table(spark, tables_dir, "doc_items")))
+
+
+def answer_source_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct source files each question's top hits come from."""
+    hits = search.knn_hits(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
+    return search.answer_source_diversity(hits)

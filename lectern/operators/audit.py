@@ -7,12 +7,13 @@ more than one partial row per map partition through the shuffle.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import file_name, utc_date_string
 from lectern.functions.vectors import is_valid_vector
-from lectern.schemas import DIM
+from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, DIM, SEPARATORS
 
 
 def history_run_summary(history: DataFrame, dim: int = DIM) -> DataFrame:
@@ -182,3 +183,67 @@ def colliding_file_names(files: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_paths"), F.array_sort(F.collect_list("path")).alias("paths"))
         .where(F.col("n_paths") > 1)
     )
+
+
+def _shared_prefix_len(prev: str | None, cur: str | None, limit: int) -> int:
+    """Length of the longest suffix of `prev` that is also a prefix of `cur` (at most `limit`)."""
+    if not prev or not cur:
+        return 0
+    for n in range(min(limit, len(prev), len(cur)), 0, -1):
+        if prev.endswith(cur[:n]):
+            return n
+    return 0
+
+
+def _overlap_stats(size: int, overlap: int, separators):
+    import pyarrow as pa
+
+    from lectern.functions.splitter import split_text
+
+    seps = tuple(separators)
+
+    def run(batches):
+        for batch in batches:
+            n, total, top = [], [], []
+            for text in batch.column("text").to_pylist():
+                chunks = split_text(text, size, overlap, seps)
+                shared = [_shared_prefix_len(a, b, size) for a, b in zip(chunks, chunks[1:])]
+                n.append(len(chunks))
+                total.append(sum(shared))
+                top.append(max(shared, default=0))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array(n, pa.int64()), pa.array(total, pa.int64()), pa.array(top, pa.int32())],
+                names=["path", "n", "shared", "top"],
+            )
+
+    return run
+
+
+def chunk_overlap_audit(
+    body: DataFrame,
+    size: int = CHUNK_SIZE,
+    overlap: int = CHUNK_OVERLAP,
+    separators=SEPARATORS,
+) -> DataFrame:
+    """Per document: chunks, pairs of consecutive chunks, and characters they share (mean, max).
+
+    Chunks never overlap across items, so the shared lengths (longest suffix
+    of a chunk that starts the next one) are measured within each item while
+    it is split, in one Python pass over the body items; a grouped sum per
+    document (partial aggregation, so a long document costs one partial row
+    per task) gives the totals.  A document with n chunks has n - 1 pairs.
+    """
+    stats = body.select("path", "text").mapInArrow(
+        _overlap_stats(size, overlap, separators), "path string, n long, shared long, top int"
+    )
+    per_doc = stats.groupBy("path").agg(
+        F.sum("n").alias("chunks"), F.sum("shared").alias("_shared"), F.max("top").alias("max_shared")
+    )
+    pairs = F.greatest(F.col("chunks") - 1, F.lit(0))
+    return per_doc.where(F.col("chunks") > 0).select(
+        "path",
+        F.col("chunks").cast("long").alias("chunks"),
+        pairs.cast("long").alias("pairs"),
+        F.when(pairs > 0, F.col("_shared") / pairs).otherwise(F.lit(0.0)).alias("mean_shared"),
+        F.col("max_shared").cast("int").alias("max_shared"),
+    )

@@ -232,3 +232,18 @@ def hits_per_source(hits: DataFrame) -> DataFrame:
         F.countDistinct("query_id").alias("questions"),
         F.count_if(F.col("rank") == 1).alias("top_hits"),
     )
+
+
+def answer_source_diversity(hits: DataFrame) -> DataFrame:
+    """Per question: hits, distinct source files among them, and the share of the most frequent source.
+
+    An answer whose hits all come from one document is crowded by it; this
+    flags such questions.  Two grouped aggregations (question and source,
+    then question), each with at most k rows per question.
+    """
+    per_source = hits.groupBy("query_id", "source").agg(F.count(F.lit(1)).alias("_n"))
+    return per_source.groupBy("query_id").agg(
+        F.sum("_n").cast("long").alias("hits"),
+        F.count(F.lit(1)).cast("long").alias("distinct_sources"),
+        (F.max("_n") / F.sum("_n")).alias("top_source_share"),
+    )

@@ -80,3 +80,26 @@ def test_approximate_summaries_within_bounds(spark, data_dir):
         below = sum(x < v for x in lengths)
         at_most = sum(x <= v for x in lengths)
         assert below <= (p + 0.01) * len(lengths) and at_most >= (p - 0.01) * len(lengths)
+
+
+def test_chunk_overlap_audit_against_pairs(spark):
+    from lectern.operators import audit, extract
+
+    rows = [("d/a.txt", "a", 0, "text", "aaa bbb ccc ddd eee"), ("d/a.txt", "a", 1, "text", "fff"), ("d/b.txt", "b", 0, "text", "x")]
+    items = spark.createDataFrame(rows, "path string, title string, item_index int, label string, text string")
+    got = {r.path: r for r in audit.chunk_overlap_audit(extract.body_text(items), 8, 4).collect()}
+    # chunks of a.txt: "aaa bbb", "bbb ccc", "ccc ddd", "ddd eee", "fff"; shared: 3, 3, 3, 0
+    assert got["d/a.txt"].chunks == 5 and got["d/a.txt"].pairs == 4
+    assert got["d/a.txt"].max_shared == 3 and abs(got["d/a.txt"].mean_shared - 2.25) < 1e-9
+    assert got["d/b.txt"].pairs == 0 and got["d/b.txt"].max_shared == 0
+
+
+def test_answer_source_diversity(spark):
+    from lectern.operators import search
+
+    hits = spark.createDataFrame(
+        [(1, 1, "a", "x", "s1", 0.1), (1, 2, "b", "y", "s1", 0.2), (1, 3, "c", "z", "s2", 0.3), (2, 1, "a", "x", None, 0.1)],
+        "query_id long, rank int, id string, chunk string, source string, distance double",
+    )
+    got = {r.query_id: (r.hits, r.distinct_sources, round(r.top_source_share, 6)) for r in search.answer_source_diversity(hits).collect()}
+    assert got == {1: (3, 2, round(2 / 3, 6)), 2: (1, 1, 1.0)}
