@@ -10,12 +10,18 @@ with :class:`CallableEmbedder`.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import regex
+import pandas as pd
 
-_TOKEN = regex.compile(r"[\p{L}\p{N}]+")
+# Maximal runs of letters (L*) and numbers (N*): within Python's Unicode
+# database these are exactly the alphanumeric characters, i.e. word
+# characters other than "_".  Combining marks, soft hyphens and zero-width
+# spaces are not among them and split tokens.
+_TOKEN = re.compile(r"[^\W_]+")
 
 # Characters whose full Unicode lower-case mapping differs from the one-to-one
 # (simple) mapping: capital I with dot above, and capital sigma, which str.lower()
@@ -49,21 +55,22 @@ class HashEmbedder:
         return hit
 
     def tokens(self, text: str) -> list[str]:
-        return _TOKEN.findall(text.translate(_SIMPLE_LOWER).lower())
+        if "İ" in text or "Σ" in text:
+            text = text.translate(_SIMPLE_LOWER)
+        return _TOKEN.findall(text.lower())
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
+        token_lists = [self.tokens(t) for t in texts]
+        lengths = np.fromiter((len(t) for t in token_lists), dtype=np.int64, count=len(token_lists))
         out = np.zeros((len(texts), self.dim), dtype=np.float64)
-        rows: list[int] = []
-        cols: list[int] = []
-        vals: list[float] = []
-        for i, text in enumerate(texts):
-            for tok in self.tokens(text):
-                b, s = self._token(tok)
-                rows.append(i)
-                cols.append(b)
-                vals.append(s)
-        if rows:
-            np.add.at(out, (np.asarray(rows), np.asarray(cols)), np.asarray(vals))
+        if lengths.sum():
+            # Hash each distinct token once; scatter-add by integer codes.
+            codes, uniques = pd.factorize(np.fromiter(itertools.chain.from_iterable(token_lists), dtype=object))
+            hashed = [self._token(tok) for tok in uniques]
+            buckets = np.fromiter((h[0] for h in hashed), dtype=np.int64, count=len(hashed))
+            signs = np.fromiter((h[1] for h in hashed), dtype=np.float64, count=len(hashed))
+            rows = np.repeat(np.arange(len(texts)), lengths)
+            np.add.at(out, (rows, buckets[codes]), signs[codes])
         norms = np.sqrt((out * out).sum(axis=1, keepdims=True))
         np.divide(out, norms, out=out, where=norms > 0)
         return out.astype(np.float32)
