@@ -86,6 +86,12 @@ def split_text(
         raise ValueError("chunk size must be positive")
     if not text:
         return []
+    if len(text) <= size and size > 1:
+        # Pieces of a text this short never exceed the size together, so the
+        # whole text is merged into one chunk.  (With size 1, single characters
+        # reach the size and are kept as they are, white space included.)
+        chunk = text.strip()
+        return [chunk] if chunk else []
     out: list[str] = []
     _split(text, tuple(separators), size, overlap, out)
     return out

@@ -42,6 +42,15 @@ def test_size_one_emits_single_characters_whole():
     assert split_text("a b", 1, 0) == ["a", " ", "b"]
 
 
+def test_short_text_shortcut_matches_the_merge():
+    from lectern.functions import splitter
+
+    for text, size in [("a\n\nb", 4), ("abcd", 4), (".abc", 4), ("x. y! z? w", 10), ("\xa0aa", 3)]:
+        out: list[str] = []
+        splitter._split(text, splitter.SEPARATORS, size, 0, out)
+        assert split_text(text, size, 0) == out
+
+
 def test_item_of_exactly_size_is_one_chunk():
     text = "x" * 749 + "."
     assert split_text(text, 750, 100) == [text]
@@ -72,5 +81,6 @@ def test_properties(text, size, overlap):
     for ch in set(text):
         if not ch.isspace():
             assert ch in covered
-    if text.strip() and len(text.strip()) <= size:
+    # a text no longer than the size is one chunk (white space counts toward the length)
+    if text.strip() and len(text) <= size:
         assert chunks == [text.strip()]
