@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lectern.sources import storage
-from lectern.sources.history import _check_schema
+from lectern.sources.history import conform_records
 
 _COMMITTED = "_committed"
 _STAGING = "_staging"
@@ -55,8 +55,8 @@ def append_history_once(spark: SparkSession, records: DataFrame, history_path: s
     attempt = _complete_attempt(spark, stage_root)
     if attempt is None:
         attempt = f"{stage_root}/attempt={uuid.uuid4().hex[:12]}"
-        _check_schema(records).write.mode("errorifexists").partitionBy("processed_dt").parquet(attempt)
-    prefix = len(storage._fs(spark, attempt)[0].makeQualified(storage._fs(spark, attempt)[1]).toString())
+        conform_records(records).write.mode("errorifexists").partitionBy("processed_dt").parquet(attempt)
+    prefix = len(storage.qualified(spark, attempt))
     for src in storage.list_files_recursive(spark, attempt):
         rel = src[prefix:].lstrip("/")
         folder, _, name = rel.rpartition("/")

@@ -14,7 +14,7 @@ from lectern.schemas import HISTORY, HISTORY_COLUMNS
 from lectern.sources import storage
 
 
-def _check_schema(records: DataFrame) -> DataFrame:
+def conform_records(records: DataFrame) -> DataFrame:
     """Records in the declared column order and types (every field nullable); no extra columns."""
     extra = set(records.columns) - set(HISTORY_COLUMNS)
     if extra:
@@ -29,7 +29,7 @@ def _check_schema(records: DataFrame) -> DataFrame:
 def append_history(records: DataFrame, history_path: str, fmt: str = "parquet") -> None:
     """Append one run's records, partitioned by processed_dt; earlier rows stay."""
     (
-        _check_schema(records)
+        conform_records(records)
         .write.format(fmt)
         .mode("append")
         .partitionBy("processed_dt")

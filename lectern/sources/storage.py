@@ -44,6 +44,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path (scheme and authority included)."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -95,11 +101,12 @@ def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     out = []
+    base = len(fs.makeQualified(p).toString())
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
         q = st.getPath()
-        rel = q.toString()[len(fs.makeQualified(p).toString()) :]
+        rel = q.toString()[base:]
         if any(seg.startswith(("_", ".")) for seg in rel.split("/") if seg):
             continue
         out.append(q.toString())
