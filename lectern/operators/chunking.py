@@ -224,11 +224,12 @@ def chunk_documents(
         F.col("path").alias("_o_path"), F.col("item_index").alias("_o_index"), F.col("_tb").alias("_o_tb"), "_offset"
     )
     # Equality on (path, item_index) only is the join key; the tie-break between
-    # distinct rows of one item position is a residual condition.
+    # distinct rows of one item position is a residual condition (an XOR test,
+    # which neither overflows nor becomes a third join key).
     cond = (
         (keyed["path"] == offsets["_o_path"])
         & (keyed["item_index"] == offsets["_o_index"])
-        & ((keyed["_tb"] - offsets["_o_tb"]) == F.lit(0))
+        & (keyed["_tb"].bitwiseXOR(offsets["_o_tb"]) == F.lit(0).cast("long"))
     )
     located = keyed.join(offsets, cond).select("path", "title", "_offset", "text")
     chunks = located.mapInArrow(_numbered(size, overlap, separators), _NUMBERED_SCHEMA)

@@ -95,3 +95,12 @@ def test_split_chunks_positions(spark):
         (3, 1, ". Three four"),
         (3, 2, ". Five."),
     ]
+
+
+def test_distinct_items_at_one_position_are_both_numbered(spark):
+    # Two different texts delivered under the same item position of one document.
+    rows = [("p/a.txt", "a", 0, "text", "first"), ("p/a.txt", "a", 1, "text", "alpha"), ("p/a.txt", "a", 1, "text", "beta")]
+    out = chunking.chunk_documents(extract.body_text(spark.createDataFrame(rows, ITEMS))).collect()
+    assert sorted(r.metadata.chunk_index for r in out) == [0, 1, 2]
+    assert sorted(r.chunk for r in out) == ["alpha", "beta", "first"]
+    assert [r.chunk for r in out if r.metadata.chunk_index == 0] == ["first"]
