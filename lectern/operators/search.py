@@ -166,10 +166,16 @@ def knn_hits(
     budget = max(spark.sparkContext.defaultParallelism, PARTIAL_ROW_BUDGET // max(1, min(n, per_block) * k))
     if tasks > budget:
         rows = rows.coalesce(budget)
-    keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    # Questions beyond one broadcast block are dealt into blocks by a hash of
+    # query_id; every block is scored, so together they cover all questions.
+    if blocks == 1:
+        pieces = [valid]
+    else:
+        keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        pieces = [keyed.where(F.col("_block") == b) for b in range(blocks)]
     parts = []
-    for b in range(blocks):
-        table = keyed.where(F.col("_block") == b).select("query_id", vector_col).toArrow()
+    for piece in pieces:
+        table = piece.select("query_id", vector_col).toArrow()
         qids = np.asarray(table.column("query_id").to_numpy(zero_copy_only=False), dtype=np.int64)
         q = vectors_of(table.column(vector_col).combine_chunks(), dim) if table.num_rows else np.zeros((0, dim))
         bq = spark.sparkContext.broadcast((qids, q))

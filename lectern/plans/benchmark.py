@@ -102,11 +102,15 @@ def passage_sources(
     passages = benchmark.where(F.col("text").isNotNull() & (F.length("text") > 0)).select("item_id", "text")
     total = passages.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("b")).collect()[0]["b"]
     blocks = max(1, -(-int(total) // max_pattern_bytes))
-    keyed = passages.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+    if blocks == 1:
+        pieces = [passages]
+    else:
+        keyed = passages.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
+        pieces = [keyed.where(F.col("_block") == b) for b in range(blocks)]
     parts = []
-    for block in range(blocks):
+    for piece in pieces:
         patterns: dict[str, list[int]] = {}
-        for row in keyed.where(F.col("_block") == block).select("item_id", "text").toLocalIterator():
+        for row in piece.select("item_id", "text").toLocalIterator():
             patterns.setdefault(row["text"], []).append(int(row["item_id"]))
         bc = spark.sparkContext.broadcast(patterns)
         parts.append(documents.select("doc_id", "text").mapInArrow(_matcher(bc), "doc_id long, item_id long"))
