@@ -56,8 +56,8 @@ def top_k_pairs(q: np.ndarray, c: np.ndarray, k: int) -> list[tuple[int, int, fl
 
     A fast expansion ||q||^2 + ||c||^2 - 2 q.c screens the pairs; all pairs
     within a small tolerance of a question's k-th screened distance are kept
-    and re-scored exactly as a sum of squared differences, so ties and
-    rounding at the boundary cannot drop a true neighbour.
+    and re-scored exactly as a sum of squared differences (in position order),
+    so ties and rounding at the boundary cannot drop a true neighbour.
     """
     out: list[tuple[int, int, float]] = []
     if len(c) == 0 or len(q) == 0:
@@ -74,7 +74,8 @@ def top_k_pairs(q: np.ndarray, c: np.ndarray, k: int) -> list[tuple[int, int, fl
         tol = 1e-9 * np.maximum(1.0, np.abs(kth)) + 1e-9
         qi, ci = np.nonzero(d <= (kth + tol)[:, None])
         diff = qs[qi] - c[ci]
-        exact = (diff * diff).sum(axis=1)
+        # Summed left to right, as a SQL aggregate over the 64 positions would.
+        exact = np.cumsum(diff * diff, axis=1)[:, -1] if len(qi) else np.zeros(0)
         out.extend(zip((qi + s).tolist(), ci.tolist(), exact.tolist()))
     return out
 
