@@ -26,6 +26,11 @@ QUERY_SQL_FILES = {
     "knn_search": "operators/knn_search.sql",
     "hits_per_source": "operators/hits_per_source.sql",
     "hash_embed_text": "functions/hash_embed_text.sql",
+    "read_collection": "sources/read_collection.sql",
+    "parse_failures": "sources/parse_failures.sql",
+    "parse_text_files": "sources/parse_text_files.sql",
+    "assemble_answers": "operators/assemble_answers.sql",
+    "write_answers": "sources/write_answers.sql",
 }
 
 
