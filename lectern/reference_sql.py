@@ -31,6 +31,8 @@ QUERY_SQL_FILES = {
     "parse_text_files": "sources/parse_text_files.sql",
     "assemble_answers": "operators/assemble_answers.sql",
     "write_answers": "sources/write_answers.sql",
+    "validation_reason_counts": "operators/validation_reason_counts.sql",
+    "answer_source_diversity": "operators/answer_source_diversity.sql",
 }
 
 
