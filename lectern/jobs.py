@@ -81,16 +81,22 @@ def import_collection(spark: SparkSession, tables_dir: str) -> str:
 
 
 def read_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection as a table (newest complete version, or the plain table given)."""
     return _collection(spark, tables_dir)
 
 
 def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows of the days HISTORY_FROM_DT..HISTORY_TO_DT, read with the declared schema.
+
+    Only those days' partitions are scanned.
+    """
     return hist.read_history(
         spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", HISTORY_FROM_DT, HISTORY_TO_DT
     )
 
 
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append one run's chunk records (from doc_items) to a copy of the history; returns the whole history read back."""
     path = import_history(spark, tables_dir)
     items = _table(spark, tables_dir, "doc_items")
     chunks = chunking.chunk_documents(extract.body_text(items))
@@ -99,32 +105,39 @@ def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the current view as JSON Lines (a new published version) and read it back."""
     folder = new_work_dir(spark, "snapshot")
     jsonl.export_snapshot(versions.latest_per_id(_history(spark, tables_dir)), folder)
     return jsonl.read_jsonl(spark, jsonl.snapshot_path(spark, folder), CURRENT_VIEW)
 
 
 def list_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file with file name, extension, size, modification time and MD5 digest."""
     return landed.list_source_files(_table(spark, tables_dir, "raw_files"))
 
 
 def parse_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled items of the .txt files: one text item per line."""
     return landed.parse_text_files(_table(spark, tables_dir, "raw_files"))
 
 
 def parse_html_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled items of the HTML files: paragraphs, headings, list items, footers."""
     return landed.parse_html_files(_table(spark, tables_dir, "raw_files"))
 
 
 def parse_pdf_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled items of the PDF files: paragraphs of the text layer in reading order."""
     return landed.parse_pdf_files(_table(spark, tables_dir, "raw_files"))
 
 
 def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that cannot be parsed, with the reason (empty, unsupported, encoding, unreadable)."""
     return landed.parse_failures(_table(spark, tables_dir, "raw_files"))
 
 
 def write_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer records written as JSON Lines in question order (refusing to overwrite), read back in file order."""
     folder = new_work_dir(spark, "answers")
     answers = search.assemble_answers(
         _table(spark, tables_dir, "questions"),
@@ -139,36 +152,44 @@ def write_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def body_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body-text items of the parsed documents, de-duplicated and stripped of white space."""
     return extract.body_text(_table(spark, tables_dir, "doc_items"))
 
 
 def empty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed documents without any body text, which would give no chunks."""
     return extract.empty_documents(_table(spark, tables_dir, "doc_items"))
 
 
 def split_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks of every body item (750 characters, overlap 100), with their position in the item."""
     return chunking.split_chunks(extract.body_text(_table(spark, tables_dir, "doc_items")))
 
 
 def chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks of every document with id, document-wide index and metadata."""
     return chunking.chunk_documents(extract.body_text(_table(spark, tables_dir, "doc_items")))
 
 
 def chunk_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History records for one run: chunks with ids, metadata, embeddings and the run's time and date."""
     chunks = chunking.chunk_documents(extract.body_text(_table(spark, tables_dir, "doc_items")))
     return chunking.chunk_records(chunks, RUN_TS, _embedder())
 
 
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One embedding per chunk, computed once per task-built model in Arrow batches."""
     chunks = chunking.chunk_documents(extract.body_text(_table(spark, tables_dir, "doc_items")))
     return embed_column(chunks, "chunk", "embedding", _embedder()).select("path", "id", "embedding")
 
 
 def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One embedding per question text, with the same model and method as the chunks."""
     return answer_plan.embed_questions(_table(spark, tables_dir, "questions"), _embedder())
 
 
 def hash_embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default hash embedding of every question text (64 dimensions)."""
     return answer_plan.embed_questions(_table(spark, tables_dir, "questions"), hash_embedder_factory(DIM))
 
 
@@ -176,22 +197,27 @@ def hash_embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current view: newest history row of every chunk id."""
     return versions.latest_per_id(_history(spark, tables_dir))
 
 
 def latest_drop_stale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current view without ids that their source's newest ingest day no longer wrote."""
     return versions.latest_drop_stale(_history(spark, tables_dir))
 
 
 def latest_as_of_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current view as it stood at the end of AS_OF_DT."""
     return versions.latest_as_of_date(_history(spark, tables_dir), AS_OF_DT)
 
 
 def stale_chunk_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids still current although their source's newest ingest day no longer wrote them."""
     return versions.stale_chunk_ids(_history(spark, tables_dir))
 
 
 def upsert_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid current view into the collection by id, published as a new version; returns it."""
     root = new_work_dir(spark, "collection")
     merged = upsert.upsert_from_history(_collection(spark, tables_dir), _history(spark, tables_dir))
     store.write_collection_version(spark, merged, root)
@@ -199,20 +225,28 @@ def upsert_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows sent in the upsert, rows rejected, and rows in the collection afterwards."""
     return upsert.collection_counts(_collection(spark, tables_dir), _history(spark, tables_dir))
 
 
 def upsert_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every id before the upsert: inserted, updated, unchanged or untouched."""
     return upsert.upsert_change_report(_collection(spark, tables_dir), _history(spark, tables_dir))
 
 
 def rebuild_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A collection rebuilt from the history alone, published as a new version; returns it."""
     root = new_work_dir(spark, "collection")
     curate_plan.rebuild_collection_version(spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", root)
     return store.read_collection(spark, root)
 
 
 def curate_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curate-and-index run on a copy of the collection; returns the collection afterwards.
+
+    Exports the snapshot, quarantines rows that cannot be indexed and
+    publishes the merged collection as a new version.
+    """
     root = import_collection(spark, tables_dir)
     out = new_work_dir(spark, "curate")
     curate_plan.curate_and_index(
@@ -222,12 +256,14 @@ def curate_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_missing_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-embed current chunks with missing or invalid vectors, appended as a new run; returns the new rows."""
     path = import_history(spark, tables_dir)
     curate_plan.backfill_missing_embeddings(spark, path, RUN_TS, _embedder())
     return hist.read_history(spark, path).where(F.col("processed_at") == F.lit(RUN_TS).cast("timestamp"))
 
 
 def reembed_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-embed every current chunk (each distinct text once) into a fresh collection version; returns it."""
     root = new_work_dir(spark, "collection")
     curate_plan.reembed_current_view(spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", root, _embedder())
     return store.read_collection(spark, root)
@@ -237,22 +273,31 @@ def reembed_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history day: rows, distinct ids, sources and rows with invalid vectors."""
     return audit.history_run_summary(_history(spark, tables_dir))
 
 
 def approx_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history day: exact rows and estimated distinct ids (HyperLogLog)."""
     return audit.approx_history_summary(_history(spark, tables_dir))
 
 
 def chunk_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, maximum and approximate p50/p90/p99 of stored chunk lengths."""
     return audit.chunk_length_quantiles(_history(spark, tables_dir))
 
 
 def repeated_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows appended more than once, with their number of copies."""
     return audit.repeated_history_rows(_history(spark, tables_dir))
 
 
 def validate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows failing a check, with the first failing reason.
+
+    The failing rows are also written whole to a quarantine table, with a
+    count per reason beside it.
+    """
     quarantine = new_work_dir(spark, "quarantine")
     rows = audit.quarantine_rows(_history(spark, tables_dir))
     rows.write.mode("errorifexists").parquet(quarantine)
@@ -262,14 +307,17 @@ def validate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and ingest day: ids written, added and dropped since the previous day."""
     return audit.source_versions(_history(spark, tables_dir))
 
 
 def duplicate_chunk_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk texts held by several collection ids."""
     return audit.duplicate_chunk_texts(_collection(spark, tables_dir))
 
 
 def colliding_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names shared by several landed paths, whose chunk ids would collide."""
     return audit.colliding_file_names(_table(spark, tables_dir, "raw_files"))
 
 
@@ -277,6 +325,7 @@ def colliding_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every landed file into a fresh history (report of unusable files included); returns the rows appended."""
     history_path = new_work_dir(spark, "history")
     report = new_work_dir(spark, "ingest-report")
     return ingest_plan.ingest_documents(
@@ -285,6 +334,7 @@ def ingest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest only the files modified after LAST_RUN_TS; returns the rows appended."""
     history_path = new_work_dir(spark, "history")
     return ingest_plan.ingest_changed_files(
         _table(spark, tables_dir, "raw_files"), history_path, LAST_RUN_TS, RUN_TS, embedder_factory=_embedder()
@@ -292,6 +342,7 @@ def ingest_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_index_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run on copies of the history and collection: ingest, curate and index, answer; returns the answers."""
     history_path = import_history(spark, tables_dir)
     root = import_collection(spark, tables_dir)
     out = new_work_dir(spark, "run")
@@ -308,6 +359,10 @@ def ingest_index_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every question (embedded with the chunk model) from the collection.
+
+    The records are written as JSON Lines in question order and returned.
+    """
     folder = new_work_dir(spark, "answers")
     return answer_plan.answer_questions(
         _table(spark, tables_dir, "questions"), _collection(spark, tables_dir), RUN_TS, folder,
@@ -319,31 +374,37 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def knn_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact top-3 collection rows per question by squared Euclidean distance (invalid questions are reported)."""
     questions = _table(spark, tables_dir, "questions")
     search.invalid_questions(questions).write.mode("errorifexists").parquet(new_work_dir(spark, "invalid-questions"))
     return search.knn_search(_collection(spark, tables_dir), questions)
 
 
 def assemble_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested answer record per question from its exact top-3 hits."""
     questions = _table(spark, tables_dir, "questions")
     return search.assemble_answers(questions, search.knn_hits(_collection(spark, tables_dir), questions), RUN_TS)
 
 
 def hits_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: hits, questions reached and first-place hits of the exact search."""
     hits = search.knn_hits(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
     return search.hits_per_source(hits)
 
 
 def build_vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell (nearest k-means centroid) of every collection row; the centroid table is published too."""
     centroids = new_work_dir(spark, "centroids")
     return cells.build_vector_cells(_collection(spark, tables_dir), seed=CELL_SEED, centroids_path=centroids)
 
 
 def ann_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top-3 search through the vector cells, re-ranked by exact distance."""
     return cells.ann_search(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"), seed=CELL_SEED)
 
 
 def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall of the approximate search against the exact one, per question and overall."""
     collection = _collection(spark, tables_dir)
     questions = _table(spark, tables_dir, "questions")
     approx = cells.ann_search(collection, questions, seed=CELL_SEED)
@@ -351,12 +412,14 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_nearest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3 nearest document chunks of every benchmark passage, with the hash embedder."""
     return bench_plan.benchmark_nearest_passages(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
 
 
 def benchmark_retrieval_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For passages quoted verbatim in documents, whether their top 3 hits include such a document."""
     return bench_plan.benchmark_retrieval_check(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
