@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.operators.search import assemble_answers
-from lectern.operators.upsert import incoming_rows
+from lectern.operators.upsert import incoming_rows, rejected_rows
 from lectern.plans.answer import question_hits
 from lectern.plans.ingest import ingest_records, ingest_report
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, COLLECTION_COLUMNS, DIM, FILES, HISTORY, QUESTIONS, TOP_K
@@ -91,7 +91,8 @@ def stream_index_history(
     receives the ids whose newest row changed and publishes a new collection
     version: valid newest rows replace the id's row, and an id whose newest
     row is invalid (null id, bad vector) keeps its row of the starting
-    collection.  The result equals curating the whole history at once.
+    collection; such rows are committed to `<collection_root>/_skipped`.  The
+    result equals curating the whole history at once.
     """
     reader = spark.readStream.schema(HISTORY)
     if max_files_per_trigger:
@@ -120,6 +121,8 @@ def stream_index_history(
         if not store.committed_versions(spark, collection_root):
             current = base
         valid = incoming_rows(changed, dim)
+        skipped = rejected_rows(changed, dim)
+        write_once(spark, skipped, f"{collection_root}/_skipped", f"index-batch-{batch_id:010d}", "parquet")
         invalid_ids = changed.where(F.col("id").isNotNull()).join(valid.select("id"), "id", "left_anti").select("id")
         restored = base.join(invalid_ids, "id", "left_semi")
         merged = (
