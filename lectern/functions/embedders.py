@@ -29,6 +29,10 @@ _TOKEN = re.compile(r"[^\W_]+")
 _SIMPLE_LOWER = {0x0130: "i", 0x03A3: "σ"}
 
 
+_MAX_CACHED_TOKENS = 500_000
+_TOKEN_CACHES: dict[int, dict[str, tuple[int, float]]] = {}
+
+
 class HashEmbedder:
     """Signed feature hashing of word tokens into `dim` buckets, L2-normalised.
 
@@ -43,14 +47,16 @@ class HashEmbedder:
         if dim <= 0:
             raise ValueError("dim must be positive")
         self.dim = dim
-        self._cache: dict[str, tuple[int, float]] = {}
+        # Shared by every embedder of this dimension in the worker process, so a
+        # reused Python worker keeps the vocabulary it has hashed already.
+        self._cache = _TOKEN_CACHES.setdefault(dim, {})
 
     def _token(self, tok: str) -> tuple[int, float]:
         hit = self._cache.get(tok)
         if hit is None:
             digest = hashlib.md5(tok.encode("utf-8")).hexdigest()
             hit = (int(digest[:8], 16) % self.dim, 1.0 if int(digest[8], 16) % 2 == 0 else -1.0)
-            if len(self._cache) < 1_000_000:
+            if len(self._cache) < _MAX_CACHED_TOKENS:
                 self._cache[tok] = hit
         return hit
 
