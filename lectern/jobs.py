@@ -66,7 +66,7 @@ def _embedder():
 def import_history(spark: SparkSession, tables_dir: str) -> str:
     """Copy the history table into a fresh partitioned history folder; returns its path."""
     path = new_work_dir(spark, "history")
-    hist.append_history(_history(spark, tables_dir), path)
+    hist.copy_history(_history(spark, tables_dir), path)
     return path
 
 

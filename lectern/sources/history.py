@@ -58,3 +58,14 @@ def read_history(
     if to_dt is not None:
         df = df.where(F.col("processed_dt") <= F.lit(to_dt))
     return df.select(*HISTORY_COLUMNS)
+
+
+def copy_history(source: DataFrame, history_path: str, files_per_day: int = 1) -> None:
+    """Copy a whole history table (many days) into a partitioned history folder.
+
+    Rows are hashed on (processed_dt, id bucket), so each day is written by
+    `files_per_day` tasks as that many files instead of one small file per day
+    per input task; raise `files_per_day` for large days.
+    """
+    bucket = F.pmod(F.xxhash64("id"), F.lit(max(1, files_per_day)))
+    append_history(conform_records(source).repartition("processed_dt", bucket), history_path)
