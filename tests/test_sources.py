@@ -69,6 +69,7 @@ def _files(spark, rows):
 
 
 def test_text_files_and_failures(spark):
+    # Made-up files, some deliberately broken: Latin-1 bytes, an empty file, a truncated PDF.
     files = _files(
         spark,
         [
