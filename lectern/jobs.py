@@ -475,3 +475,8 @@ def answer_source_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many distinct source files each question's top hits come from."""
     hits = search.knn_hits(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
     return search.answer_source_diversity(hits)
+
+
+def chunk_size_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk lengths per document language, to tune the chunk size per language."""
+    return bench_plan.chunk_size_by_language(_table(spark, tables_dir, "documents"))

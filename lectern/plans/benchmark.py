@@ -136,3 +136,35 @@ def benchmark_retrieval_check(
         F.col("best_rank").isNotNull().alias("found"),
         F.col("best_rank").cast("int"),
     )
+
+
+def document_paths(documents: DataFrame) -> DataFrame:
+    """(path, lang) of every document, with the path document_items gives it."""
+    name = F.concat(F.lit("doc_"), F.col("doc_id").cast("string"))
+    return documents.select(
+        F.concat(F.col("source"), F.lit("/"), name, F.lit(".txt")).alias("path"),
+        F.coalesce(F.col("lang"), F.lit("unknown")).alias("lang"),
+    )
+
+
+def chunk_size_by_language(
+    documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, accuracy: int = 10_000
+) -> DataFrame:
+    """Chunk lengths per document language: documents, chunks, mean, approximate p50/p90, max.
+
+    Languages with long words or no spaces fill chunks differently; this
+    shows how the size and overlap settings land per language.  The chunks
+    meet their document's language by an equi-join on the document path
+    (unique per document), then one grouped aggregation per language with
+    partial aggregation and bounded quantile sketches.
+    """
+    chunks = chunk_documents(body_text(document_items(documents)), size, overlap)
+    lengths = chunks.select("path", F.length("chunk").alias("len")).join(document_paths(documents), "path")
+    return lengths.groupBy("lang").agg(
+        F.countDistinct("path").alias("documents"),
+        F.count(F.lit(1)).alias("chunks"),
+        F.avg("len").alias("mean_len"),
+        F.percentile_approx("len", 0.5, accuracy).cast("int").alias("p50"),
+        F.percentile_approx("len", 0.9, accuracy).cast("int").alias("p90"),
+        F.max("len").cast("int").alias("max_len"),
+    )

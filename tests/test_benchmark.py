@@ -78,3 +78,26 @@ def test_passage_blocks_give_the_same_matches(spark):
     one = sorted(map(tuple, passage_sources(docs, bench).collect()))
     many = sorted(map(tuple, passage_sources(docs, bench, max_pattern_bytes=4).collect()))
     assert one == many == [(1, 10), (1, 11), (3, 10)]
+
+
+def test_chunk_size_by_language_brute_force(spark, data_dir):
+    from lectern import jobs
+
+    tables = f"{data_dir}/sf0.001"
+    documents = [r.asDict() for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    expected = {}
+    for d in documents:
+        if d["text"] is None:
+            continue
+        lens = [len(c) for line in d["text"].split("\n") if line.strip() for c in split_text(line.strip(), 750, 100)]
+        if not lens:
+            continue
+        e = expected.setdefault(d["lang"] or "unknown", {"docs": 0, "lens": []})
+        e["docs"] += 1
+        e["lens"] += lens
+    got = {r.lang: r for r in jobs.chunk_size_by_language(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for lang, e in expected.items():
+        r = got[lang]
+        assert r.documents == e["docs"] and r.chunks == len(e["lens"])
+        assert r.max_len == max(e["lens"]) and abs(r.mean_len - sum(e["lens"]) / len(e["lens"])) < 1e-9
