@@ -371,15 +371,24 @@ def ann_hits(
     qblocks = np.ones(c, dtype=np.int64)
     for r in load:
         qblocks[r["cell"]] = max(1, math.ceil(r["count"] / MAX_QUESTIONS_PER_GROUP))
-    qb_map = F.element_at(F.array(*[F.lit(int(v)) for v in qblocks]), F.col("cell") + 1)
-    rb_map = F.element_at(F.array(*[F.lit(int(v)) for v in row_buckets]), F.col("cell") + 1)
-    q_side = probes.withColumn("qb", F.pmod(F.xxhash64("query_id"), qb_map).cast("int"))
+    # One row per cell (the cell count bounds it): how many row buckets and
+    # question blocks the cell is split into.  Broadcast to both sides.
+    split = F.broadcast(
+        spark.createDataFrame(
+            [(int(i), int(row_buckets[i]), int(qblocks[i])) for i in range(c)], "cell int, _rb int, _qb int"
+        )
+    )
+    q_side = probes.join(split, "cell").withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("_qb")).cast("int"))
     r_side = rows.mapInArrow(
         _assign_rows(bcent, dim), "id string, chunk string, source string, embeddings array<float>, cell int"
     )
-    r_side = r_side.withColumn("sub", F.pmod(F.xxhash64("id"), rb_map).cast("int")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), qb_map - 1))
+    r_side = (
+        r_side.join(split, "cell")
+        .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("_rb")).cast("int"))
+        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)))
     )
+    q_side = q_side.select("query_id", "cell", "sub", "qb", "qvec")
+    r_side = r_side.select("id", "chunk", "source", "embeddings", "cell", "sub", "qb")
     partials = (
         q_side.groupBy("cell", "sub", "qb")
         .cogroup(r_side.groupBy("cell", "sub", "qb"))

@@ -139,3 +139,20 @@ def test_narrowed_scoring_tasks_give_the_same_hits(spark, monkeypatch):
     monkeypatch.setattr(search, "PARTIAL_ROW_BUDGET", 1)
     narrow = sorted(map(tuple, search.knn_hits(coll, qs, 3, dim=4).collect()))
     assert wide == narrow and len(wide) == 30
+
+
+def test_split_cells_and_question_blocks_keep_exact_results(spark, monkeypatch):
+    import numpy as np
+
+    rnd = np.random.default_rng(9)
+    # one dominant cluster holding most rows, to force row buckets and question blocks
+    vecs = {f"h{i}": (rnd.normal(size=6) * 0.1).tolist() for i in range(150)}
+    vecs.update({f"r{i}": (rnd.normal(size=6) * 3).tolist() for i in range(40)})
+    coll = _collection(spark, vecs)
+    qs = _questions(spark, [(rnd.normal(size=6) * 0.2).tolist() for _ in range(25)])
+    index = cells.fit_vector_cells(coll, cells=4, seed=3, dim=6)
+    monkeypatch.setattr(cells, "MAX_ROWS_PER_GROUP", 7)
+    monkeypatch.setattr(cells, "MAX_QUESTIONS_PER_GROUP", 3)
+    full = cells.ann_search(coll, qs, index, 3, nprobe=4, dim=6)
+    exact = search.knn_search(coll, qs, 3, dim=6)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, exact.collect()))
