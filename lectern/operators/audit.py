@@ -7,7 +7,6 @@ more than one partial row per map partition through the shuffle.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
