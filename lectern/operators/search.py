@@ -158,25 +158,27 @@ def knn_hits(
     spark = collection.sparkSession
     valid = questions.where(is_valid_vector(vector_col, dim)).select("query_id", vector_col)
     rows = searchable_collection(collection, dim)
-    n = valid.count()
     per_block = max(1, max_broadcast_bytes // (dim * 8 + 16))
-    blocks = max(1, math.ceil(n / per_block))
+    # Collect at most one block (plus one row to detect more); only a larger
+    # question set is counted and dealt into blocks by a hash of query_id.
+    # Every block is scored, so together the blocks cover all questions.
+    first = valid.limit(per_block + 1).toArrow()
+    if first.num_rows <= per_block:
+        tables = [first]
+        n = first.num_rows
+    else:
+        n = valid.count()
+        blocks = math.ceil(n / per_block)
+        keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+        tables = (keyed.where(F.col("_block") == b).select("query_id", vector_col).toArrow() for b in range(blocks))
     # Each scoring task emits up to k rows per question of the block; narrow the
     # scan to fewer, larger tasks when that would exceed the partial-row budget.
     tasks = rows.rdd.getNumPartitions()
     budget = max(spark.sparkContext.defaultParallelism, PARTIAL_ROW_BUDGET // max(1, min(n, per_block) * k))
     if tasks > budget:
         rows = rows.coalesce(budget)
-    # Questions beyond one broadcast block are dealt into blocks by a hash of
-    # query_id; every block is scored, so together they cover all questions.
-    if blocks == 1:
-        pieces = [valid]
-    else:
-        keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-        pieces = [keyed.where(F.col("_block") == b) for b in range(blocks)]
     parts = []
-    for piece in pieces:
-        table = piece.select("query_id", vector_col).toArrow()
+    for table in tables:
         qids = np.asarray(table.column("query_id").to_numpy(zero_copy_only=False), dtype=np.int64)
         q = vectors_of(table.column(vector_col).combine_chunks(), dim) if table.num_rows else np.zeros((0, dim))
         bq = spark.sparkContext.broadcast((qids, q))
