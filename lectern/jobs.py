@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.embedders import hash_embedder_factory
-from lectern.operators import audit, cells, chunking, extract, search, upsert, versions
+from lectern.operators import audit, cells, chunking, extract, search, upkeep, upsert, versions
 from lectern.operators.embedding import embed_column
 from lectern.plans import answer as answer_plan
 from lectern.plans import benchmark as bench_plan
@@ -29,7 +29,7 @@ from lectern.sources import collection as store
 from lectern.sources import files as landed
 from lectern.sources import history as hist
 from lectern.sources import jsonl
-from lectern.sources.storage import new_work_dir
+from lectern.sources.storage import new_work_dir, stored
 
 RUN_TS = datetime(2027, 1, 4, 8, 0, 0, tzinfo=timezone.utc)
 """Timestamp stamped on the rows of a run started by these jobs."""
@@ -46,6 +46,12 @@ HISTORY_TO_DT = "2026-10-31"
 
 CELL_SEED = 7
 
+NEW_MODEL = "text-embed-2"
+"""Model that a re-embedding run moves the collection to."""
+
+MAX_ANSWER_DISTANCE = 1.0
+"""Distance beyond which a question's nearest chunk does not answer it."""
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -105,10 +111,10 @@ def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the current view as JSON Lines (a new published version) and read it back."""
+    """Export the current view as JSON Lines and read it back."""
     folder = new_work_dir(spark, "snapshot")
     jsonl.export_snapshot(versions.latest_per_id(_history(spark, tables_dir)), folder)
-    return jsonl.read_jsonl(spark, jsonl.snapshot_path(spark, folder), CURRENT_VIEW)
+    return jsonl.read_jsonl(spark, folder, CURRENT_VIEW)
 
 
 def list_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,10 +223,13 @@ def stale_chunk_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the valid current view into the collection by id, published as a new version; returns it."""
+    """Merge the valid current view into the collection by id, published as a new version; returns it.
+
+    Rows that cannot enter the collection are reported in a folder of their own.
+    """
     root = new_work_dir(spark, "collection")
-    merged = upsert.upsert_from_history(_collection(spark, tables_dir), _history(spark, tables_dir))
-    store.write_collection_version(spark, merged, root)
+    history = f"{tables_dir.rstrip('/')}/chunk_history.parquet"
+    curate_plan.upsert_version(spark, _collection(spark, tables_dir), history, root, new_work_dir(spark, "rejected"))
     return store.read_collection(spark, root)
 
 
@@ -237,7 +246,7 @@ def upsert_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A collection rebuilt from the history alone, published as a new version; returns it."""
     root = new_work_dir(spark, "collection")
-    curate_plan.rebuild_collection_version(spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", root)
+    curate_plan.rebuild_collection_version(spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", root, new_work_dir(spark, "rejected"))
     return store.read_collection(spark, root)
 
 
@@ -430,8 +439,7 @@ def benchmark_retrieval_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that give no chunk records in a run, with the reason."""
-    files = _table(spark, tables_dir, "raw_files")
-    return ingest_plan.ingest_report(files, ingest_plan.ingest_records(files, RUN_TS, embedder_factory=_embedder()))
+    return ingest_plan.ingest_report(_table(spark, tables_dir, "raw_files"))
 
 
 def validation_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,3 +488,51 @@ def answer_source_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_size_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk lengths per document language, to tune the chunk size per language."""
     return bench_plan.chunk_size_by_language(_table(spark, tables_dir, "documents"))
+
+
+# -- upkeep -------------------------------------------------------------------
+
+
+def reindex_after_model_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, how many current chunks still carry vectors of the old model."""
+    log = _table(spark, tables_dir, "vector_log")
+    return upkeep.model_migration_report(_history(spark, tables_dir), log, NEW_MODEL)
+
+
+def prune_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection without chunks that their file's newest ingest no longer produced, as a new version.
+
+    The deleted ids are listed in a folder of their own.
+    """
+    marked = stored(upkeep.marked_outdated(_collection(spark, tables_dir), _history(spark, tables_dir)), "outdated")
+    marked.where("outdated").select("id").write.parquet(new_work_dir(spark, "deleted-ids"))
+    root = new_work_dir(spark, "collection")
+    store.write_collection_version(spark, marked.where("not outdated").drop("outdated"), root)
+    return store.read_collection(spark, root)
+
+
+def knowledge_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question wordings with no near chunk, and how often they are asked.
+
+    Wordings that have no valid vector yet are listed in a folder of their own.
+    """
+    asked = stored(
+        upkeep.asked_wordings(_table(spark, tables_dir, "questions"), _collection(spark, tables_dir)), "wordings"
+    )
+    asked.where("distance is null").write.parquet(new_work_dir(spark, "wordings-not-judged"))
+    return asked.where(F.col("distance") > MAX_ANSWER_DISTANCE)
+
+
+def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question, which hits it would lose and gain if the history were indexed now; publishes nothing."""
+    old = _collection(spark, tables_dir)
+    new = upsert.upsert_from_history(old, _history(spark, tables_dir))
+    return upkeep.answer_changes(_table(spark, tables_dir, "questions"), old, new)
+
+
+def ingest_all_or_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files that give no chunks; only if there are none, the whole run is done."""
+    failing = stored(ingest_report(spark, tables_dir), "failing-files")
+    if failing.isEmpty():
+        ingest_index_answer(spark, tables_dir)
+    return failing

@@ -109,36 +109,14 @@ def _assign(bc, dim: int):
     return run
 
 
-MAX_COLLECTED_PARTIALS = 200_000
-"""Per-task partial rows (tasks x cells) small enough to combine on the driver."""
-
-
-def _reduce_stats(stats: DataFrame, partial_rows: int, dim: int) -> pd.DataFrame:
-    """Per-cell totals of one iteration: cell, n, changed, far_vec, s0..s{dim-1}.
-
-    The partial rows number at most tasks x (cells + 2); when that bound is
-    small they are combined on the driver, which saves a shuffle stage per
-    iteration, otherwise by a grouped aggregation.
-    """
-    if partial_rows <= MAX_COLLECTED_PARTIALS:
-        part = stats.toPandas()
-        rows = []
-        for cell, grp in part.groupby("cell", sort=True):
-            vecs = [v for v in grp["vec"] if v is not None]
-            if cell >= 0:
-                sums = np.sum(np.vstack(vecs), axis=0) if vecs else np.zeros(dim)
-                far_vec = None
-            else:
-                sums = np.zeros(dim)
-                best = grp[grp["vec"].notna()].sort_values("far", ascending=False)
-                far_vec = best["vec"].iloc[0] if len(best) else None
-            rows.append([int(cell), int(grp["n"].sum()), int(grp["changed"].sum()), far_vec, *sums.tolist()])
-        return pd.DataFrame(rows, columns=["cell", "n", "changed", "far_vec", *[f"s{i}" for i in range(dim)]])
+def _reduce_stats(stats: DataFrame, dim: int) -> pd.DataFrame:
+    """Per-cell totals of one iteration: cell, n, changed, far, far_vec, s0..s{dim-1}."""
     return (
         stats.groupBy("cell")
         .agg(
             F.sum("n").alias("n"),
             F.sum("changed").alias("changed"),
+            F.max("far").alias("far"),
             F.max_by("vec", "far").alias("far_vec"),
             *[F.sum(F.col("vec")[i]).alias(f"s{i}") for i in range(dim)],
         )
@@ -147,12 +125,11 @@ def _reduce_stats(stats: DataFrame, partial_rows: int, dim: int) -> pd.DataFrame
 
 
 class VectorCells:
-    """A fitted cell index: centroids (c, dim), the fit's iteration count and convergence."""
+    """A fitted cell index: centroids (c, dim) and the fit's iteration count."""
 
-    def __init__(self, centroids: np.ndarray, iterations: int, converged: bool):
+    def __init__(self, centroids: np.ndarray, iterations: int):
         self.centroids = centroids
         self.iterations = iterations
-        self.converged = converged
 
     def assign(self, collection: DataFrame, dim: int = DIM) -> DataFrame:
         """(id, cell) of every searchable row: its nearest centroid, ties to the lowest cell."""
@@ -170,14 +147,14 @@ def fit_vector_cells(
     collection: DataFrame,
     cells: int | None = None,
     seed: int = 0,
-    max_iter: int = 100,
     dim: int = DIM,
 ) -> VectorCells:
     """Lloyd's k-means over the collection's valid vectors until assignments stop changing.
 
-    Starts from the `cells` rows with the smallest seeded hash of their id, so
-    the same seed and input give the same cells.  A cell that empties is
-    re-seeded with the row farthest from its centroid.
+    Starts from the distinct vectors with the smallest seeded hash, so the same seed
+    and input give the same cells, and there are never more cells than distinct
+    vectors.  A cell that empties is re-seeded with the row farthest from its
+    centroid; when every row lies on its centroid, empty cells stay empty.
     """
     from pyspark import StorageLevel
 
@@ -185,60 +162,58 @@ def fit_vector_cells(
     # Every iteration scans the vectors again; keep them cached for the fit.
     rows = searchable_collection(collection, dim).select("id", "embeddings").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(spark, rows, cells, seed, max_iter, dim)
+        return _fit(spark, rows, cells, seed, dim)
     finally:
         rows.unpersist()
 
 
-def _fit(spark, rows: DataFrame, cells: int | None, seed: int, max_iter: int, dim: int) -> VectorCells:
+def _fit(spark, rows: DataFrame, cells: int | None, seed: int, dim: int) -> VectorCells:
     n = rows.count()
     if n == 0:
-        return VectorCells(np.zeros((0, dim)), 0, True)
+        return VectorCells(np.zeros((0, dim)), 0)
     c = cells if cells is not None else max(1, int(round(math.sqrt(n))))
-    c = max(1, min(c, n))
-    parts = rows.rdd.getNumPartitions()
-    start = rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(c).toArrow()
+    distinct = rows.select("embeddings").distinct().orderBy(F.xxhash64("embeddings", F.lit(seed)), "embeddings")
+    start = distinct.limit(max(1, c)).toArrow()
     cent = vectors_of(start.column("embeddings").combine_chunks(), dim)
+    c = len(cent)
     prev = None
     it = 0
-    converged = False
-    while it < max_iter:
+    while True:
         it += 1
         bc = spark.sparkContext.broadcast((prev, cent))
         stats = rows.mapInArrow(_assign_stats(bc, dim), _STATS)
-        agg = _reduce_stats(stats, parts * (c + 2), dim)
+        agg = _reduce_stats(stats, dim)
         bc.unpersist()
         new = cent.copy()
         filled = np.zeros(c, dtype=bool)
         changed = 0
-        far_vec = None
+        far, far_vec = 0.0, None
         for r in agg.itertuples(index=False):
             cell = int(r[0])
             if cell == -1:
                 changed = int(r[2])
             elif cell == -2:
-                far_vec = r[3]
+                far, far_vec = float(r[3]), r[4]
             else:
-                new[cell] = np.asarray(r[4:], dtype=np.float64) / float(r[1])
+                new[cell] = np.asarray(r[5:], dtype=np.float64) / float(r[1])
                 filled[cell] = True
         empty = np.nonzero(~filled)[0]
-        if changed == 0 and len(empty) == 0:
-            converged = True
+        if changed == 0 and (len(empty) == 0 or far <= 0):
             break
         if len(empty):
-            far = [far_vec] if far_vec is not None else []
+            seeds = [far_vec] if far_vec is not None else []
             if len(empty) > 1:
-                far = [
+                seeds = [
                     r["vec"]
                     for r in stats.where((F.col("cell") == -2) & F.col("vec").isNotNull())
                     .orderBy(F.col("far").desc())
                     .limit(len(empty))
                     .collect()
                 ]
-            for cell, v in zip(empty, far):
+            for cell, v in zip(empty, seeds):
                 new[cell] = np.asarray(v, dtype=np.float64)
         prev, cent = cent, new
-    return VectorCells(cent, it, converged)
+    return VectorCells(cent, it)
 
 
 def build_vector_cells(
@@ -246,11 +221,10 @@ def build_vector_cells(
     cells: int | None = None,
     seed: int = 0,
     centroids_path: str | None = None,
-    max_iter: int = 100,
     dim: int = DIM,
 ) -> DataFrame:
     """(id, cell) for every collection row; publishes the centroid table (cell, centroid) when a path is given."""
-    index = fit_vector_cells(collection, cells, seed, max_iter, dim)
+    index = fit_vector_cells(collection, cells, seed, dim)
     if centroids_path is not None:
         table = index.centroid_table(collection.sparkSession)
         versioned.publish(
@@ -297,27 +271,13 @@ def _score_group(k: int, dim: int):
     def run(qs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or rows.empty:
             return _EMPTY_HITS.copy()
+        rows = rows.sort_values("id", kind="stable")
         q = np.vstack(qs["qvec"].to_numpy()).astype(np.float64)
         c = np.vstack(rows["embeddings"].to_numpy()).astype(np.float64)
-        best: dict[int, list] = {}
-        ids = rows["id"].tolist()
-        for qi, ci, dist in top_k_pairs(q, c, k):
-            best.setdefault(qi, []).append((dist, ids[ci], ci))
-        out = {"query_id": [], "id": [], "chunk": [], "source": [], "distance": []}
-        qid = qs["query_id"].tolist()
-        chunks = rows["chunk"].tolist()
-        sources = rows["source"].tolist()
-        for qi, cand in best.items():
-            cand.sort(key=lambda t: (t[0], t[1]))
-            for dist, i, ci in cand[:k]:
-                out["query_id"].append(qid[qi])
-                out["id"].append(i)
-                out["chunk"].append(chunks[ci])
-                out["source"].append(sources[ci])
-                out["distance"].append(dist)
-        if not out["id"]:
-            return _EMPTY_HITS.copy()
-        return pd.DataFrame(out)
+        qi, ci, distance = top_k_pairs(q, c, k)
+        hits = rows[["id", "chunk", "source"]].iloc[ci].reset_index(drop=True)
+        hits.insert(0, "query_id", qs["query_id"].to_numpy()[qi])
+        return hits.assign(distance=distance)
 
     return run
 

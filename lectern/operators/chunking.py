@@ -216,7 +216,9 @@ def chunk_documents(
     """
     if overlap > size:
         raise ValueError(f"chunk overlap {overlap} is larger than chunk size {size}")
-    keyed = body.select("path", "title", "item_index", "text", F.xxhash64("title", "text").alias("_tb"))
+    # Items may be equal once stripped; numbering equal ones keeps the tie-break unique.
+    nth = F.row_number().over(Window.partitionBy("path", "item_index", "title", "text").orderBy(F.lit(0)))
+    keyed = body.select("path", "title", "item_index", "text", F.xxhash64("title", "text", nth).alias("_tb"))
     counts = keyed.select("path", "item_index", "_tb", "text").mapInArrow(
         _counter(size, overlap, separators), _COUNT_SCHEMA
     )

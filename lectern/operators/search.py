@@ -1,11 +1,10 @@
 """Exact top-k similarity search and answer records.
 
-knn_search ships the question vectors to every task as a broadcast block of
-checked size.  Each task scans its share of the collection in Arrow batches,
-scores the block with NumPy and keeps only the k best rows per question, so
-no question-by-chunk pair is ever materialised as a row.  The partial top-k
-lists are merged per question with a ranking window.  Question sets larger than
-one block are processed block by block, each a separate bounded broadcast.
+Questions and collection rows are dealt over a grid of cells of bounded size, so
+that every question meets every row in exactly one cell and neither side is ever
+whole in one task.  A cell scores its vectors with NumPy and keeps the k best rows
+of each question; the cells' results are merged per question with a ranking window,
+and only the final hits are joined with their text.
 
 Distances are squared Euclidean distances computed in double from the float
 values; ties are ordered by id.  Lower is nearer.
@@ -18,22 +17,24 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.vectors import is_valid_vector
 from lectern.schemas import DIM, TOP_K
+from lectern.sources.storage import stored
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-"""Largest question block shipped to the tasks at once (vectors as float64)."""
-
-PARTIAL_ROW_BUDGET = 200_000_000
-"""Most partial top-k rows (tasks x questions x k) one question block may shuffle."""
+QUESTIONS_PER_CELL = 4096
+ROWS_PER_CELL = 8192
 
 _SCORE_CELLS = 4_000_000
 """Entries of one distance matrix slice (questions x rows) scored at a time."""
 
+_EXACT_PAIRS = 65_536
+"""Pairs whose distance is recomputed exactly at a time."""
+
 HITS = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -51,72 +52,47 @@ def vectors_of(column: pa.Array, dim: int) -> np.ndarray:
     return np.asarray(flat.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dim)
 
 
-def top_k_pairs(q: np.ndarray, c: np.ndarray, k: int) -> list[tuple[int, int, float]]:
-    """Candidate (question, row, exact distance) pairs holding every question's k best rows.
+def top_k_pairs(q: np.ndarray, c: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each question's k nearest rows: positions of question and row, and exact distance.
 
-    A fast expansion ||q||^2 + ||c||^2 - 2 q.c screens the pairs; all pairs
-    within a small tolerance of a question's k-th screened distance are kept
-    and re-scored exactly as a sum of squared differences (in position order),
-    so ties and rounding at the boundary cannot drop a true neighbour.
+    Ties go to the row that comes first in `c`.  A fast expansion
+    ||q||^2 + ||c||^2 - 2 q.c screens the pairs; all pairs within a small tolerance
+    of a question's k-th screened distance are re-scored exactly as a sum of squared
+    differences (in position order), so ties and rounding at the boundary cannot drop
+    a true neighbour.  Memory stays bounded even where all rows tie.
     """
-    out: list[tuple[int, int, float]] = []
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(c) == 0 or len(q) == 0:
-        return out
+        return found[0]
     cn = (c * c).sum(axis=1)
     step = max(1, _SCORE_CELLS // len(c))
     for s in range(0, len(q), step):
         qs = q[s : s + step]
         d = (qs * qs).sum(axis=1)[:, None] + cn[None, :] - 2.0 * (qs @ c.T)
-        if c.shape[0] > k:
-            kth = np.partition(d, k - 1, axis=1)[:, k - 1]
-        else:
-            kth = d.max(axis=1)
+        kth = np.partition(d, k - 1, axis=1)[:, k - 1] if len(c) > k else d.max(axis=1)
         tol = 1e-9 * np.maximum(1.0, np.abs(kth)) + 1e-9
         qi, ci = np.nonzero(d <= (kth + tol)[:, None])
-        diff = qs[qi] - c[ci]
-        # Summed left to right, as a SQL aggregate over the 64 positions would.
-        exact = np.cumsum(diff * diff, axis=1)[:, -1] if len(qi) else np.zeros(0)
-        out.extend(zip((qi + s).tolist(), ci.tolist(), exact.tolist()))
-    return out
-
-
-def _partial_top_k(bq, k: int, dim: int):
-    def run(batches):
-        qids, q = bq.value
-        best: dict[int, list[tuple[float, str, str, str]]] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            c = vectors_of(batch.column("embeddings"), dim)
-            ids = batch.column("id").to_pylist()
-            chunks = batch.column("chunk").to_pylist()
-            sources = batch.column("source").to_pylist()
-            for qi, ci, dist in top_k_pairs(q, c, k):
-                best.setdefault(qi, []).append((dist, ids[ci], chunks[ci], sources[ci]))
-            for qi, cand in best.items():
-                if len(cand) > 4 * k:
-                    cand.sort(key=lambda t: (t[0], t[1]))
-                    del cand[k:]
-        rows_q, rows_id, rows_chunk, rows_src, rows_d = [], [], [], [], []
-        for qi, cand in best.items():
-            cand.sort(key=lambda t: (t[0], t[1]))
-            for dist, i, ch, src in cand[:k]:
-                rows_q.append(int(qids[qi]))
-                rows_id.append(i)
-                rows_chunk.append(ch)
-                rows_src.append(src)
-                rows_d.append(dist)
-        yield pa.RecordBatch.from_pydict(
-            {"query_id": rows_q, "id": rows_id, "chunk": rows_chunk, "source": rows_src, "distance": rows_d},
-            schema=pa.schema(
-                [
-                    ("query_id", pa.int64()),
-                    ("id", pa.string()),
-                    ("chunk", pa.string()),
-                    ("source", pa.string()),
-                    ("distance", pa.float64()),
-                ]
-            ),
+        exact = np.zeros(len(qi))
+        for at in range(0, len(qi), _EXACT_PAIRS):
+            part = slice(at, at + _EXACT_PAIRS)
+            diff = qs[qi[part]] - c[ci[part]]
+            # Summed left to right, as a SQL aggregate over the positions would.
+            exact[part] = np.cumsum(diff * diff, axis=1)[:, -1]
+        order = np.lexsort((ci, exact, qi))
+        qi, ci, exact = qi[order], ci[order], exact[order]
+        best = np.arange(len(qi)) - np.searchsorted(qi, qi) < k
+        found.append((qi[best] + s, ci[best], exact[best]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _search_cell(k: int, dim: int):
+    def run(questions: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows["id"]))
+        q, c = (vectors_of(t["vector"].combine_chunks(), dim) for t in (questions, rows))
+        qi, ci, distance = top_k_pairs(q, c, k)
+        hits = rows.select(["_row", "id"]).take(pa.array(ci))
+        return pa.table(
+            {"query_id": questions["query_id"].take(pa.array(qi)), "_row": hits["_row"], "id": hits["id"], "distance": distance}
         )
 
     return run
@@ -150,43 +126,33 @@ def knn_hits(
     k: int = TOP_K,
     vector_col: str = "query_embedding",
     dim: int = DIM,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Exact top-k hits with the hit's source: query_id, rank, id, chunk, source, distance."""
+    """Exact top-k hits with the hit's source: query_id, rank, id, chunk, source, distance.
+
+    Both sides are stored first, so that vectors computed on the way in are computed
+    once and the number of cells follows from their row counts.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = collection.sparkSession
-    valid = questions.where(is_valid_vector(vector_col, dim)).select("query_id", vector_col)
-    rows = searchable_collection(collection, dim)
-    per_block = max(1, max_broadcast_bytes // (dim * 8 + 16))
-    # Collect at most one block (plus one row to detect more); only a larger
-    # question set is counted and dealt into blocks by a hash of query_id.
-    # Every block is scored, so together the blocks cover all questions.
-    first = valid.limit(per_block + 1).toArrow()
-    if first.num_rows <= per_block:
-        tables = [first]
-        n = first.num_rows
-    else:
-        n = valid.count()
-        blocks = math.ceil(n / per_block)
-        keyed = valid.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-        tables = (keyed.where(F.col("_block") == b).select("query_id", vector_col).toArrow() for b in range(blocks))
-    # Each scoring task emits up to k rows per question of the block; narrow the
-    # scan to fewer, larger tasks when that would exceed the partial-row budget.
-    tasks = rows.rdd.getNumPartitions()
-    budget = max(spark.sparkContext.defaultParallelism, PARTIAL_ROW_BUDGET // max(1, min(n, per_block) * k))
-    if tasks > budget:
-        rows = rows.coalesce(budget)
-    parts = []
-    for table in tables:
-        qids = np.asarray(table.column("query_id").to_numpy(zero_copy_only=False), dtype=np.int64)
-        q = vectors_of(table.column(vector_col).combine_chunks(), dim) if table.num_rows else np.zeros((0, dim))
-        bq = spark.sparkContext.broadcast((qids, q))
-        parts.append(rows.mapInArrow(_partial_top_k(bq, k, dim), HITS))
-    partials = parts[0]
-    for p in parts[1:]:
-        partials = partials.unionByName(p)
-    return _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "chunk", "source", "distance")
+    valid = questions.where(is_valid_vector(vector_col, dim)).select("query_id", F.col(vector_col).alias("vector"))
+    rows = searchable_collection(collection, dim).withColumn("_row", F.monotonically_increasing_id())
+    valid, rows = stored(valid, "questions"), stored(rows, "searched-rows")
+    down = max(1, math.ceil(valid.count() / QUESTIONS_PER_CELL))
+    across = max(1, math.ceil(rows.count() / ROWS_PER_CELL))
+
+    def dealt(side: DataFrame, key: str, own: str, cells: int, other: str, others: int) -> DataFrame:
+        number = F.pmod(F.xxhash64(key), F.lit(cells)).cast("int").alias(own)
+        return side.select("*", number, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+    left = dealt(valid, "query_id", "_down", down, "_across", across)
+    right = dealt(rows.select("_row", "id", F.col("embeddings").alias("vector")), "_row", "_across", across, "_down", down)
+    partials = (
+        left.groupBy("_down", "_across")
+        .cogroup(right.groupBy("_down", "_across"))
+        .applyInArrow(_search_cell(k, dim), "query_id long, _row long, id string, distance double")
+    )
+    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "_row", "distance")
+    return hits.join(rows, "_row").select("query_id", "rank", "id", "chunk", "source", "distance")
 
 
 def knn_search(

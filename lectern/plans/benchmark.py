@@ -29,7 +29,7 @@ def document_items(documents: DataFrame) -> DataFrame:
     """Items of a document table: one "text" item per line, cut at every "\\n"."""
     name = F.concat(F.lit("doc_"), F.col("doc_id").cast("string"))
     return documents.where(F.col("text").isNotNull()).select(
-        F.concat(F.col("source"), F.lit("/"), name, F.lit(".txt")).alias("path"),
+        F.concat(F.coalesce("source", F.lit("")), F.lit("/"), name, F.lit(".txt")).alias("path"),
         name.alias("title"),
         F.posexplode(F.split("text", "\n", -1)).alias("item_index", "text"),
     ).select("path", "title", F.col("item_index").cast("int"), F.lit("text").alias("label"), "text")
@@ -142,7 +142,7 @@ def document_paths(documents: DataFrame) -> DataFrame:
     """(path, lang) of every document, with the path document_items gives it."""
     name = F.concat(F.lit("doc_"), F.col("doc_id").cast("string"))
     return documents.select(
-        F.concat(F.col("source"), F.lit("/"), name, F.lit(".txt")).alias("path"),
+        F.concat(F.coalesce("source", F.lit("")), F.lit("/"), name, F.lit(".txt")).alias("path"),
         F.coalesce(F.col("lang"), F.lit("unknown")).alias("lang"),
     )
 

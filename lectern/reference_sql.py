@@ -33,6 +33,8 @@ QUERY_SQL_FILES = {
     "write_answers": "sources/write_answers.sql",
     "validation_reason_counts": "operators/validation_reason_counts.sql",
     "answer_source_diversity": "operators/answer_source_diversity.sql",
+    "reindex_after_model_change_report": "operators/reindex_after_model_change_report.sql",
+    "prune_collection": "operators/prune_collection.sql",
 }
 
 

@@ -60,12 +60,10 @@ def read_history(
     return df.select(*HISTORY_COLUMNS)
 
 
-def copy_history(source: DataFrame, history_path: str, files_per_day: int = 1) -> None:
+def copy_history(source: DataFrame, history_path: str, fmt: str = "parquet") -> None:
     """Copy a whole history table (many days) into a partitioned history folder.
 
-    Rows are hashed on (processed_dt, id bucket), so each day is written by
-    `files_per_day` tasks as that many files instead of one small file per day
-    per input task; raise `files_per_day` for large days.
+    Rows are gathered by day, and Spark splits days that are larger than a partition
+    should be, so small days give one file each and no day is left to one task.
     """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(max(1, files_per_day)))
-    append_history(conform_records(source).repartition("processed_dt", bucket), history_path)
+    append_history(conform_records(source).hint("rebalance", F.col("processed_dt")), history_path, fmt)

@@ -8,8 +8,9 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,6 +38,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/lectern/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a work folder and read it back.
+
+    What follows starts from the files: nothing before is computed again, and a lost
+    executor costs no more than the tasks it ran.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -129,3 +141,18 @@ def reliable_checkpoint(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def replace_contents(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Run `write(target)` and make its files the only ones that readers of `folder` see.
+
+    The new files are complete before anything changes.  What the folder held is set
+    aside in a hidden folder inside it, which Spark's readers skip; nothing is deleted.
+    """
+    run = uuid.uuid4().hex[:12]
+    write(f"{folder}/_new-{run}")
+    for name in list_dir(spark, folder):
+        if not name.startswith(("_new-", "_replaced-")):
+            rename(spark, f"{folder}/{name}", f"{folder}/_replaced-{run}/{name}")
+    for name in list_dir(spark, f"{folder}/_new-{run}"):
+        rename(spark, f"{folder}/_new-{run}/{name}", f"{folder}/{name}")

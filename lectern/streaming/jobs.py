@@ -39,7 +39,7 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: st
 
 def stream_ingest_files(
     spark: SparkSession,
-    landing_folder: str,
+    landing: str | DataFrame,
     history_path: str,
     checkpoint: str,
     report_path: str | None = None,
@@ -52,13 +52,14 @@ def stream_ingest_files(
     """Ingest files as they land: each micro-batch's chunk records are appended to the history.
 
     All rows of a micro-batch carry the batch's start time as processed_at.
-    Note that Spark's file sources never list empty files or names starting
-    with "_" or ".".
+    `landing` is a folder, or a stream of files (path, modificationTime, length,
+    content) from elsewhere.  Spark's file sources never list empty files or names
+    starting with "_" or "."; a stream that holds such files has them ingested.
     """
     reader = spark.readStream.format("binaryFile").schema(FILES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing_folder)
+    stream = reader.load(landing) if isinstance(landing, str) else landing
 
     def batch(files: DataFrame, batch_id: int) -> None:
         key = f"ingest-batch-{batch_id:010d}"
@@ -68,7 +69,7 @@ def stream_ingest_files(
         files = files.select("path", "modificationTime", "length", "content")
         records = ingest_records(files, run_ts, size, overlap, embedder_factory)
         if report_path is not None:
-            write_once(spark, ingest_report(files, records), report_path, key, "parquet")
+            write_once(spark, ingest_report(files), report_path, key, "parquet")
         append_history_once(spark, records, history_path, key)
 
     return _start(stream, batch, checkpoint, available_now, None)

@@ -37,7 +37,7 @@ def rows_of_spark(df, digits: int = 6):
 def duckdb_rows(sql: str, tables_dir: str, digits: int = 6):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("raw_files", "doc_items", "chunk_history", "collection_rows", "questions", "documents", "benchmark"):
+    for name in ("raw_files", "doc_items", "chunk_history", "collection_rows", "questions", "documents", "benchmark", "vector_log"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

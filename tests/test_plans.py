@@ -38,7 +38,7 @@ def test_exact_search_merges_partial_top_k(no_aqe, data_dir):
     c = no_aqe.read.parquet(f"{data_dir}/sf0.01/collection_rows.parquet")
     q = no_aqe.read.parquet(f"{data_dir}/sf0.01/questions.parquet")
     plan = _plan(search.knn_search(c, q))
-    assert "MapInArrow" in plan and plan.count("WindowGroupLimit") == 2
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and plan.count("WindowGroupLimit") == 2
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

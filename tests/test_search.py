@@ -51,7 +51,7 @@ def test_empty_collection_gives_empty_results(spark):
     assert answers[0].processed_at == "2026-12-01T08:00:00.000000"
 
 
-def test_repeated_questions_each_get_hits_and_blocks_agree(spark):
+def test_repeated_questions_each_get_hits_and_blocks_agree(spark, monkeypatch):
     import random
 
     rnd = random.Random(3)
@@ -59,7 +59,9 @@ def test_repeated_questions_each_get_hits_and_blocks_agree(spark):
     qv = [[rnd.random() for _ in range(8)] for _ in range(40)]
     qs = _questions(spark, qv + qv[:5])
     one = search.knn_hits(coll, qs, 3, dim=8)
-    many = search.knn_hits(coll, qs, 3, dim=8, max_broadcast_bytes=8 * 80)
+    monkeypatch.setattr(search, "QUESTIONS_PER_CELL", 10)
+    monkeypatch.setattr(search, "ROWS_PER_CELL", 40)
+    many = search.knn_hits(coll, qs, 3, dim=8)
     assert one.count() == 45 * 3
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     # brute force
@@ -79,7 +81,6 @@ def test_cells_laws_and_full_probe_equals_exact(spark):
     vecs = {f"r{i}": (centers[i % 6] + rnd.normal(size=8)).tolist() for i in range(240)}
     coll = _collection(spark, vecs)
     index = cells.fit_vector_cells(coll, cells=6, seed=1, dim=8)
-    assert index.converged
     assign = {r.id: r.cell for r in index.assign(coll, dim=8).collect()}
     cent = index.centroids
     x = np.array([vecs[k] for k in sorted(vecs)])
@@ -110,7 +111,7 @@ def test_answers_round_trip_and_refuse_overwrite(spark, scratch):
     answers = search.assemble_answers(qs, search.knn_hits(coll, qs, 1), RUN)
     root = f"{scratch}/answers-rt"
     jsonl.write_answers(answers, root, "errorifexists")
-    folder = jsonl.snapshot_path(spark, root)
+    folder = root
     lines = []
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
@@ -125,20 +126,26 @@ def test_answers_round_trip_and_refuse_overwrite(spark, scratch):
     assert [r.query for r in back] == [None, "¿Dónde está el niño?", "ñandú"]
     with pytest.raises(FileExistsError):
         jsonl.write_answers(answers, root, "errorifexists")
-    assert jsonl.write_answers(answers.where("query_id = 3"), root, "overwrite") == 2
+    jsonl.write_answers(answers.where("query_id = 3"), root, "overwrite")
     assert [r.query for r in jsonl.read_answers(spark, root).collect()] == ["ñandú"]
 
 
-def test_narrowed_scoring_tasks_give_the_same_hits(spark, monkeypatch):
-    import random
+def test_blank_questions_tie_with_every_row_in_bounded_memory():
+    """Every row is equally far from a question without words; only k pairs per question are kept."""
+    import numpy as np
+
+    rows = np.zeros((8192, 64))
+    rows[np.arange(8192), np.arange(8192) % 64] = 1.0
+    qi, ci, distance = search.top_k_pairs(np.zeros((600, 64)), rows, 3)
+    assert qi.tolist() == [q for q in range(600) for _ in range(3)] and ci.tolist() == [0, 1, 2] * 600
+    assert set(distance.tolist()) == {1.0}
+
 
-    rnd = random.Random(11)
-    coll = _collection(spark, {f"r{i}": [rnd.random() for _ in range(4)] for i in range(200)}).repartition(16)
-    qs = _questions(spark, [[rnd.random() for _ in range(4)] for _ in range(10)])
-    wide = sorted(map(tuple, search.knn_hits(coll, qs, 3, dim=4).collect()))
-    monkeypatch.setattr(search, "PARTIAL_ROW_BUDGET", 1)
-    narrow = sorted(map(tuple, search.knn_hits(coll, qs, 3, dim=4).collect()))
-    assert wide == narrow and len(wide) == 30
+def test_repeated_vectors_give_no_more_cells_than_vectors(spark):
+    coll = _collection(spark, {f"r{i}": [float(i % 3), 0.0] for i in range(60)})
+    index = cells.fit_vector_cells(coll, cells=8, seed=1, dim=2)
+    assert len(index.centroids) == 3
+    assert index.assign(coll, dim=2).select("cell").distinct().count() == 3
 
 
 def test_split_cells_and_question_blocks_keep_exact_results(spark, monkeypatch):

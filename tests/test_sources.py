@@ -108,8 +108,7 @@ def test_ingest_laws(spark, scratch):
     ]
     assert {r.processed_dt for r in rows} == {"2026-08-01"}
     assert all(r.metadata.title == "report" and r.metadata.chunk_size == len(r.chunk) for r in rows)
-    records = ingest.ingest_records(files, TS)
-    report = {r.path: r.reason for r in ingest.ingest_report(files, records).collect()}
+    report = {r.path: r.reason for r in ingest.ingest_report(files).collect()}
     assert report == {"s3a://b/two/blank.txt": "no_chunks"}
     later = ingest.select_changed_files(files, datetime(2027, 1, 1, tzinfo=timezone.utc))
     assert later.count() == 0
@@ -131,9 +130,10 @@ def test_snapshot_round_trip(spark, scratch):
     ]
     view = versions.latest_per_id(spark.createDataFrame(rows, HISTORY))
     folder = f"{scratch}/snapshot-rt"
-    assert jsonl.export_snapshot(view, folder, num_files=1) == 1
-    assert jsonl.export_snapshot(view, folder, num_files=1) == 2  # replaces, never appends
-    latest = jsonl.snapshot_path(spark, folder)
+    jsonl.export_snapshot(view.limit(1), folder)
+    jsonl.export_snapshot(view, folder, num_files=1)  # replaces, never appends
+    latest = folder
+    assert spark.read.json(folder).count() == 2 and "v" not in spark.read.json(folder).columns
     assert len([n for n in os.listdir(latest) if n.startswith("part-")]) == 1
     back = {r.id: r for r in jsonl.read_jsonl(spark, latest, CURRENT_VIEW).collect()}
     assert len(back) == 2
