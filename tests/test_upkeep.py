@@ -94,7 +94,8 @@ def test_hits_do_not_depend_on_the_grid(spark, monkeypatch, data_dir):
     assert sorted(map(tuple, jobs.knn_search(spark, tables).collect())) == one
 
 
-def test_second_whole_run_repeats_history_and_leaves_the_collection(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_second_whole_run_repeats_history_and_leaves_the_collection(spark, data_dir, tmp_path, fmt):
     from lectern.plans.answer import ingest_index_answer
     from lectern.sources.collection import read_collection
     from lectern.sources.history import read_history
@@ -103,7 +104,7 @@ def test_second_whole_run_repeats_history_and_leaves_the_collection(spark, data_
     questions = spark.read.parquet(f"{data_dir}/sf0.001/questions.parquet")
     seen = []
     for _ in range(2):
-        ingest_index_answer(spark, files, questions, f"{tmp_path}/h", f"{tmp_path}/c", f"{tmp_path}/o", TS)
+        ingest_index_answer(spark, files, questions, f"{tmp_path}/h", f"{tmp_path}/c", f"{tmp_path}/o", TS, fmt=fmt)
         collection = read_collection(spark, f"{tmp_path}/c").select("id").collect()
-        seen.append((read_history(spark, f"{tmp_path}/h").count(), sorted(r.id for r in collection)))
+        seen.append((read_history(spark, f"{tmp_path}/h", fmt=fmt).count(), sorted(r.id for r in collection)))
     assert seen[1][0] == 2 * seen[0][0] > 0 and seen[1][1] == seen[0][1]
