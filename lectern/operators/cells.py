@@ -109,19 +109,29 @@ def _assign(bc, dim: int):
     return run
 
 
-def _reduce_stats(stats: DataFrame, dim: int) -> pd.DataFrame:
-    """Per-cell totals of one iteration: cell, n, changed, far, far_vec, s0..s{dim-1}."""
-    return (
-        stats.groupBy("cell")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("changed").alias("changed"),
-            F.max("far").alias("far"),
-            F.max_by("vec", "far").alias("far_vec"),
-            *[F.sum(F.col("vec")[i]).alias(f"s{i}") for i in range(dim)],
-        )
-        .toPandas()
-    )
+def _merge_stats(batches):
+    """Totals per cell; all rows of a cell are in one partition, one from each task."""
+    totals: dict[int, list] = {}
+    for batch in batches:
+        for cell, n, changed, far, vec in zip(*(c.to_pylist() for c in batch.columns)):
+            vec = None if vec is None else np.asarray(vec)
+            if cell not in totals:
+                totals[cell] = [n, changed, far, vec]
+                continue
+            held = totals[cell]
+            if cell >= 0:
+                held[3] = held[3] + vec
+            elif vec is not None and (held[3] is None or far > held[2]):
+                held[3] = vec
+            held[:3] = held[0] + n, held[1] + changed, max(held[2], far)
+    columns = [list(totals), *(list(c) for c in zip(*totals.values()))] if totals else [[]] * 5
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64())]
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=_STATS.names)
+
+
+def _reduce_stats(stats: DataFrame) -> pd.DataFrame:
+    """Per-cell totals of one iteration: cell, n, changed, far, vec (a sum, or the farthest row of cell -2)."""
+    return stats.repartition("cell").mapInArrow(_merge_stats, _STATS).toPandas()
 
 
 class VectorCells:
@@ -182,7 +192,7 @@ def _fit(spark, rows: DataFrame, cells: int | None, seed: int, dim: int) -> Vect
         it += 1
         bc = spark.sparkContext.broadcast((prev, cent))
         stats = rows.mapInArrow(_assign_stats(bc, dim), _STATS)
-        agg = _reduce_stats(stats, dim)
+        agg = _reduce_stats(stats)
         bc.unpersist()
         new = cent.copy()
         filled = np.zeros(c, dtype=bool)
@@ -195,7 +205,7 @@ def _fit(spark, rows: DataFrame, cells: int | None, seed: int, dim: int) -> Vect
             elif cell == -2:
                 far, far_vec = float(r[3]), r[4]
             else:
-                new[cell] = np.asarray(r[5:], dtype=np.float64) / float(r[1])
+                new[cell] = np.asarray(r[4], dtype=np.float64) / float(r[1])
                 filled[cell] = True
         empty = np.nonzero(~filled)[0]
         if changed == 0 and (len(empty) == 0 or far <= 0):
