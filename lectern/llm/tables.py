@@ -1,4 +1,4 @@
-"""Shared helpers: saved intermediate tables, Arrow text functions, row selection."""
+"""Shared helpers: Arrow text functions, row selection, and the store for intermediate tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.sources.storage import new_work_dir
+from lectern.sources.storage import stored as saved
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,17 +16,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and read it back.
-
-    Later steps then start from the files: nothing before is computed twice, and a
-    lost executor costs no more than the tasks it ran.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_texts(
     docs: DataFrame,
     keep: Sequence[str],
