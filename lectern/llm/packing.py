@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -33,6 +34,12 @@ WAITING_PIECES = 4096
 #: How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: The vocabulary's special token and its id; the ranks don't list it.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
+
+#: White space too long for the split pattern, whose look-ahead goes back over the whole run.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 def read_ranks(path: str) -> bytes:
     """The token ranks in a .tiktoken file, as its bytes."""
@@ -46,6 +53,26 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> array:
+    """The ids of a whole text; the special token counts as one where the text spells it out.
+
+    A long run of white space is one piece by itself, but for its last character,
+    which belongs to the word behind it.
+    """
+    ids = array("I")
+    for number, part in enumerate(text.split(SPECIAL_TOKEN)):
+        if number:
+            ids.append(SPECIAL_ID)
+        start = 0
+        for run in _LONG_SPACE.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            ids.extend(encoding.encode_ordinary(part[start : run.start()]))
+            ids.extend(encoding._encode_single_piece(part[run.start() : end]))
+            start = end
+        ids.extend(encoding.encode_ordinary(part[start:]))
+    return ids
+
+
 class Packer:
     """Packs the pieces of one task; `sequences` receives (window, [(document, start, tokens), ...])."""
 
@@ -156,7 +183,7 @@ def packed(
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 for own_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    tokens = array("I", encoding.encode_ordinary(text or ""))
+                    tokens = token_ids(encoding, text or "")
                     tokens.append(end_token)
                     known[document] = (own_id, len(tokens))
                     packer.add(document, tokens)

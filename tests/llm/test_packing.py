@@ -14,7 +14,6 @@ from lectern.llm import packing
 def test_every_token_is_packed_once(odd_docs, odd_rows):
     pieces = packing.packed(odd_docs.coalesce(2)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         assert len(p.tokens) == 4 * p.length
@@ -51,3 +50,13 @@ def test_step_groups_hold_equal_numbers_of_tokens(odd_docs):
 
 def test_no_documents(no_docs):
     assert packing.packed(no_docs).collect() == []
+
+
+def test_special_tokens_and_long_white_space():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing._encoding(packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    texts = ["a <|endoftext|> b", "x  <|endoftext|><|endoftext|>", "<|endoftext", "a" + " " * 5000 + "b", "\n\t " * 1000 + "<|endoftext|>  c"]
+    texts += ["  a" + gap * 1500 + after for gap in (" ", "\n", "\u3000", "\x1c", " \r\n") for after in ("", "b", "1", ".", "\x1c", " b", "\n")]
+    for text in texts:
+        assert packing.token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(encoding, " " * 3_000_000 + "x")) > 1
