@@ -42,6 +42,9 @@ LEVELS = 5
 #: Bytes of text in a block, except where one document is longer.
 BLOCK_BYTES = 4_000_000
 
+#: Blocks for which one more part of the names is compared on its own; a block sends 6 MB of names at most.
+BLOCKS_PER_BUCKET = 16
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _BASE = np.uint64(0x5851F42D4C957F2D)  # odd, so that its powers have inverses
@@ -279,18 +282,21 @@ def without_repeats(
     the same document or another.  What remains is joined by single spaces.  Null and
     empty texts have no words; of repeated rows, no window is unique.  Rows without an
     id are treated like others; an empty table gives no rows.  Windows are compared by
-    64-bit names.  `buckets` is the number of parts that names are compared in, by
-    default one per shuffle partition.
+    64-bit names.  `buckets` is the number of parts that names are compared in.  By
+    default it grows with the text, so that a part fits in a task at any size; there is
+    at least one per shuffle partition.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     packed = plain.mapInArrow(_packed_blocks, "block bigint, ids array<bigint>, sizes array<bigint>, data binary")
     blocks = saved(packed, "text-blocks")
+    buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_BUCKET)
     sent = "block bigint, bucket int, names binary"
 
     def rows(block: int, parts: list[bytes]) -> pa.RecordBatch:
-        columns = [pa.array([block] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())]
+        filled = [i for i, part in enumerate(parts) if part or i == 0]  # a block without names has a row, too
+        columns = [[block] * len(filled), filled, [parts[i] for i in filled]]
+        columns = [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)]
         return pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "names"])
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
