@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.embedders import hash_embedder_factory
-from lectern.operators import audit, cells, chunking, extract, search, upkeep, upsert, versions
+from lectern.functions.parsers import parse_markdown
+from lectern.functions.text import extension, file_name
+from lectern.operators import audit, cells, chunking, extract, passages, search, upkeep, upsert, versions
 from lectern.operators.embedding import embed_column
 from lectern.plans import answer as answer_plan
 from lectern.plans import benchmark as bench_plan
 from lectern.plans import curate as curate_plan
+from lectern.plans import history as history_plan
 from lectern.plans import ingest as ingest_plan
 from lectern.schemas import CURRENT_VIEW, DIM
 from lectern.sources import collection as store
@@ -44,6 +47,9 @@ HISTORY_FROM_DT = "2026-08-01"
 HISTORY_TO_DT = "2026-10-31"
 """Day range of the history read."""
 
+COMPACT_BEFORE_DT = "2026-10-01"
+"""Day from which on the history keeps every row."""
+
 CELL_SEED = 7
 
 NEW_MODEL = "text-embed-2"
@@ -342,6 +348,19 @@ def ingest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_markdown_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the Markdown files through a parser passed to the run; returns the rows appended."""
+    files = _table(spark, tables_dir, "raw_files").where(extension(file_name("path")) == "md")
+    return ingest_plan.ingest_documents(
+        files,
+        new_work_dir(spark, "history"),
+        RUN_TS,
+        new_work_dir(spark, "ingest-report"),
+        embedder_factory=_embedder(),
+        parsers={"md": lambda: parse_markdown},
+    )
+
+
 def ingest_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest only the files modified after LAST_RUN_TS; returns the rows appended."""
     history_path = new_work_dir(spark, "history")
@@ -434,6 +453,16 @@ def benchmark_retrieval_check(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def answer_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each question's nearest chunks with the chunks around them, merged into passages per source."""
+    return passages.answer_contexts(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
+
+
+def diverse_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """3 near chunks per question that also differ from each other."""
+    return passages.diverse_search(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
+
+
 # -- reports ------------------------------------------------------------------
 
 
@@ -511,6 +540,19 @@ def prune_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_collection(spark, root)
 
 
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history without superseded and repeated rows of the days before COMPACT_BEFORE_DT."""
+    archive, removed = new_work_dir(spark, "history-archive"), new_work_dir(spark, "removed-rows")
+    return history_plan.compact_history(
+        spark, f"{tables_dir.rstrip('/')}/chunk_history.parquet", archive, COMPACT_BEFORE_DT, removed
+    )
+
+
+def move_history_format(spark: SparkSession, tables_dir: str, fmt: str = "orc") -> DataFrame:
+    """The whole history moved to a table in another format, compared and read back."""
+    return history_plan.move_history(_history(spark, tables_dir), new_work_dir(spark, f"history-{fmt}"), fmt)
+
+
 def knowledge_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Question wordings with no near chunk, and how often they are asked.
 

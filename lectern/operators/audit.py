@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import file_name, utc_date_string
 from lectern.functions.vectors import is_valid_vector
+from lectern.operators.skew import join_per_key
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, DIM, SEPARATORS
 
 
@@ -134,9 +135,9 @@ def source_versions(history: DataFrame) -> DataFrame:
         .withColumn("_day", F.dense_rank().over(Window.partitionBy("_src").orderBy("processed_dt")))
     )
     per_id = Window.partitionBy("_src", "id").orderBy("_day")
+    written_ids = rows.dropDuplicates(["_src", "processed_dt", "id"])
     marks = (
-        rows.dropDuplicates(["_src", "processed_dt", "id"])
-        .join(days.select("_src", "processed_dt", "_day"), ["_src", "processed_dt"])
+        join_per_key(written_ids, days.select("_src", "processed_dt", "_day"), ["_src", "processed_dt"], "id")
         .select(
             "_src",
             "_day",

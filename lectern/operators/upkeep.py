@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lectern.functions.text import WHITESPACE
 from lectern.functions.vectors import is_valid_vector
 from lectern.operators.search import knn_hits
+from lectern.operators.skew import join_per_key
 from lectern.operators.versions import latest_per_id
 from lectern.schemas import COLLECTION_COLUMNS, DIM, TOP_K
 
@@ -47,9 +48,9 @@ def marked_outdated(collection: DataFrame, history: DataFrame, span: timedelta =
         history.groupBy(F.col("metadata.source").alias("_source")).agg(F.max("processed_at").alias("_newest")).where("_source is not null")
     )
     fresh = F.col("_undated") | (F.col("_written") >= F.col("_newest") - F.lit(span))
+    dated = collection.join(ids, "id", "left").withColumn("_source", F.col("metadata.source"))
     return (
-        collection.join(ids, "id", "left")
-        .join(sources, F.col("metadata.source") == F.col("_source"), "left")
+        join_per_key(dated, sources, ["_source"], "id", "left")
         .select(*COLLECTION_COLUMNS, (F.col("_newest").isNotNull() & ~F.coalesce(fresh, F.lit(False))).alias("outdated"))
     )
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.schemas import CURRENT_VIEW_COLUMNS
+from lectern.operators.skew import join_per_key
+from lectern.schemas import CURRENT_VIEW_COLUMNS, HISTORY_COLUMNS
 
 
 def _newest_first() -> list[Column]:
@@ -48,6 +49,16 @@ def latest_as_of_date(history: DataFrame, as_of_dt: str) -> DataFrame:
     return latest_per_id(history.where(F.col("processed_dt") <= F.lit(as_of_dt)))
 
 
+def without_superseded(history: DataFrame) -> DataFrame:
+    """The newest rows of every id (null ids form one group), exact repeats reduced to one.
+
+    Rows that tie on processed_at but differ all stay.
+    """
+    newest = Window.partitionBy("id").orderBy(F.col("processed_at").desc_nulls_last())
+    kept = history.withColumn("_rank", F.rank().over(newest)).where("_rank = 1")
+    return kept.select(*HISTORY_COLUMNS).dropDuplicates()
+
+
 def source_last_day(history: DataFrame) -> DataFrame:
     """Greatest processed_dt per metadata.source over rows with metadata (source, source_last_dt).
 
@@ -63,8 +74,10 @@ def source_last_day(history: DataFrame) -> DataFrame:
 
 def _with_source_last_day(history: DataFrame) -> DataFrame:
     view = latest_per_id(history).where(F.col("id").isNotNull() & F.col("metadata").isNotNull())
-    last = source_last_day(history)
-    return view.join(last, view["metadata.source"].eqNullSafe(last["source"]), "left")
+    # Wrapped in a struct, a null source joins like a value.
+    last = source_last_day(history).select(F.struct("source").alias("_source"), "source_last_dt")
+    view = view.withColumn("_source", F.struct(F.col("metadata.source").alias("source")))
+    return join_per_key(view, last, ["_source"], "id", "left")
 
 
 def latest_drop_stale(history: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Files are a DataFrame (path, modificationTime, length, content), as Spark's
 binaryFile source yields it.  Plain text is parsed with built-in expressions;
-HTML and PDF go through small per-file Python helpers in Arrow batches.  A file
+HTML and PDF go through small per-file Python helpers in Arrow batches.  Callers
+add parsers for other file types, or replace these, by file extension.  A file
 that cannot be parsed becomes a failure row instead of stopping the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,17 @@ HTML_EXTENSIONS = ("html", "htm")
 PDF_EXTENSIONS = ("pdf",)
 SUPPORTED = TEXT_EXTENSIONS + HTML_EXTENSIONS + PDF_EXTENSIONS
 
+Parser = Callable[[bytes], list[tuple[str, str]]]
+"""Turns a file's content into its items: (label, text) in order."""
+
+ParserFactory = Callable[[], Parser]
+"""Builds a parser once per task, so that what it loads is loaded once."""
+
+PARSERS: dict[str, ParserFactory] = {
+    **dict.fromkeys(HTML_EXTENSIONS, lambda: parse_html),
+    **dict.fromkeys(PDF_EXTENSIONS, lambda: parse_pdf),
+}
+
 ITEM_COLUMNS = ["path", "title", "item_index", "label", "text"]
 
 
@@ -97,43 +111,51 @@ _PARSED = T.StructType(
 )
 
 
-def _parse_batches(batches):
-    schema = pa.schema(
-        [
-            ("path", pa.string()),
-            ("title", pa.string()),
-            ("item_index", pa.int32()),
-            ("label", pa.string()),
-            ("text", pa.string()),
-            ("error", pa.string()),
-        ]
-    )
-    for batch in batches:
-        cols = {k: [] for k in schema.names}
-        paths = batch.column("path").to_pylist()
-        titles = batch.column("_title").to_pylist()
-        exts = batch.column("_ext").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, title, ext, content in zip(paths, titles, exts, contents):
-            try:
-                items = parse_pdf(content) if ext == "pdf" else parse_html(content)
-                error = None
-            except ParseError as err:
-                items, error = [], str(err)
-            except Exception as err:  # any other parser failure is reported, not raised
-                items, error = [], "unreadable" if ext == "pdf" else f"error: {type(err).__name__}"
-            if error is not None:
-                rows = [(None, None, None, error)]
-            else:
-                rows = [(i, label, text, None) for i, (label, text) in enumerate(items)]
-            for i, label, text, err in rows:
-                cols["path"].append(path)
-                cols["title"].append(title)
-                cols["item_index"].append(i)
-                cols["label"].append(label)
-                cols["text"].append(text)
-                cols["error"].append(err)
-        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+def _parse_batches(parsers: Mapping[str, ParserFactory]):
+    def run(batches):
+        schema = pa.schema(
+            [
+                ("path", pa.string()),
+                ("title", pa.string()),
+                ("item_index", pa.int32()),
+                ("label", pa.string()),
+                ("text", pa.string()),
+                ("error", pa.string()),
+            ]
+        )
+        built: dict[str, Parser] = {}
+        for batch in batches:
+            cols = {k: [] for k in schema.names}
+            paths = batch.column("path").to_pylist()
+            titles = batch.column("_title").to_pylist()
+            exts = batch.column("_ext").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for path, title, ext, content in zip(paths, titles, exts, contents):
+                if ext not in built:
+                    built[ext] = parsers[ext]()
+                try:
+                    items = built[ext](content)
+                    error = None
+                except ParseError as err:
+                    items, error = [], str(err)
+                except UnicodeDecodeError:
+                    items, error = [], "encoding"
+                except Exception as err:  # any other parser failure is reported, not raised
+                    items, error = [], "unreadable" if ext == "pdf" else f"error: {type(err).__name__}"
+                if error is not None:
+                    rows = [(None, None, None, error)]
+                else:
+                    rows = [(i, label, text, None) for i, (label, text) in enumerate(items)]
+                for i, label, text, err in rows:
+                    cols["path"].append(path)
+                    cols["title"].append(title)
+                    cols["item_index"].append(i)
+                    cols["label"].append(label)
+                    cols["text"].append(text)
+                    cols["error"].append(err)
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+    return run
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -150,52 +172,64 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _parse_markup(files: DataFrame, extensions: tuple[str, ...]) -> DataFrame:
-    named = spread(_named(files).where(F.col("_ext").isin(*extensions) & (F.col("length") > 0)))
+def _parse_markup(files: DataFrame, parsers: Mapping[str, ParserFactory]) -> DataFrame:
+    named = spread(_named(files).where(F.col("_ext").isin(*parsers) & (F.col("length") > 0)))
     return named.select("path", stem(F.col("_name")).alias("_title"), "_ext", "content").mapInArrow(
-        _parse_batches, _PARSED
+        _parse_batches(parsers), _PARSED
     )
 
 
+def _built_in(extensions: tuple[str, ...]) -> dict[str, ParserFactory]:
+    return {e: PARSERS[e] for e in extensions}
+
+
 def parse_html_files(files: DataFrame) -> DataFrame:
     """Items of .html/.htm files: p as text, h1 as title, h2-h6 as section_header, li, footer."""
-    return _parse_markup(files, HTML_EXTENSIONS).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
+    return _parse_markup(files, _built_in(HTML_EXTENSIONS)).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
 
 
 def parse_pdf_files(files: DataFrame) -> DataFrame:
     """Items of .pdf files: the text layer's paragraphs in reading order, titled by the file stem."""
-    return _parse_markup(files, PDF_EXTENSIONS).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
+    return _parse_markup(files, _built_in(PDF_EXTENSIONS)).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
+def parse_documents(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
     """Items of every parseable file, chosen by extension (case ignored).
 
+    `parsers` adds parsers by lower-case extension, or replaces the built-in ones.
     Output: path, title (file stem), item_index, label, text.
     """
-    markup = _parse_markup(files, HTML_EXTENSIONS + PDF_EXTENSIONS).where(F.col("error").isNull())
-    return parse_text_files(files).unionByName(markup.select(*ITEM_COLUMNS))
+    parsers = {**PARSERS, **(parsers or {})}
+    items = _parse_markup(files, parsers).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
+    return parse_text_files(files.where(~_has_extension(parsers))).unionByName(items)
+
+
+def _has_extension(extensions) -> F.Column:
+    return F.coalesce(extension(file_name("path")).isin(*extensions), F.lit(False))
 
 
-def parse_failures(files: DataFrame) -> DataFrame:
+def parse_failures(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
     """Files that cannot be parsed, with the first matching reason.
 
-    empty (length 0), unsupported (extension not txt/html/htm/pdf), encoding
-    (txt or html not valid UTF-8), unreadable (PDF the parser cannot open).
+    empty (length 0), unsupported (no parser for the extension), encoding (text not
+    valid UTF-8), unreadable (PDF the parser cannot open), and what a parser of the
+    caller's own fails with.
     """
+    parsers = dict(parsers or {})
     named = _named(files)
     cheap = named.select(
         "path",
         F.when(F.col("length") == 0, F.lit("empty"))
-        .when(~F.col("_ext").isin(*SUPPORTED), F.lit("unsupported"))
+        .when(~F.col("_ext").isin(*SUPPORTED, *parsers), F.lit("unsupported"))
         .when(
-            F.col("_ext").isin(*(TEXT_EXTENSIONS + HTML_EXTENSIONS)) & ~_valid_utf8(F.col("content")),
+            F.col("_ext").isin(*[e for e in TEXT_EXTENSIONS + HTML_EXTENSIONS if e not in parsers]) & ~_valid_utf8(F.col("content")),
             F.lit("encoding"),
         )
         .alias("reason"),
     ).where(F.col("reason").isNotNull())
-    pdf = (
-        _parse_markup(files, PDF_EXTENSIONS)
+    failed = (
+        _parse_markup(files, {**_built_in(PDF_EXTENSIONS), **parsers})
         .where(F.col("error").isNotNull())
-        .select("path", F.lit("unreadable").alias("reason"))
+        .select("path", F.when(_has_extension([e for e in PDF_EXTENSIONS if e not in parsers]), "unreadable").otherwise(F.col("error")).alias("reason"))
     )
-    return cheap.unionByName(pdf)
+    return cheap.unionByName(failed)
