@@ -427,8 +427,10 @@ def build_vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ann_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate top-3 search through the vector cells, re-ranked by exact distance."""
-    return cells.ann_search(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"), seed=CELL_SEED)
+    """Index the collection by vector cells, then search the stored index for each question's top 3."""
+    root = new_work_dir(spark, "vector-index")
+    cells.write_index(_collection(spark, tables_dir), root, seed=CELL_SEED)
+    return cells.search_index(spark, root, _table(spark, tables_dir, "questions"))
 
 
 def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,11 @@ assigns its rows and emits per-cell partial sums, and one grouped aggregation
 per iteration yields the new centroids.  It iterates until no assignment
 changes.
 
-ann_search sends each question to its nearest cells and scores it only
+write_index stores the collection's rows in the order of their cells, beside the
+centroids; search_index loads the centroids and reads the vectors of the probed
+cells only.  ann_search does the same for a collection without a stored index.
+
+A search sends each question to its nearest cells and scores it only
 against the rows of those cells.  Rows and questions meet in groups keyed by
 (cell, row bucket, question block); a cell holding many rows is split into
 several row buckets and a cell probed by many questions into several question
@@ -20,14 +24,16 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.vectors import is_valid_vector
-from lectern.operators.search import HITS, _rank, searchable_collection, top_k_pairs, vectors_of
+from lectern.operators.search import _rank, searchable_collection, top_k_pairs, vectors_of
 from lectern.schemas import DIM, TOP_K
 from lectern.sources import versioned
+from lectern.sources.storage import stored
 
 MAX_ROWS_PER_GROUP = 20_000
 MAX_QUESTIONS_PER_GROUP = 2_000
@@ -250,121 +256,94 @@ def _probe(bc, k: int, nprobe: int, dim: int, vector_col: str):
             if batch.num_rows == 0:
                 continue
             q = vectors_of(batch.column(vector_col), dim)
-            qids = batch.column("query_id").to_pylist()
             d = (cent * cent).sum(axis=1)[None, :] - 2.0 * (q @ cent.T)
             order = np.argsort(d, axis=1, kind="stable")
-            out_q, out_cell, out_sub, out_vec = [], [], [], []
-            for i in range(len(qids)):
-                have = 0
-                for j, cell in enumerate(order[i]):
-                    if j >= nprobe and have >= k:
-                        break
-                    if sizes[cell] == 0:
-                        continue
-                    have += int(sizes[cell])
-                    for sub in range(int(row_buckets[cell])):
-                        out_q.append(qids[i])
-                        out_cell.append(int(cell))
-                        out_sub.append(sub)
-                        out_vec.append(q[i].tolist())
-            yield pa.RecordBatch.from_pydict(
-                {"query_id": out_q, "cell": out_cell, "sub": out_sub, "qvec": out_vec},
-                schema=pa.schema(
-                    [("query_id", pa.int64()), ("cell", pa.int32()), ("sub", pa.int32()), ("qvec", pa.list_(pa.float64()))]
-                ),
-            )
+            held = sizes[order]
+            before = np.cumsum(held, axis=1) - held  # rows in nearer cells
+            qi, at = np.nonzero(((np.arange(len(cent)) < nprobe) | (before < k)) & (held > 0))
+            buckets = row_buckets[order[qi, at]]
+            qi, cell = np.repeat(qi, buckets), np.repeat(order[qi, at], buckets)
+            sub = np.arange(len(qi)) - np.repeat(np.cumsum(buckets) - buckets, buckets)
+            vectors = pa.ListArray.from_arrays(np.arange(0, (len(qi) + 1) * dim, dim, dtype=np.int32), q[qi].ravel())
+            columns = [batch.column("query_id").take(pa.array(qi)), pa.array(cell.astype(np.int32)), pa.array(sub.astype(np.int32)), vectors]
+            yield pa.RecordBatch.from_arrays(columns, names=["query_id", "cell", "sub", "qvec"])
 
     return run
 
 
 def _score_group(k: int, dim: int):
-    def run(qs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if qs.empty or rows.empty:
-            return _EMPTY_HITS.copy()
-        rows = rows.sort_values("id", kind="stable")
-        q = np.vstack(qs["qvec"].to_numpy()).astype(np.float64)
-        c = np.vstack(rows["embeddings"].to_numpy()).astype(np.float64)
+    def run(questions: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows["id"]))
+        q = vectors_of(questions["qvec"].combine_chunks(), dim)
+        c = vectors_of(rows["embeddings"].combine_chunks(), dim)
         qi, ci, distance = top_k_pairs(q, c, k)
-        hits = rows[["id", "chunk", "source"]].iloc[ci].reset_index(drop=True)
-        hits.insert(0, "query_id", qs["query_id"].to_numpy()[qi])
-        return hits.assign(distance=distance)
+        hits = rows.select(["id", "cell"]).take(pa.array(ci))
+        return pa.table(
+            {"query_id": questions["query_id"].take(pa.array(qi)), "id": hits["id"], "cell": hits["cell"], "distance": distance}
+        )
 
     return run
 
 
-_EMPTY_HITS = pd.DataFrame(
-    {
-        "query_id": pd.Series([], dtype="int64"),
-        "id": pd.Series([], dtype="object"),
-        "chunk": pd.Series([], dtype="object"),
-        "source": pd.Series([], dtype="object"),
-        "distance": pd.Series([], dtype="float64"),
-    }
-)
-
-
-def ann_hits(
-    collection: DataFrame,
-    questions: DataFrame,
-    index: VectorCells,
-    k: int = TOP_K,
-    nprobe: int | None = None,
-    vector_col: str = "query_embedding",
-    dim: int = DIM,
+def _search_cells(
+    rows: DataFrame, centroids: np.ndarray, questions: DataFrame, k: int, nprobe: int | None, vector_col: str, dim: int
 ) -> DataFrame:
-    """Approximate top-k through the cells: query_id, rank, id, chunk, source, distance.
+    """Approximate top-k of stored rows (id, chunk, source, embeddings, cell): query_id, rank, id, chunk, source, distance.
 
     Each question probes its `nprobe` nearest cells (default: twice the square
     root of the cell count, at least 8), more if those hold fewer than k rows;
-    candidates
-    are re-ranked by exact distance, ties by id.
+    candidates are re-ranked by exact distance, ties by id.  Texts are read for
+    the final hits only.
     """
-    spark = collection.sparkSession
-    c = len(index.centroids)
-    rows = searchable_collection(collection, dim)
+    spark = rows.sparkSession
+    c = len(centroids)
     if c == 0:
         return spark.createDataFrame([], "query_id long, rank int, id string, chunk string, source string, distance double")
     nprobe = nprobe or max(8, 2 * math.ceil(math.sqrt(c)))
-    bcent = spark.sparkContext.broadcast(index.centroids)
-    cells = rows.select("id", "embeddings").mapInArrow(_assign(bcent, dim), "id string, cell int")
-    sizes_rows = cells.groupBy("cell").count().collect()
     sizes = np.zeros(c, dtype=np.int64)
-    for r in sizes_rows:
+    for r in rows.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
     row_buckets = np.maximum(1, np.ceil(sizes / MAX_ROWS_PER_GROUP)).astype(np.int64)
     valid = questions.where(is_valid_vector(vector_col, dim)).select("query_id", vector_col)
-    bprobe = spark.sparkContext.broadcast((index.centroids, sizes, row_buckets))
-    probes = valid.mapInArrow(
-        _probe(bprobe, k, nprobe, dim, vector_col), "query_id long, cell int, sub int, qvec array<double>"
+    bprobe = spark.sparkContext.broadcast((centroids, sizes, row_buckets))
+    probes = stored(
+        valid.mapInArrow(_probe(bprobe, k, nprobe, dim, vector_col), "query_id long, cell int, sub int, qvec array<double>"),
+        "probes",
     )
-    load = probes.where(F.col("sub") == 0).groupBy("cell").count().collect()
-    qblocks = np.ones(c, dtype=np.int64)
-    for r in load:
-        qblocks[r["cell"]] = max(1, math.ceil(r["count"] / MAX_QUESTIONS_PER_GROUP))
-    # One row per cell (the cell count bounds it): how many row buckets and
+    load = {r["cell"]: r["count"] for r in probes.where("sub = 0").groupBy("cell").count().collect()}
+    # One row per probed cell (the cell count bounds it): how many row buckets and
     # question blocks the cell is split into.  Broadcast to both sides.
     split = F.broadcast(
         spark.createDataFrame(
-            [(int(i), int(row_buckets[i]), int(qblocks[i])) for i in range(c)], "cell int, _rb int, _qb int"
+            [(cell, int(row_buckets[cell]), math.ceil(n / MAX_QUESTIONS_PER_GROUP)) for cell, n in load.items()],
+            "cell int, _rb int, _qb int",
         )
     )
     q_side = probes.join(split, "cell").withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("_qb")).cast("int"))
-    r_side = rows.mapInArrow(
-        _assign_rows(bcent, dim), "id string, chunk string, source string, embeddings array<float>, cell int"
-    )
     r_side = (
-        r_side.join(split, "cell")
+        rows.where(F.col("cell").isin(*load))
+        .select("id", "embeddings", "cell")
+        .join(split, "cell")
         .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("_rb")).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)))
     )
-    q_side = q_side.select("query_id", "cell", "sub", "qb", "qvec")
-    r_side = r_side.select("id", "chunk", "source", "embeddings", "cell", "sub", "qb")
     partials = (
-        q_side.groupBy("cell", "sub", "qb")
-        .cogroup(r_side.groupBy("cell", "sub", "qb"))
-        .applyInPandas(_score_group(k, dim), HITS)
+        q_side.select("query_id", "cell", "sub", "qb", "qvec")
+        .groupBy("cell", "sub", "qb")
+        .cogroup(r_side.select("id", "embeddings", "cell", "sub", "qb").groupBy("cell", "sub", "qb"))
+        .applyInArrow(_score_group(k, dim), "query_id long, id string, cell int, distance double")
+    )
+    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "cell", "distance")
+    return hits.join(rows.select("id", "cell", "chunk", "source"), ["id", "cell"]).select(
+        "query_id", "rank", "id", "chunk", "source", "distance"
+    )
+
+
+def _rows_with_cells(collection: DataFrame, index: VectorCells, dim: int) -> DataFrame:
+    centroids = collection.sparkSession.sparkContext.broadcast(index.centroids)
+    return searchable_collection(collection, dim).mapInArrow(
+        _assign_rows(centroids, dim), "id string, chunk string, source string, embeddings array<float>, cell int"
     )
-    return _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "chunk", "source", "distance")
 
 
 def _assign_rows(bc, dim: int):
@@ -399,11 +378,47 @@ def ann_search(
     vector_col: str = "query_embedding",
     dim: int = DIM,
 ) -> DataFrame:
-    """Approximate top-k search: query_id, rank, id, chunk, distance (fits the cells when none are given)."""
+    """Approximate top-k search: query_id, rank, id, chunk, distance (fits the cells when none are given).
+
+    Collections that are searched again are better stored with `write_index`.
+    """
     index = index or fit_vector_cells(collection, seed=seed, dim=dim)
-    return ann_hits(collection, questions, index, k, nprobe, vector_col, dim).select(
-        "query_id", "rank", "id", "chunk", "distance"
-    )
+    rows = stored(_rows_with_cells(collection, index, dim), "rows-with-cells")
+    return _search_cells(rows, index.centroids, questions, k, nprobe, vector_col, dim).drop("source")
+
+
+def write_index(collection: DataFrame, root: str, cells: int | None = None, seed: int = 0, dim: int = DIM) -> VectorCells:
+    """Fit the cells and publish the collection's rows in cell order, with the centroids, as a new version of `root`."""
+    spark = collection.sparkSession
+    index = fit_vector_cells(collection, cells, seed, dim)
+
+    def write(target: str) -> None:
+        index.centroid_table(spark).write.parquet(f"{target}/centroids")
+        # By range, so that a reader skips the cells it does not probe and a large cell fills several files.
+        rows = _rows_with_cells(collection, index, dim)
+        rows.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").write.parquet(f"{target}/rows")
+
+    versioned.publish(spark, root, write)
+    return index
+
+
+def search_index(
+    spark: SparkSession,
+    root: str,
+    questions: DataFrame,
+    k: int = TOP_K,
+    nprobe: int | None = None,
+    vector_col: str = "query_embedding",
+    dim: int = DIM,
+) -> DataFrame:
+    """Approximate top-k search of the newest index under `root`: query_id, rank, id, chunk, distance."""
+    path = versioned.latest_path(spark, root)
+    if path is None:
+        raise ValueError(f"no index under {root}")
+    found = spark.read.parquet(f"{path}/centroids").orderBy("cell").collect()
+    centroids = np.array([r["centroid"] for r in found]).reshape(-1, dim)
+    rows = spark.read.parquet(f"{path}/rows")
+    return _search_cells(rows, centroids, questions, k, nprobe, vector_col, dim).drop("source")
 
 
 def recall_at_k(approx: DataFrame, exact: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -163,3 +163,20 @@ def test_split_cells_and_question_blocks_keep_exact_results(spark, monkeypatch):
     full = cells.ann_search(coll, qs, index, 3, nprobe=4, dim=6)
     exact = search.knn_search(coll, qs, 3, dim=6)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_stored_index_is_searched_like_the_collection(spark, tmp_path):
+    import numpy as np
+
+    rnd = np.random.default_rng(4)
+    coll = _collection(spark, {f"r{i}": rnd.normal(size=6).tolist() for i in range(200)})
+    qs = _questions(spark, [rnd.normal(size=6).tolist() for _ in range(20)] + [None])
+    with pytest.raises(ValueError, match="no index"):
+        cells.search_index(spark, f"{tmp_path}/index", qs, dim=6)
+    index = cells.write_index(coll, f"{tmp_path}/index", cells=9, seed=2, dim=6)
+    exact = sorted(map(tuple, search.knn_search(coll, qs, 3, dim=6).collect()))
+    assert sorted(map(tuple, cells.search_index(spark, f"{tmp_path}/index", qs, 3, nprobe=9, dim=6).collect())) == exact
+    some = sorted(map(tuple, cells.search_index(spark, f"{tmp_path}/index", qs, 3, nprobe=2, dim=6).collect()))
+    assert some == sorted(map(tuple, cells.ann_search(coll, qs, index, 3, nprobe=2, dim=6).collect())) and len(some) == 60
+    cells.write_index(coll.limit(0), f"{tmp_path}/index", dim=6)
+    assert cells.search_index(spark, f"{tmp_path}/index", qs, dim=6).count() == 0
