@@ -66,10 +66,10 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> array:
         start = 0
         for run in _LONG_SPACE.finditer(part):
             end = run.end() - (run.end() < len(part))
-            ids.extend(encoding.encode_ordinary(part[start : run.start()]))
-            ids.extend(encoding._encode_single_piece(part[run.start() : end]))
+            ids += array("I", encoding.encode_ordinary(part[start : run.start()]))
+            ids += array("I", encoding._encode_single_piece(part[run.start() : end]))
             start = end
-        ids.extend(encoding.encode_ordinary(part[start:]))
+        ids += array("I", encoding.encode_ordinary(part[start:]))
     return ids
 
 
