@@ -5,6 +5,9 @@ gives each document's own evidence.  Its prior is the quality of the part of the
 site it comes from: the mean over the documents under its path, shrunk toward the
 mean of its host, which is shrunk toward the mean of all documents.  How strongly
 sparse sites are shrunk is estimated from how much hosts and paths differ.
+
+Whether a document is toxic is a question of its own, as insults stand in ordinary
+prose: a second logistic regression judges it by all words of the text.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +52,48 @@ def _measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
     return map_texts(docs, keep, text_col, "measures array<double>", run)
 
 
+def _words(text: Column) -> Column:
+    """All words of a text, and the first five letters of each, which its inflected forms share."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    return F.concat(words, F.transform(words, lambda w: F.concat(F.substring(w, 1, 5), F.lit("-"))))
+
+
+def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `_id_` is in `ids`, and a few others.
+
+    Ids are looked up in a broadcast bitmap of fixed size, so that a join that follows
+    does not move the texts of all other documents.
+    """
+    place = F.pmod(F.xxhash64(F.col("_id_").cast("string")), F.lit(1 << 26)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket_")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits_")
+    )
+    at = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits_", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("_bucket_", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket_")
+    return found.where(F.getbit(byte, at % 8) == 1).select(*docs.columns)
+
+
+def _with_toxicity(plain: DataFrame, labels: DataFrame, id_col: str, toxic_col: str) -> DataFrame:
+    """Adds `toxicity`, the probability that a text is toxic, judged by its words."""
+    unknown = plain.withColumn("toxicity", F.lit(0.0))
+    if toxic_col not in labels.columns:
+        return unknown
+    known = labels.where(F.col(toxic_col).isNotNull() & F.col(id_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("_id_")).agg(F.max(F.col(toxic_col).cast("double")).alias("_label_"))
+    hashed = HashingTF(numFeatures=1 << 18, binary=True, inputCol="_words_", outputCol="_counts_")
+    counted = lambda docs: hashed.transform(docs.withColumn("_words_", _words(F.col("_text_")))).drop("_words_")
+    texts = _perhaps_among(plain.select("_id_", "_text_"), known).join(known, "_id_")
+    fitted = saved(counted(texts).select("_counts_", "_label_"), "labelled-words")
+    if fitted.select("_label_").distinct().count() < 2:
+        return unknown
+    judge = LogisticRegression(
+        featuresCol="_counts_", labelCol="_label_", probabilityCol="_chance_", regParam=1e-4, standardization=False, maxIter=50
+    )
+    judged = judge.fit(fitted).transform(counted(plain))
+    return judged.select(*plain.columns, vector_to_array("_chance_")[1].alias("toxicity"))
+
+
 def _log_odds(p: Column) -> Column:
     return F.log(p) - F.log(1 - p)
 
@@ -91,30 +137,41 @@ def site_quality(
     text_col: str = "text",
     label_col: str = "quality",
     least: float = 0.5,
+    toxic_col: str = "toxic",
 ) -> DataFrame:
-    """One row per document: id, host, path, evidence, host_quality, path_quality, quality, kept.
+    """One row per document: id, host, path, evidence, host_quality, path_quality, quality, toxicity, kept.
 
     `quality` is the posterior probability that the document is good, from its own
-    evidence and the quality of the other documents under its path; documents below
-    `least` are not kept.  All labelled documents are used for the fit; without labels
-    of both classes the evidence is 0 and all documents are kept.  Null hosts and paths
+    evidence and the quality of the other documents under its path; `toxicity` is
+    the probability that its words are toxic.  Documents whose quality or whose chance of
+    not being toxic is below `least` are not kept.  All labelled documents are used for
+    both fits; without labels of both classes, or without the column `toxic_col`, the
+    evidence or the toxicity is 0 and speaks against no document.  Null hosts and paths
     are sites of their own, null and empty texts are judged like others, repeated rows
     alike.  An empty table gives no rows.
     """
-    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least)
+    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col)
     names = dict(zip(("_id_", "_host_", "_path_"), (id_col, "host", "path"), strict=True))
     return judged.drop(*KEY_NAMES).withColumnsRenamed(names)
 
 
 def _judged(
-    docs: DataFrame, labels: DataFrame, site: list[str], id_col: str, text_col: str, label_col: str, least: float
+    docs: DataFrame,
+    labels: DataFrame,
+    site: list[str],
+    id_col: str,
+    text_col: str,
+    label_col: str,
+    least: float,
+    toxic_col: str,
 ) -> DataFrame:
     host, path = [F.col(c).cast("string") for c in site]
     plain = docs.select(
         F.col(id_col).alias("_id_"), host.alias("_host_"), path.alias("_path_"), *row_key(id_col, *site, text_col),
-        F.col(text_col).alias("_text_"),
+        F.col(text_col).cast("string").alias("_text_"),
     )
-    measured = saved(_measured(plain, ["_id_", "_host_", "_path_", *KEY_NAMES], "_text_"), "measures")
+    plain = _with_toxicity(plain, labels, id_col, toxic_col)
+    measured = saved(_measured(plain, ["_id_", "_host_", "_path_", *KEY_NAMES, "toxicity"], "_text_"), "measures")
     scored = _evidence(measured, labels, id_col, label_col).drop("measures")
     scored = scored.withColumn("_site_", F.xxhash64("_host_", F.lit(0), "_path_"))
     scored = saved(scored.withColumn("_host_key_", F.xxhash64("_host_")), "evidence")
@@ -138,8 +195,8 @@ def _judged(
         scored.drop("_host_key_")
         .join(sites, "_site_")
         .withColumns({"path_quality": shrunk(F.col("s"), F.col("n")), "quality": quality})
-        .withColumn("kept", F.col("quality") >= least)
-        .select("_id_", "_host_", "_path_", "evidence", "host_quality", "path_quality", "quality", "kept", *KEY_NAMES)
+        .withColumn("kept", (F.col("quality") >= least) & (1 - F.col("toxicity") >= least))
+        .select("_id_", "_host_", "_path_", "evidence", "host_quality", "path_quality", "quality", "toxicity", "kept", *KEY_NAMES)
     )
 
 
@@ -152,7 +209,8 @@ def good_documents(
     text_col: str = "text",
     label_col: str = "quality",
     least: float = 0.5,
+    toxic_col: str = "toxic",
 ) -> DataFrame:
     """The documents that `site_quality` keeps, with all their columns."""
-    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least)
+    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col)
     return rows_with_keys(docs, judged.where("kept"), [id_col, host_col, path_col, text_col])

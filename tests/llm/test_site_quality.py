@@ -28,6 +28,25 @@ def test_held_out_accuracy_and_sites(spark):
     assert hosts["bad.example"] < hosts["small.example"] < 1 and hosts["bad.example"] < 0.5 < hosts["good.example"]
 
 
+def test_toxic_prose_is_not_kept(spark):
+    # Texts and insults are made up for the test; insults also occur in inflected forms.
+    rng = random.Random(3)
+    rows, truth = [], {}
+    for i in range(800):
+        good, toxic = rng.random() < 0.8, rng.random() < 0.3
+        words = made_up(rng, good).split(" ")
+        for _ in range(3 * toxic):
+            words.insert(rng.randrange(len(words)), rng.choice(["Vilewort", "grubling"]) + rng.choice(["", "s", "ish,", "est"]))
+        truth[i] = (int(good), int(toxic))
+        rows.append((i, " ".join(words), "a.example", "/a"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string")
+    labels = spark.createDataFrame([(i, *t) for i, t in truth.items() if i % 2], "doc_id bigint, quality int, toxic int")
+    unseen = [r for r in site_quality.site_quality(docs, labels, "host", "path").collect() if r.doc_id % 2 == 0]
+    assert sum((r.quality >= 0.5) == truth[r.doc_id][0] for r in unseen) / len(unseen) > 0.97
+    assert sum((r.toxicity > 0.5) == truth[r.doc_id][1] for r in unseen) / len(unseen) > 0.97
+    assert sum(r.kept == (truth[r.doc_id] == (1, 0)) for r in unseen) / len(unseen) > 0.95
+
+
 def test_sparse_sites_move_toward_the_mean(spark):
     alike = spark.createDataFrame([(100, 50.0)] * 20, "n bigint, s double")
     apart = spark.createDataFrame([(100, 90.0), (100, 10.0)] * 10, "n bigint, s double")
