@@ -81,17 +81,19 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
             continue
         start = _sensitive_start(text, sign, done)
         value = _VALUE.match(text, sign + 1) if start >= 0 else None
+        covered = 0  # where the span of kind `assign` ends
         if value:
             done = value.end()
             if len(value[1]) >= 8:
                 spans.append(("assign", start, done))
+                covered = done
         target = _TARGET.search(text, max(0, sign - 80), sign)
         if not target:
             continue
         literal = _LITERAL.match(text, sign + 1)
         if literal:
             literals[target[1]] = literal.span(2)
-            if name_weight(target[1]) >= 1 and not value:
+            if name_weight(target[1]) >= 1 and covered < literal.end(2):
                 spans.append(("literal", *literal.span(2)))
         elif name_weight(target[1]) >= 1 and (other := _NAME_VALUE.match(text, sign + 1)):
             names[target[1]] = other[1]

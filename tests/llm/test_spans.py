@@ -66,6 +66,16 @@ def test_constants_reach_sensitive_names():
     ]
 
 
+def secret_texts(text, *kinds):
+    return [(k, text[a:b]) for k, a, b in secrets.find_secrets(text) if k in kinds]
+
+
+def test_quoted_secrets_with_special_characters():
+    assert secret_texts('password = "p@ssw0rd!xyz"', *secrets.KINDS) == [("literal", "p@ssw0rd!xyz")]
+    assert secret_texts('token = "abcdefgh!xyz"', "literal") == [("literal", "abcdefgh!xyz")]
+    assert secret_texts('token = "abcdefghxyz"', "literal") == []
+
+
 def test_odd_documents(odd_docs, no_docs, odd_rows):
     for operator, find in ((personal_data.personal_data, personal_data.find_spans), (secrets.secrets, secrets.find_secrets)):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
