@@ -39,9 +39,13 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _iban_valid(value: str) -> bool:
-    plain = value.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+def _iban_length(value: str) -> int:
+    """Length of the longest part of whole words from the start with valid check digits, or 0."""
+    while len(plain := value.replace(" ", "")) >= 15:
+        if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return len(value)
+        value = value[: max(0, value.rfind(" "))]
+    return 0
 
 
 @lru_cache(maxsize=1)
@@ -109,9 +113,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 spans.append((kind, match.start(), match.end()))
         else:
             match = {"iban": _IBAN, "account": _ACCOUNT, "login": _LOGIN}[kind].match(text, last + 1)
-            if match and (kind != "iban" or _iban_valid(match[1])):
-                spans.append((kind, match.start(1), match.end(1)))
-                done[kind] = match.end()
+            length = 0 if not match else _iban_length(match[1]) if kind == "iban" else len(match[1])
+            if length:
+                spans.append((kind, match.start(1), match.start(1) + length))
+                done[kind] = match.start(1) + length if kind == "iban" else match.end()
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

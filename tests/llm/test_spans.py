@@ -76,6 +76,13 @@ def test_quoted_secrets_with_special_characters():
     assert secret_texts('token = "abcdefghxyz"', "literal") == []
 
 
+def test_account_numbers_before_other_words():
+    number = "DE89 3704 0044 0532 0130 00"
+    for behind in (" BIC COBADEFFXXX", " 2024", " EUR 100 A", "", " Bank"):
+        text = f"IBAN: {number}{behind}"
+        assert [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "iban"] == [number]
+
+
 def test_odd_documents(odd_docs, no_docs, odd_rows):
     for operator, find in ((personal_data.personal_data, personal_data.find_spans), (secrets.secrets, secrets.find_secrets)):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
