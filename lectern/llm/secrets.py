@@ -11,6 +11,7 @@ without a name.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +46,11 @@ _TARGET = re.compile(r"([A-Za-z_][A-Za-z0-9_.-]*)[\"']? *\Z")
 _VALUE = re.compile(r" *[\"']?([A-Za-z0-9+/_.=-]+)")
 _LITERAL = re.compile(r"[:=>]? *([\"'])([^\"'\r\n]{8,})\1")
 _NAME_VALUE = re.compile(r"[:=>]? *([A-Za-z_][A-Za-z0-9_]*)[ ;,]*(?:[\r\n}]|\Z)")
+_LINE = re.compile(r"[:=>]?[ \t]*([^\r\n]*)")
+_REMARK = re.compile(r"[ \t](?:[#;]|//)")
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+#: Calls, lists, references and typed declarations, which hold no value themselves.
+_CODE = re.compile(r"[$\w.]*[(\[{](?:.*[)\]}][;,]?)?\Z|\$\w+\Z|[\w.\[\]|]+ = \w*,?\Z")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _HEX_DIGITS = bytes(ord("h") if chr(b) in "0123456789abcdef" else ord(".") for b in range(256))
@@ -70,10 +76,28 @@ def _sensitive_start(text: str, sign: int, least: int) -> int:
     return -1
 
 
+def _plain_value(text: str, start: int, sign: int) -> tuple[int, int] | None:
+    """The unquoted value up to the end of its line or a remark, if the name at `start` begins the line."""
+    for word in ("", "export", "set", "ENV"):
+        if text.endswith(word, 0, start):
+            start -= len(word)
+            while start and text[start - 1] in " \t-\"'":
+                start -= 1
+    if start and text[start - 1] not in "\r\n":
+        return None
+    line = _LINE.match(text, sign + 1)
+    remark = _REMARK.search(line[1])
+    value = (line[1][: remark.start()] if remark else line[1]).rstrip()
+    if len(value) < 8 or value[0] in "\"'#" or _CODE.match(value):
+        return None
+    return line.start(1), line.start(1) + len(value)
+
+
 def _assignments(text: str) -> list[tuple[str, int, int]]:
     spans: list[tuple[str, int, int]] = []
     literals: dict[str, tuple[int, int]] = {}  # by the name that holds them
     names: dict[str, str] = {}  # sensitive name: the name it was given
+    unclear: list[tuple[int, int]] = []  # unquoted values that could be names
     done = 0
     for match in _SIGN.finditer(text):
         sign = match.start()
@@ -95,8 +119,19 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
             literals[target[1]] = literal.span(2)
             if name_weight(target[1]) >= 1 and covered < literal.end(2):
                 spans.append(("literal", *literal.span(2)))
-        elif name_weight(target[1]) >= 1 and (other := _NAME_VALUE.match(text, sign + 1)):
-            names[target[1]] = other[1]
+        elif name_weight(target[1]) >= 1:
+            if other := _NAME_VALUE.match(text, sign + 1):
+                names[target[1]] = other[1]
+            plain = _plain_value(text, target.start(1), sign)
+            if plain and covered < plain[1]:
+                if _NAME.fullmatch(text[slice(*plain)].rstrip(";,")):
+                    unclear.append(plain)
+                else:
+                    spans.append(("literal", *plain))
+    if unclear:  # a name also stands where it is not a value
+        values = Counter(text[a:b].rstrip(";,") for a, b in unclear)
+        words = Counter(w for w in _NAME.findall(text) if w in values)
+        spans += [("literal", a, b) for a, b in unclear if words[v := text[a:b].rstrip(";,")] <= values[v]]
     for given in names.values():
         seen = set()
         while given in names and given not in seen:
@@ -112,7 +147,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
     Base kinds: `assign`, a sensitive name with a value of 8 characters or more;
     `access`, a cloud access key id; `hex`, 32 or more lower-case hex digits.  Further
-    kinds: `literal`, a quoted literal given to a longer sensitive name, and
+    kinds: `literal`, a quoted literal or the unquoted value of a
+    line given to a sensitive name, where `assign` does not cover it, and
     `constant`, a literal that reaches a sensitive name through another name.
     """
     raw = text.encode("utf-8", "surrogatepass")

@@ -83,6 +83,14 @@ def test_account_numbers_before_other_words():
         assert [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "iban"] == [number]
 
 
+def test_unquoted_values_of_configuration_files():
+    key = "wJalrXUt/K7MDENG+made/up"
+    text = f"AWS_SECRET_ACCESS_KEY={key}\nexport DB_PASSWORD_PROD=hunterhunter # old\n  private_key: ab!cd ef gh\n"
+    assert secret_texts(text, "literal") == [("literal", v) for v in (key, "hunterhunter", "ab!cd ef gh")]
+    code = "def f(given_token):\n    self.token_now = given_token\n    password_2 = ask(user)\nThe secret key: nobody knows it"
+    assert secret_texts(code, "literal") == []
+
+
 def test_odd_documents(odd_docs, no_docs, odd_rows):
     for operator, find in ((personal_data.personal_data, personal_data.find_spans), (secrets.secrets, secrets.find_secrets)):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
