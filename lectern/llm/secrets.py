@@ -45,7 +45,7 @@ _SIGN = re.compile(r"[:=]")
 _TARGET = re.compile(r"([A-Za-z_][A-Za-z0-9_.-]*)[\"']? *\Z")
 _VALUE = re.compile(r" *[\"']?([A-Za-z0-9+/_.=-]+)")
 _LITERAL = re.compile(r"[:=>]? *([\"'])([^\"'\r\n]{8,})\1")
-_NAME_VALUE = re.compile(r"[:=>]? *([A-Za-z_][A-Za-z0-9_]*)[ ;,]*(?:[\r\n}]|\Z)")
+_NAME_VALUE = re.compile(r"[:=>]? *([A-Za-z_][A-Za-z0-9_.]*) *(?:[;,#)}\r\n]|//|\Z)")
 _LINE = re.compile(r"[:=>]?[ \t]*([^\r\n]*)")
 _REMARK = re.compile(r"[ \t](?:[#;]|//)")
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -95,8 +95,18 @@ def _plain_value(text: str, start: int, sign: int) -> tuple[int, int] | None:
 
 def _assignments(text: str) -> list[tuple[str, int, int]]:
     spans: list[tuple[str, int, int]] = []
-    literals: dict[str, tuple[int, int]] = {}  # by the name that holds them
-    names: dict[str, str] = {}  # sensitive name: the name it was given
+    held: dict[str, tuple[int, int, bool]] = {}  # by name: its literal, and whether that was given to a sensitive name
+    waiting: dict[str, set[str]] = {}  # names given a name that holds no literal yet
+
+    def give(name: str, literal: tuple[int, int, bool]) -> None:
+        reached = [name]
+        while reached:
+            name = reached.pop()
+            held[name] = literal
+            if not literal[2] and name_weight(name) >= 1:
+                spans.append(("constant", *literal[:2]))
+            reached += waiting.pop(name, ())
+
     unclear: list[tuple[int, int]] = []  # unquoted values that could be names
     done = 0
     for match in _SIGN.finditer(text):
@@ -116,12 +126,16 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
             continue
         literal = _LITERAL.match(text, sign + 1)
         if literal:
-            literals[target[1]] = literal.span(2)
+            give(target[1], (*literal.span(2), name_weight(target[1]) >= 1))
             if name_weight(target[1]) >= 1 and covered < literal.end(2):
                 spans.append(("literal", *literal.span(2)))
-        elif name_weight(target[1]) >= 1:
-            if other := _NAME_VALUE.match(text, sign + 1):
-                names[target[1]] = other[1]
+            continue
+        if other := _NAME_VALUE.match(text, sign + 1):
+            if other[1] in held:
+                give(target[1], held[other[1]])
+            else:
+                waiting.setdefault(other[1], set()).add(target[1])
+        if name_weight(target[1]) >= 1:
             plain = _plain_value(text, target.start(1), sign)
             if plain and covered < plain[1]:
                 if _NAME.fullmatch(text[slice(*plain)].rstrip(";,")):
@@ -132,13 +146,6 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
         values = Counter(text[a:b].rstrip(";,") for a, b in unclear)
         words = Counter(w for w in _NAME.findall(text) if w in values)
         spans += [("literal", a, b) for a, b in unclear if words[v := text[a:b].rstrip(";,")] <= values[v]]
-    for given in names.values():
-        seen = set()
-        while given in names and given not in seen:
-            seen.add(given)
-            given = names[given]
-        if given in literals and name_weight(given) < 1:
-            spans.append(("constant", *literals[given]))
     return spans
 
 

@@ -91,6 +91,13 @@ def test_unquoted_values_of_configuration_files():
     assert secret_texts(code, "literal") == []
 
 
+def test_constants_pass_through_names_in_text_order():
+    assert secret_texts('a = "made up 1"; b = a; password = b', "constant") == [("constant", "made up 1")]
+    text = 'k = "made up 1"\npassword = k\nk = "made up 2"\npassword = k\nk = "harmless text"\n'
+    assert secret_texts(text, "constant") == [("constant", "made up 1"), ("constant", "made up 2")]
+    assert secret_texts('password = k\nk = "made up 3"\n', "constant") == [("constant", "made up 3")]
+
+
 def test_odd_documents(odd_docs, no_docs, odd_rows):
     for operator, find in ((personal_data.personal_data, personal_data.find_spans), (secrets.secrets, secrets.find_secrets)):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
