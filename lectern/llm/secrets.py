@@ -42,7 +42,7 @@ NAME_WEIGHTS = {
 }
 
 _SIGN = re.compile(r"[:=]")
-_TARGET = re.compile(r"([A-Za-z_][A-Za-z0-9_.-]*)[\"']? *\Z")
+_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
 _VALUE = re.compile(r" *[\"']?([A-Za-z0-9+/_.=-]+)")
 _LITERAL = re.compile(r"[:=>]? *([\"'])([^\"'\r\n]{8,})\1")
 _NAME_VALUE = re.compile(r"[:=>]? *([A-Za-z_][A-Za-z0-9_.]*) *(?:[;,#)}\r\n]|//|\Z)")
@@ -76,6 +76,18 @@ def _sensitive_start(text: str, sign: int, least: int) -> int:
     return -1
 
 
+def _name_before(text: str, sign: int) -> tuple[int, str]:
+    """Start and text of the whole name that leads up to the sign; the text is empty if there is none."""
+    while sign and text[sign - 1] == " ":
+        sign -= 1
+    sign -= sign > 0 and text[sign - 1] in "\"'"
+    start = sign
+    while start and text[start - 1] in _NAME_CHARACTERS:
+        start -= 1
+    name = text[start:sign].lstrip("0123456789.-")
+    return sign - len(name), name
+
+
 def _plain_value(text: str, start: int, sign: int) -> tuple[int, int] | None:
     """The unquoted value up to the end of its line or a remark, if the name at `start` begins the line."""
     for word in ("", "export", "set", "ENV"):
@@ -121,22 +133,22 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
             if len(value[1]) >= 8:
                 spans.append(("assign", start, done))
                 covered = done
-        target = _TARGET.search(text, max(0, sign - 80), sign)
+        first, target = _name_before(text, sign)
         if not target:
             continue
         literal = _LITERAL.match(text, sign + 1)
         if literal:
-            give(target[1], (*literal.span(2), name_weight(target[1]) >= 1))
-            if name_weight(target[1]) >= 1 and covered < literal.end(2):
+            give(target, (*literal.span(2), name_weight(target) >= 1))
+            if name_weight(target) >= 1 and covered < literal.end(2):
                 spans.append(("literal", *literal.span(2)))
             continue
         if other := _NAME_VALUE.match(text, sign + 1):
             if other[1] in held:
-                give(target[1], held[other[1]])
+                give(target, held[other[1]])
             else:
-                waiting.setdefault(other[1], set()).add(target[1])
-        if name_weight(target[1]) >= 1:
-            plain = _plain_value(text, target.start(1), sign)
+                waiting.setdefault(other[1], set()).add(target)
+        if name_weight(target) >= 1:
+            plain = _plain_value(text, first, sign)
             if plain and covered < plain[1]:
                 if _NAME.fullmatch(text[slice(*plain)].rstrip(";,")):
                     unclear.append(plain)

@@ -98,6 +98,11 @@ def test_constants_pass_through_names_in_text_order():
     assert secret_texts('password = k\nk = "made up 3"\n', "constant") == [("constant", "made up 3")]
 
 
+def test_long_names_count_as_a_whole():
+    name = "secret." + "part." * 30 + "value"
+    assert secret_texts(f'{name} = "made up 1"', "literal") == [("literal", "made up 1")]
+
+
 def test_odd_documents(odd_docs, no_docs, odd_rows):
     for operator, find in ((personal_data.personal_data, personal_data.find_spans), (secrets.secrets, secrets.find_secrets)):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
