@@ -45,7 +45,7 @@ def _matrix(column: pa.ChunkedArray, scale: float) -> np.ndarray:
 def best_in_cell(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k best candidates: query ids, candidate ids, scores.
+    """Each query's k best candidates: places of the queries, candidate ids, scores.
 
     `queries` and `postings` hold one row per term; `ids` is sorted.  Candidates
     that bear the query's own id are left out.
@@ -65,7 +65,7 @@ def best_in_cell(
             place = np.flatnonzero(scores >= np.partition(scores, len(ids) - wanted)[len(ids) - wanted])
         place = place[(place < first) | (place >= last)]
         place = place[np.argsort(-scores[place], kind="stable")[:k]]
-        found.append((np.full(len(place), own), ids[place], scores[place]))
+        found.append((np.full(len(place), n), ids[place], scores[place]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -78,9 +78,11 @@ def top_products(
     does not find rows bearing its own id.  Rows without an id, and vectors that are
     null or hold null or non-finite components, take no part.  Missing components of
     shorter vectors count as 0; scores are 64-bit integers.  Candidates repeated
-    under one id are each returned.
+    under one id are each returned.  Equal query rows count as one; different vectors
+    under one query id are each searched and ranked by themselves.
     """
-    queries = _usable(queries, id_col, vector_col).where("id is not null")
+    queries = _usable(queries, id_col, vector_col).where("id is not null").distinct()
+    queries = queries.withColumn("query_key", F.xxhash64("vector"))
     candidates = _usable(candidates, id_col, vector_col).where("id is not null")
     rows = max(1, math.ceil(queries.count() / QUERIES_PER_CELL))
     cols = max(1, math.ceil(candidates.count() / CANDIDATES_PER_CELL))
@@ -90,21 +92,21 @@ def top_products(
         return side.select("*", number, F.explode(F.sequence(F.lit(0), F.lit(other_cells - 1))).alias(other))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["query_id", "id", "score"]
+        names = ["query_id", "query_key", "id", "score"]
         if not left.num_rows or not right.num_rows:
             return pa.table({n: pa.array([], pa.int64()) for n in names})
         right = right.take(pc.sort_indices(right["id"]))
         ids, query_ids = right["id"].to_numpy(), left["id"].to_numpy()
-        found = best_in_cell(query_ids, _matrix(left["vector"], scale), ids, _matrix(right["vector"], scale), k)
-        return pa.table(dict(zip(names, found, strict=True)))
+        place, *found = best_in_cell(query_ids, _matrix(left["vector"], scale), ids, _matrix(right["vector"], scale), k)
+        return pa.table(dict(zip(names, (query_ids[place], left["query_key"].to_numpy()[place], *found), strict=True)))
 
     left = dealt(queries, "row", rows, "col", cols).withColumn("id", F.col("id").cast("bigint"))
     right = dealt(candidates, "col", cols, "row", rows).withColumn("id", F.col("id").cast("bigint"))
     partial = (
         left.groupBy("row", "col")
         .cogroup(right.groupBy("row", "col"))
-        .applyInArrow(search, "query_id bigint, id bigint, score bigint")
+        .applyInArrow(search, "query_id bigint, query_key bigint, id bigint, score bigint")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "id")
     ranked = saved(partial, "partial-top-products").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -37,3 +37,11 @@ def test_fewer_candidates_than_asked_for(spark):
     found = top_products.top_products(vectors.where("vec_id = 0"), vectors, "vec_id", "embedding")
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 4096), (0, 2, 1, 2048)]
     assert top_products.top_products(vectors.limit(0), vectors.limit(0), "vec_id", "embedding").collect() == []
+
+
+def test_repeated_queries_keep_all_neighbours(spark):
+    vectors = spark.createDataFrame([(i, [float(i)]) for i in range(1, 6)], "vec_id bigint, embedding array<float>")
+    queries = spark.createDataFrame([(9, [1.0]), (9, [1.0]), (9, [-1.0])], vectors.schema)
+    found = top_products.top_products(queries, vectors, "vec_id", "embedding", k=4, scale=1.0)
+    best = [(9, n + 1, 5 - n, 5 - n) for n in range(4)] + [(9, n, n, -n) for n in range(1, 5)]
+    assert sorted(map(tuple, found.collect())) == sorted(best)
