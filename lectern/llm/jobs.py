@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import exact_copies as copies
-from lectern.llm import mixing, packing, personal_data, repeats, simhash, site_quality, top_products, warc
+from lectern.llm import mixing, packing, personal_data, repeats, simhash, site_quality, suffix_tree, top_products, warc
 from lectern.llm import secrets as secret_spans
 from lectern.llm.tables import table
 from lectern.sources.storage import new_work_dir
@@ -91,3 +91,12 @@ def secret_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document so that sources meet their target weights."""
     return mixing.mix_sources(table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a model of the documents, a seventh of which it has not seen."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = suffix_tree.suffix_tree_scores(docs, ~held_out)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "mean_context"]
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), *columns)

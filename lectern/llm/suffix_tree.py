@@ -144,8 +144,7 @@ class _Block:
     def _weigh(self, total: int, distinct: int) -> None:
         """Each token's probability by length of context, and the gain of every context."""
         chance = (self.counts[0] + 1) / (total + distinct + 1)
-        self.chances, keys, gains = [chance], [], []
-        self.tested = []
+        self.chances, self.tested, keys, gains = [chance], [], [], []
         for size in range(1, self.longest + 1):
             used = self.used[size]
             used = used[self.counts[size - 1][used - 1] >= self.least]
@@ -170,7 +169,7 @@ class _Block:
         for size, used in enumerate(self.tested, 1):
             state[used[(gains[: len(used)] > 0) & (state[used] == size - 1)]] = size
             gains = gains[len(used) :]
-        chance = np.choose(state, self.chances) if self.longest < 30 else np.array(self.chances)[state, np.arange(len(state))]
+        chance = np.array(self.chances)[state, np.arange(len(state))]
         per_text = lambda x: np.add.reduceat(x, self.starts)
         columns = [
             pa.array(self.row["ids"], pa.int64()), pa.array(self.row["training"], pa.bool_()), pa.array(self.sizes),
@@ -244,7 +243,7 @@ def suffix_tree_scores(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                rounds = [row[f"round_{k}"] for k in range(len(row)) if f"round_{k}" in row]
+                rounds = [row[f"round_{k}"] or [] for k in range(len(row)) if f"round_{k}" in row]
                 yield _Block(row, rounds, known, max_context, least_count, prior_count)
 
     joined = blocks
