@@ -34,7 +34,7 @@ MAX_CONTEXT = 2
 LEAST_COUNT = 4
 
 #: How many occurrences the distribution of a context's last words counts for.
-PRIOR_COUNT = 20.0
+PRIOR_COUNT = 100.0
 
 #: Bytes of text in a block, except where one document is longer.
 BLOCK_BYTES = 4_000_000
