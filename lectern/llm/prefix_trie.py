@@ -10,11 +10,12 @@ Totals.  They are passed from the deepest nodes to the root by time-forward proc
 a task reads its nodes sorted by depth, the deepest first, and keeps what they send to
 their parents in a priority queue, which may spill to disk, until the parents come up.
 
-Shards.  Beginnings that at most 1,000 conversations share are worked on first.  Such a
-node goes to the task of its topmost ancestor of that kind, the root of its shard.  What
-the shard roots send is summed up per parent, and the nodes that at most 1,000 times as
-many share follow in the same way, until the root of the trie is reached.  No shard
-grows with the corpus, and equal conversations cost as much as one.
+Shards.  What only one conversation begins with is a path without branches, whose totals
+are known.  Beginnings that at most 1,000 conversations share come next.  Such a node goes
+to the task of its topmost ancestor of that kind, the root of its shard.  What the shard
+roots send is summed up per parent, and the nodes that at most 1,000 times as many share
+follow in the same way, until the root of the trie is reached.  No shard grows with the
+corpus, and equal conversations cost as much as one.
 """
 
 from __future__ import annotations
@@ -182,11 +183,11 @@ def prefix_trie(
 
     nodes = prefixes.groupBy("name").agg(
         F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.max("parent").alias("parent"),
-        F.count("*").alias("n_convs"), F.max("size").alias("size"),
+        F.count("*").alias("n_convs"), F.max("size").alias("size"), F.count_if("last").alias("n_ends"),
     )
     nodes = saved(nodes, "trie-nodes")
     total = nodes.agg(F.max("n_convs")).first()[0] or 0
-    limits = [shard_conversations]
+    limits = [1, shard_conversations]
     while limits[-1] < total:
         limits.append(limits[-1] * shard_conversations)
 
@@ -208,23 +209,20 @@ def _with_totals(prefixes: DataFrame, nodes: DataFrame, limits: list[int], queue
     shard = F.array(*[f"root_{i}" for i in range(len(limits))])[step]
     own = nodes.join(shards, "conv_id").select(
         "name", "parent", "depth", step.alias("step"), shard.alias("shard"), (shard["depth"] == F.col("depth")).alias("is_root"),
-        ((F.col("n_convs") - 1) * F.col("size")).alias("tokens"),
+        ((F.col("n_convs") - 1) * F.col("size")).alias("tokens"), (F.col("n_convs") - F.col("n_ends")).alias("n_going_on"),
     )
     own = saved(own, "trie-shards")
 
-    done = None
-    for i in range(len(limits)):
-        here = own.where(F.col("step") == i)
-        if done is None:
-            here = here.withColumns({"n_children": F.lit(0), "n_leaves": F.lit(0), "saved_tokens": F.col("tokens")})
-        else:  # what the roots of all shards below have sent
-            below = done.join(own.where("is_root").select("name"), "name", "left_semi").groupBy(F.col("parent").alias("name")).agg(
-                F.count("*").alias("n_children"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("sent")
-            )
-            here = here.join(below, "name", "left").fillna(0, ["n_children", "n_leaves", "sent"])
-            here = here.withColumn("saved_tokens", F.col("tokens") + F.col("sent"))
-        found = saved(_totals(here, queue_limit), "trie-totals")
-        done = found if done is None else done.unionByName(found)
+    done = own.where("step = 0").select(
+        "name", "parent", F.col("n_going_on").alias("n_children"), F.lit(1).cast("bigint").alias("n_leaves"), F.col("tokens").alias("saved_tokens")
+    )
+    for i in range(1, len(limits)):  # each time with what the roots of all shards below have sent
+        below = done.join(own.where("is_root").select("name"), "name", "left_semi").groupBy(F.col("parent").alias("name")).agg(
+            F.count("*").alias("n_children"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("sent")
+        )
+        here = own.where(F.col("step") == i).join(below, "name", "left").fillna(0, ["n_children", "n_leaves", "sent"])
+        here = here.withColumn("saved_tokens", F.col("tokens") + F.col("sent"))
+        done = done.unionByName(saved(_totals(here, queue_limit), "trie-totals"))
 
     parents = nodes.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     facts = nodes.select("name", "conv_id", "depth", "n_convs").join(done, "name")

@@ -6,11 +6,12 @@ tokens behind it likelier, each judged without its own occurrence.  A token is s
 the longest context of the tree that stands before it.  A context's counts are smoothed
 towards the distribution of its last words, the empty context's towards unseen words.
 
-Tokens become numbers once, in blocks of a few MB of text.  For each length of context,
-every block sends its distinct word sequences with their counts; buckets of sequences are
-summed up in parallel and each block gets back the totals of what it sent.  The gain of
-every context is summed up in the same way.  Neither the counts nor the tree ever have to
-fit in one task, and a sequence costs one number per block however often it occurs.
+Tokens become numbers once, in blocks of a few MB of text, which stay where they are.
+For each length of context, every block sends its distinct word sequences with their
+counts; buckets of sequences are summed up in parallel and each block gets back the
+totals of what it sent.  The gain of every context is summed up in the same way.  Neither
+the counts nor the tree ever have to fit in one task, and a sequence costs one number per
+block however often it occurs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ _END = b" "
 _BLOCK = "block bigint, ids array<bigint>, training array<boolean>, sizes array<bigint>, words binary, tokens binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, first all their first bytes, then all second ones and so on."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _numbers(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(_unpacked(p, np.float64) for p in parts)])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents (id, text, training) into blocks of numbered tokens."""
     number = TaskContext.get().partitionId() << 32
@@ -55,9 +71,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         encoded = pa.array(tokens, pa.binary()).dictionary_encode()
         words = np.array([xxhash.xxh3_64_intdigest(w) for w in encoded.dictionary.to_pylist()], np.uint64)
-        packed = zstandard.ZstdCompressor(level=1).compress(encoded.indices.to_numpy().astype(np.int32).tobytes())
+        indices = encoded.indices.to_numpy()
+        frequent = np.argsort(-np.bincount(indices), kind="stable")  # gets the small numbers, which pack well
+        rank = np.empty(len(words), np.int32)
+        rank[frequent] = np.arange(len(words))
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-        columns = [[number], [ids], [training], [sizes], [words.tobytes()], [packed]]
+        columns = [[number], [ids], [training], [sizes], [words[frequent].tobytes()], [_packed(rank[indices])]]
         arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
         return pa.RecordBatch.from_arrays(arrays, names=["block", "ids", "training", "sizes", "words", "tokens"])
 
@@ -79,10 +98,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Names of sequences: even numbers, while those of words are odd."""
+    """Names of sequences that are one word longer than their context."""
     x = context * np.uint64(0x9E3779B97F4A7C15) + (word ^ (word >> np.uint64(32)))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(31))) & ~np.uint64(1)
+    return x ^ (x >> np.uint64(31))
 
 
 class _Sums:
@@ -98,48 +117,35 @@ class _Block:
 
     def __init__(self, row: dict, rounds: list[list[bytes]], known: tuple[int, int], longest: int, least: int, prior: float) -> None:
         self.row, self.longest, self.least, self.prior = row, longest, least, prior
-        tokens = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["tokens"]), np.int32)
+        tokens = _unpacked(row["tokens"], np.int32)
         self.sizes = np.array(row["sizes"])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.at = np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)  # words before the token
         self.trains = np.repeat(np.array(row["training"], bool), self.sizes).astype(float)
-        words = np.frombuffer(row["words"], np.uint64)[tokens] | np.uint64(1)
-        self.names = [words]  # of the sequences of 1, 2, ... words that end with each token
+        self.names = [np.frombuffer(row["words"], np.uint64)[tokens]]  # of the sequences of 1, 2, ... words that end with each token
         self.used = [np.arange(len(tokens))]
         self.counts = []  # of these sequences in the training texts
-        for answers in rounds[:longest]:
+        for answers in rounds[: longest + 1]:
+            counts = np.zeros(len(tokens))
             sent = self.to_send()
-            totals = np.frombuffer(b"".join(answers))
-            order = np.argsort(np.concatenate([s.keys for s in sent]), kind="stable")
-            back = np.empty(len(totals))
-            back[order] = totals
-            for s in sent:
-                counts = np.zeros(len(tokens))
-                counts[self.used[len(self.counts)]] = back[: len(s.keys)][s.place]
-                back = back[len(s.keys) :]
-                self.counts.append(counts)
-        if len(rounds) >= longest:
-            self._weigh(*known)
+            counts[self.used[-1]] = _numbers(answers)[sent.place]
+            self.counts.append(counts)
         if len(rounds) > longest:
-            self.gains = np.frombuffer(b"".join(rounds[longest]))
-
-    def _longer(self) -> None:
-        """Sequences of one more word, where the words before the token are frequent enough."""
-        size = len(self.names)
-        used = np.flatnonzero(self.at >= size)
-        if len(self.counts) >= size:
-            used = used[self.counts[size - 1][used - 1] >= self.least]
-        names = np.zeros(len(self.at), np.uint64)
-        names[used] = _followed(self.names[-1][used - 1], self.names[0][used])
-        self.names.append(names)
-        self.used.append(used)
-
-    def to_send(self) -> list[_Sums]:
-        """Words and pairs first, then sequences of one more word each time."""
-        sent = range(len(self.counts), max(2, len(self.counts) + 1))
-        while len(self.names) <= sent[-1]:
-            self._longer()
-        return [_Sums(self.names[i][self.used[i]], self.trains[self.used[i]]) for i in sent]
+            self._weigh(*known)
+        if len(rounds) > longest + 1:
+            self.pays = _numbers(rounds[longest + 1]) > 0
+
+    def to_send(self) -> _Sums:
+        """The sequences that are one word longer than those counted, where the words before the last are frequent enough."""
+        size = len(self.counts)
+        if size:
+            used = np.flatnonzero(self.at >= size)
+            used = used[self.counts[-1][used - 1] >= self.least]
+            names = np.zeros(len(self.at), np.uint64)
+            names[used] = _followed(self.names[-1][used - 1], self.names[0][used])
+            self.names.append(names)
+            self.used.append(used)
+        return _Sums(self.names[size][self.used[size]], self.trains[self.used[size]])
 
     def _weigh(self, total: int, distinct: int) -> None:
         """Each token's probability by length of context, and the gain of every context."""
@@ -147,7 +153,6 @@ class _Block:
         self.chances, self.tested, keys, gains = [chance], [], [], []
         for size in range(1, self.longest + 1):
             used = self.used[size]
-            used = used[self.counts[size - 1][used - 1] >= self.least]
             context, own = self.counts[size - 1][used - 1], self.counts[size][used]
             below = self.chances[-1][used]
             chance = self.chances[-1].copy()
@@ -161,14 +166,15 @@ class _Block:
             gains.append(gain)
             self.tested.append(used)
         self.contexts = _Sums(np.concatenate(keys), np.concatenate(gains))
+        self.contexts.values = self.contexts.values.astype(np.float32).astype(float)  # half the bytes to send
 
     def scores(self) -> pa.RecordBatch:
         """Per document: tokens, known tokens, base score, score and mean length of context."""
-        gains = self.gains[self.contexts.place]
+        pays = self.pays[self.contexts.place]
         state = np.zeros(len(self.at), np.int64)
         for size, used in enumerate(self.tested, 1):
-            state[used[(gains[: len(used)] > 0) & (state[used] == size - 1)]] = size
-            gains = gains[len(used) :]
+            state[used[pays[: len(used)] & (state[used] == size - 1)]] = size
+            pays = pays[len(used) :]
         chance = np.array(self.chances)[state, np.arange(len(state))]
         per_text = lambda x: np.add.reduceat(x, self.starts)
         columns = [
@@ -179,31 +185,29 @@ class _Block:
         return pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
 
 
-def _dealt(block: int, sent: list[_Sums], buckets: int) -> pa.RecordBatch:
-    """Keys in order with their values, one row per bucket that gets any."""
-    keys, values = np.concatenate([s.keys for s in sent]), np.concatenate([s.values for s in sent])
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    edges = np.flatnonzero(np.diff(bucket)) + 1
-    first = np.r_[0, edges] if len(keys) else []
-    parts = [[p.tobytes() for p in np.split(x, edges)][: len(first)] for x in (keys, values)]
-    columns = [[block] * len(first), bucket[first] if len(first) else [], *parts]
+def _dealt(block: int, sent: _Sums, buckets: int) -> pa.RecordBatch:
+    """Keys, as steps from one to the next, with their values: one row per bucket that gets any."""
+    bucket = ((sent.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
+    rows = list(zip(np.r_[0, ends].tolist(), ends.tolist(), strict=False))
+    keys = [_packed(np.diff(sent.keys[a:b], prepend=np.uint64(0))) for a, b in rows]
+    columns = [[block] * len(rows), [int(bucket[a]) for a, _ in rows], keys, [_packed(sent.values[a:b]) for a, b in rows]]
     arrays = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=["block", "bucket", "keys", "values"])
 
 
-def _summed(group: pa.Table) -> pa.Table:
-    """The totals of a bucket's keys for every block that sent them, and how many words have one."""
-    keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
-    values = np.concatenate([np.frombuffer(v) for v in group["values"].to_pylist()])
+def _summed(group: pa.Table, only_signs: bool) -> pa.Table:
+    """The totals of a bucket's keys, or their signs, for every block that sent them, and how many are positive."""
+    keys = [np.cumsum(_unpacked(k, np.uint64)) for k in group["keys"].to_pylist()]
+    values = _numbers(group["values"].to_pylist())
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, values, len(distinct))
-    words = int(((totals > 0) & (distinct & np.uint64(1) > 0)).sum())
+    found = int((totals > 0).sum())
+    totals = np.sign(totals) if only_signs else totals
     parts = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({
-        "block": group["block"], "bucket": group["bucket"], "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
-        "words": pa.array([words] + [0] * (len(parts) - 1), pa.int64()),
+        "block": group["block"], "bucket": group["bucket"], "totals": pa.array([_packed(p) for p in parts], pa.binary()),
+        "found": pa.array([found] + [0] * (len(parts) - 1), pa.int64()),
     })
 
 
@@ -233,10 +237,11 @@ def suffix_tree_scores(
         raise ValueError("max_context must be at least 1")
     spark = docs.sparkSession
     plain = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"), training.alias("t"))
-    blocks = saved(plain.mapInArrow(_blocks, _BLOCK), "token-blocks")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = plain.mapInArrow(_blocks, _BLOCK).repartition(parts, "block").persist(StorageLevel.DISK_ONLY)
     trained = F.aggregate(F.zip_with("sizes", "training", lambda n, t: F.when(t, n).otherwise(0)), F.lit(0).cast("bigint"), lambda a, b: a + b)
     number, total = blocks.agg(F.count("*"), F.sum(trained)).first()
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), number // BLOCKS_PER_BUCKET)
+    buckets = max(parts, number // BLOCKS_PER_BUCKET)
     known = (total or 0, 0)
 
     def opened(batches: Iterator[pa.RecordBatch], known: tuple[int, int]) -> Iterator[_Block]:
@@ -247,19 +252,22 @@ def suffix_tree_scores(
                 yield _Block(row, rounds, known, max_context, least_count, prior_count)
 
     joined = blocks
-    for i in range(max_context + 1):
+    for i in range(max_context + 2):  # sequences of every length, then the gains of contexts
+        last = i > max_context
 
-        def send(batches: Iterator[pa.RecordBatch], known: tuple[int, int] = known, last: bool = i == max_context) -> Iterator[pa.RecordBatch]:
+        def send(batches: Iterator[pa.RecordBatch], known: tuple[int, int] = known, last: bool = last) -> Iterator[pa.RecordBatch]:
             for block in opened(batches, known):
-                yield _dealt(block.row["block"], [block.contexts] if last else block.to_send(), buckets)
+                yield _dealt(block.row["block"], block.contexts if last else block.to_send(), buckets)
 
         sent = joined.mapInArrow(send, "block bigint, bucket bigint, keys binary, values binary")
-        answers = sent.groupBy("bucket").applyInArrow(_summed, "block bigint, bucket bigint, totals binary, words bigint")
-        parts = F.array_sort(F.collect_list(F.struct("bucket", "totals")))["totals"]
-        answers = saved(answers.groupBy("block").agg(parts.alias(f"round_{i}"), F.sum("words").alias("words")), "token-totals")
+        answers = sent.groupBy("bucket").applyInArrow(
+            lambda group: _summed(group, last), "block bigint, bucket bigint, totals binary, found bigint"
+        )
+        totals = F.array_sort(F.collect_list(F.struct("bucket", "totals")))["totals"]
+        answers = saved(answers.groupBy("block").agg(totals.alias(f"round_{i}"), F.sum("found").alias("found")), "token-totals")
         if i == 0:
-            known = (known[0], answers.agg(F.sum("words")).first()[0] or 0)
-        joined = joined.join(answers.drop("words"), "block", "left")
+            known = (known[0], answers.agg(F.sum("found")).first()[0] or 0)
+        joined = joined.join(answers.drop("found"), "block", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in opened(batches, known):
@@ -268,5 +276,6 @@ def suffix_tree_scores(
     names = ["trained", "n_tokens", "n_known", "base_score", "score", "mean_context"]
     kinds = ["boolean", "bigint", "bigint", "double", "double", "double"]
     ddl = ", ".join(f"c{i} {k}" for i, k in enumerate(["bigint", *kinds]))
-    found = joined.mapInArrow(score, ddl).toDF(id_col, *names)
+    found = saved(joined.mapInArrow(score, ddl), "text-scores").toDF(id_col, *names)
+    blocks.unpersist()
     return found.select(id_col, *names[:3], F.lit(known[0]).cast("bigint").alias("train_tokens"), *names[3:])
