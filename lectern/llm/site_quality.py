@@ -1,13 +1,18 @@
 """Document quality by a classifier and its site, in a hierarchical empirical Bayes model.
 
-A logistic regression on cheap text measures, fitted on the labelled documents,
-gives each document's own evidence.  Its prior is the quality of the part of the
-site it comes from: the mean over the documents under its path, shrunk toward the
-mean of its host, which is shrunk toward the mean of all documents.  How strongly
-sparse sites are shrunk is estimated from how much hosts and paths differ.
+A logistic regression on cheap text measures, fitted on labelled documents, gives each
+document's own evidence.  Its prior is the quality of the part of the site it comes from:
+the mean over the documents under its path, shrunk toward the mean of its host, which is
+shrunk toward the mean of all documents.  How strongly sparse sites are shrunk is estimated
+from how much hosts and paths differ.  Where nothing else is known, the share of good
+documents among the labelled ones counts.
 
 Whether a document is toxic is a question of its own, as insults stand in ordinary
-prose: a second logistic regression judges it by all words of the text.
+prose.  Words that toxic texts have significantly more often add up to a score, which a
+second logistic regression turns into a probability.
+
+Both are fitted on a bounded sample of the labelled documents, and one pass over all texts
+then applies both.
 """
 
 from __future__ import annotations
@@ -16,14 +21,19 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.tables import KEY_NAMES, map_texts, row_key, rows_with_keys, saved
 
+#: Labelled documents that the classifiers are fitted on, at most.
+FIT_DOCUMENTS = 40_000
+
+#: Likelihood ratio from which on a word counts as more frequent in toxic texts; chance reaches it once in 2,000 words.
+SIGNIFICANT = 12.0
+
 _GROUPS = {
     "upper": range(65, 91),
     "lower": range(97, 123),
@@ -32,87 +42,112 @@ _GROUPS = {
     "stop": [ord("."), ord("?")],
     "space": [32, *range(9, 14)],
 }
+_LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def text_measures(text: str | None) -> list[float]:
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+
+
+def text_measures(text: str, words: list[bytes], distinct: int) -> list[float]:
     """Length, word length, shares of kinds of characters, and shares of repeated words."""
-    raw = (text or "").encode("utf-8", "surrogatepass")
-    words = raw.split()
+    raw = text.encode("utf-8", "surrogatepass")
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     size, number = max(1, len(raw)), max(1, len(words))
     shares = [float(counts[list(group)].sum()) / size for group in _GROUPS.values()]
     neighbours = sum(map(eq, words, words[1:])) / number
-    return [float(np.log1p(len(words))), len(raw) / number / 10, *shares, neighbours, len(set(words)) / number]
+    return [float(np.log1p(len(words))), len(raw) / number / 10, *shares, neighbours, distinct / number]
 
 
-def _measured(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
-    def run(texts: list[str | None]) -> list[pa.Array]:
-        return [pa.array([text_measures(t) for t in texts], pa.list_(pa.float64()))]
+def _marks(words: set[bytes]) -> set[bytes]:
+    """Words, and the first five bytes of each, which its inflected forms share."""
+    return words | {b"~" + w[:5] for w in words}
 
-    return map_texts(docs, keep, text_col, "measures array<double>", run)
 
+def _sample(docs: DataFrame, labels: DataFrame, id_col: str, label_cols: list[str], size: int) -> DataFrame:
+    """Labelled texts with their labels (label_0, label_1), at most `size` ids, chosen by hash."""
+    label = lambda c: F.max(F.col(c).cast("double") if c in labels.columns else F.lit(None).cast("double"))
+    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id_"))
+    known = known.agg(*[label(c).alias(f"label_{i}") for i, c in enumerate(label_cols)])
+    chosen = known.orderBy(F.xxhash64("_id_"), "_id_").limit(size)  # so few that every task can have them
+    return saved(docs.join(F.broadcast(chosen), "_id_").select("_text_", "label_0", "label_1"), "labelled-texts")
 
-def _words(text: Column) -> Column:
-    """All words of a text, and the first five letters of each, which its inflected forms share."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
-    return F.concat(words, F.transform(words, lambda w: F.concat(F.substring(w, 1, 5), F.lit("-"))))
 
+def _share(sample: DataFrame, label: str) -> float | None:
+    """The share of texts with a label of 1, if both labels are there."""
+    rate = sample.agg(F.avg(label)).first()[0]
+    return None if rate is None or rate in (0.0, 1.0) else rate
 
-def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `_id_` is in `ids`, and a few others.
 
-    Ids are looked up in a broadcast bitmap of fixed size, so that a join that follows
-    does not move the texts of all other documents.
-    """
-    place = F.pmod(F.xxhash64(F.col("_id_").cast("string")), F.lit(1 << 26)) + 1
-    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket_")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits_")
-    )
-    at = F.bitmap_bit_position(place).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits_", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.withColumn("_bucket_", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket_")
-    return found.where(F.getbit(byte, at % 8) == 1).select(*docs.columns)
-
-
-def _with_toxicity(plain: DataFrame, labels: DataFrame, id_col: str, toxic_col: str) -> DataFrame:
-    """Adds `toxicity`, the probability that a text is toxic, judged by its words."""
-    unknown = plain.withColumn("toxicity", F.lit(0.0))
-    if toxic_col not in labels.columns:
-        return unknown
-    known = labels.where(F.col(toxic_col).isNotNull() & F.col(id_col).isNotNull())
-    known = known.groupBy(F.col(id_col).alias("_id_")).agg(F.max(F.col(toxic_col).cast("double")).alias("_label_"))
-    hashed = HashingTF(numFeatures=1 << 18, binary=True, inputCol="_words_", outputCol="_counts_")
-    counted = lambda docs: hashed.transform(docs.withColumn("_words_", _words(F.col("_text_")))).drop("_words_")
-    texts = _perhaps_among(plain.select("_id_", "_text_"), known).join(known, "_id_")
-    fitted = saved(counted(texts).select("_counts_", "_label_"), "labelled-words")
-    if fitted.select("_label_").distinct().count() < 2:
-        return unknown
-    judge = LogisticRegression(
-        featuresCol="_counts_", labelCol="_label_", probabilityCol="_chance_", regParam=1e-4, standardization=False, maxIter=50
+def _fitted(sample: DataFrame, label: str, features: Column) -> LogisticRegressionModel:
+    # so many steps are never taken: the fit ends when it no longer improves
+    fit = LogisticRegression(featuresCol="x", labelCol="y", regParam=1e-4, maxIter=10_000)
+    return fit.fit(saved(sample.where(F.col(label).isNotNull()).select(array_to_vector(features).alias("x"), F.col(label).alias("y")), "measures"))
+
+
+def _quality_weights(sample: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights of the text measures and an offset, which give the evidence for good quality."""
+
+    def run(texts: list[str | None]) -> list[pa.Array]:
+        found = [text_measures(t or "", words := _words(t or ""), len(set(words))) for t in texts]
+        return [pa.array(found, pa.list_(pa.float64()))]
+
+    rate = _share(sample, "label_0")
+    model = _fitted(map_texts(sample, ["label_0"], "_text_", "measures array<double>", run), "label_0", F.col("measures"))
+    return model.coefficients.toArray(), float(model.intercept - np.log(rate / (1 - rate)))
+
+
+def _toxic_words(sample: DataFrame, rate: float) -> dict[bytes, float]:
+    """Words that are significantly more frequent in toxic texts, each with its log odds."""
+
+    def run(texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([list(_marks(set(_words(t or "")))) for t in texts], pa.list_(pa.binary()))]
+
+    known = sample.where("label_1 is not null")
+    texts, toxic = known.agg(F.count("*"), F.sum("label_1")).first()
+    counted = map_texts(known, ["label_1"], "_text_", "words array<binary>", run).select("label_1", F.explode("words").alias("word"))
+    counted = counted.groupBy("word").agg(F.count("*").cast("double").alias("n"), F.sum("label_1").alias("t"))
+    part = lambda found, expected: F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
+    n, t = F.col("n"), F.col("t")
+    ratio = 2 * (
+        part(t, n * rate) + part(n - t, n * (1 - rate))
+        + part(toxic - t, (texts - n) * rate) + part(texts - n - toxic + t, (texts - n) * (1 - rate))
     )
-    judged = judge.fit(fitted).transform(counted(plain))
-    return judged.select(*plain.columns, vector_to_array("_chance_")[1].alias("toxicity"))
+    odds = F.log((t + 0.5) / (toxic + 1)) - F.log((n - t + 0.5) / (texts - toxic + 1))
+    found = counted.where((t > n * rate) & (ratio >= SIGNIFICANT)).select("word", odds.alias("odds"))
+    return {bytes(r.word): r.odds for r in found.collect()}  # no more than the sample has
 
 
 def _log_odds(p: Column) -> Column:
     return F.log(p) - F.log(1 - p)
 
 
-def _evidence(measured: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Adds `evidence`, the log Bayes factor for good quality that the text alone gives."""
-    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    known = known.groupBy(F.col(id_col).alias("_id_")).agg(F.max(F.col(label_col).cast("double")).alias("_label_"))
-    known = saved(
-        measured.join(known, measured["_id_"] == known["_id_"]).select(array_to_vector("measures").alias("x"), "_label_"),
-        "labelled-measures",
-    )
-    rate = known.agg(F.avg("_label_")).first()[0]
-    if rate is None or rate in (0.0, 1.0):
-        return measured.withColumn("evidence", F.lit(0.0))
-    model = LogisticRegression(featuresCol="x", labelCol="_label_", regParam=1e-4, maxIter=50).fit(known)
-    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
-    score = F.aggregate(F.zip_with("measures", weights, lambda x, w: x * w), F.lit(float(model.intercept)), lambda a, b: a + b)
-    return measured.withColumn("evidence", F.greatest(F.lit(-20.0), F.least(F.lit(20.0), score - float(np.log(rate / (1 - rate))))))
+def _judged_texts(docs: DataFrame, keep: list[str], sample: DataFrame) -> tuple[DataFrame, float]:
+    """Adds `evidence`, the log Bayes factor for good quality that the text alone gives, and `toxicity`.
+
+    Also returns the share of good documents.
+    """
+    good, toxic = _share(sample, "label_0"), _share(sample, "label_1")
+    weights, offset = _quality_weights(sample) if good else (None, 0.0)
+    odds = _toxic_words(sample, toxic) if toxic else {}
+    marked = set(odds)
+
+    def run(texts: list[str | None]) -> list[pa.Array]:
+        evidence, insults = [], []
+        for text in texts:
+            words = _words(text or "")
+            distinct = set(words)
+            score = offset if weights is None else weights @ text_measures(text or "", words, len(distinct)) + offset
+            evidence.append(float(min(20.0, max(-20.0, score))))
+            insults.append(sum(odds[w] for w in sorted(_marks(distinct) & marked)) if marked else 0.0)
+        return [pa.array(evidence, pa.float64()), pa.array(insults, pa.float64())]
+
+    added = "evidence double, insults double"
+    toxicity = F.lit(0.0)
+    if marked:
+        model = _fitted(map_texts(sample, ["label_1"], "_text_", added, run), "label_1", F.array("insults"))
+        toxicity = 1 / (1 + F.exp(-(F.col("insults") * float(model.coefficients[0]) + float(model.intercept))))
+    return map_texts(docs, keep, "_text_", added, run).withColumn("toxicity", toxicity).drop("insults"), good or 0.5
 
 
 def shrinkage(groups: DataFrame, mean: float) -> float:
@@ -138,19 +173,20 @@ def site_quality(
     label_col: str = "quality",
     least: float = 0.5,
     toxic_col: str = "toxic",
+    fit_documents: int = FIT_DOCUMENTS,
 ) -> DataFrame:
     """One row per document: id, host, path, evidence, host_quality, path_quality, quality, toxicity, kept.
 
     `quality` is the posterior probability that the document is good, from its own
     evidence and the quality of the other documents under its path; `toxicity` is
     the probability that its words are toxic.  Documents whose quality or whose chance of
-    not being toxic is below `least` are not kept.  All labelled documents are used for
-    both fits; without labels of both classes, or without the column `toxic_col`, the
-    evidence or the toxicity is 0 and speaks against no document.  Null hosts and paths
-    are sites of their own, null and empty texts are judged like others, repeated rows
-    alike.  An empty table gives no rows.
+    not being toxic is below `least` are not kept.  At most `fit_documents` labelled documents,
+    chosen by a hash of their ids, are used for both fits; without labels of both classes, or
+    without the column `toxic_col`, the evidence or the toxicity is 0 and speaks against no
+    document.  Null hosts and paths are sites of their own, null and empty texts are judged
+    like others, repeated rows alike.  An empty table gives no rows.
     """
-    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col)
+    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col, fit_documents)
     names = dict(zip(("_id_", "_host_", "_path_"), (id_col, "host", "path"), strict=True))
     return judged.drop(*KEY_NAMES).withColumnsRenamed(names)
 
@@ -164,25 +200,25 @@ def _judged(
     label_col: str,
     least: float,
     toxic_col: str,
+    fit_documents: int,
 ) -> DataFrame:
     host, path = [F.col(c).cast("string") for c in site]
     plain = docs.select(
         F.col(id_col).alias("_id_"), host.alias("_host_"), path.alias("_path_"), *row_key(id_col, *site, text_col),
         F.col(text_col).cast("string").alias("_text_"),
     )
-    plain = _with_toxicity(plain, labels, id_col, toxic_col)
-    measured = saved(_measured(plain, ["_id_", "_host_", "_path_", *KEY_NAMES, "toxicity"], "_text_"), "measures")
-    scored = _evidence(measured, labels, id_col, label_col).drop("measures")
+    sample = _sample(plain, labels, id_col, [label_col, toxic_col], fit_documents)
+    scored, good = _judged_texts(plain, ["_id_", "_host_", "_path_", *KEY_NAMES], sample)
     scored = scored.withColumn("_site_", F.xxhash64("_host_", F.lit(0), "_path_"))
     scored = saved(scored.withColumn("_host_key_", F.xxhash64("_host_")), "evidence")
 
-    own = 1 / (1 + F.exp(-F.col("evidence")))
+    own = 1 / (1 + F.exp(-(F.col("evidence") + float(np.log(good / (1 - good))))))
     paths = saved(
         scored.groupBy("_site_", "_host_key_").agg(F.count("*").alias("n"), F.sum(own).alias("s")), "path-evidence"
     )
     hosts = paths.groupBy("_host_key_").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     mean = paths.agg(F.sum("s") / F.sum("n")).first()[0]
-    mean = min(0.999, max(0.001, 0.5 if mean is None else mean))
+    mean = min(0.999, max(0.001, good if mean is None else mean))
     host_weight, path_weight = shrinkage(hosts, mean), shrinkage(paths, mean)
     host_quality = (F.col("s") + host_weight * mean) / (F.col("n") + host_weight)
     sites = paths.join(hosts.select("_host_key_", host_quality.alias("host_quality")), "_host_key_").drop("_host_key_")
@@ -210,7 +246,8 @@ def good_documents(
     label_col: str = "quality",
     least: float = 0.5,
     toxic_col: str = "toxic",
+    fit_documents: int = FIT_DOCUMENTS,
 ) -> DataFrame:
     """The documents that `site_quality` keeps, with all their columns."""
-    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col)
+    judged = _judged(docs, labels, [host_col, path_col], id_col, text_col, label_col, least, toxic_col, fit_documents)
     return rows_with_keys(docs, judged.where("kept"), [id_col, host_col, path_col, text_col])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pytest
+
 from lectern.llm import site_quality
 
 
@@ -47,6 +50,50 @@ def test_toxic_prose_is_not_kept(spark):
     assert sum(r.kept == (truth[r.doc_id] == (1, 0)) for r in unseen) / len(unseen) > 0.95
 
 
+def test_labels_decide_where_texts_say_nothing(spark):
+    rng = random.Random(4)
+    rows = [(i, made_up(rng, True), f"host{i % 7}.example", "/a") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(rng.random() < 0.9)) for i in range(0, 1200, 2)], "doc_id bigint, quality int")
+    found = site_quality.site_quality(docs, labels, "host", "path").collect()
+    assert sum(r.kept for r in found) / len(found) > 0.95
+    assert 0.85 < sum(r.quality for r in found) / len(found) < 0.95
+
+
+def test_posteriors_against_a_plain_version(spark):
+    """Sites and posteriors worked out one by one from the evidence of each text."""
+    rng = random.Random(8)
+    good = lambda i: rng.random() < (0.2 if i % 5 == 0 else 0.9)
+    truth = [good(i) for i in range(500)]
+    rows = [(i, made_up(rng, truth[i] ^ (rng.random() < 0.1)), [None, "a", "b", "c", "d"][i % 5], f"/{i % 3}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(truth[i])) for i in range(500)], "doc_id bigint, quality int")
+    found = site_quality.site_quality(docs, labels, "host", "path").collect()
+
+    odds = math.log(sum(truth) / (len(truth) - sum(truth)))
+    chance = lambda x: 1 / (1 + math.exp(-x))
+    own = {r.doc_id: chance(r.evidence + odds) for r in found}
+    mean = sum(own.values()) / len(own)
+
+    def groups(key):
+        out = {}
+        for r in found:
+            out.setdefault(key(r), []).append(own[r.doc_id])
+        return out
+
+    def weight(groups):
+        between = sum(len(g) * (sum(g) / len(g) - mean) ** 2 for g in groups.values()) - (len(groups) - 1) * mean * (1 - mean)
+        return min(1e6, max(1.0, mean * (1 - mean) / (between / len(own)) - 1)) if between > 0 else 1e6
+
+    hosts, paths = groups(lambda r: r.host), groups(lambda r: (r.host, r.path))
+    for r in found:
+        host, path = hosts[r.host], paths[r.host, r.path]
+        host_quality = (sum(host) + weight(hosts) * mean) / (len(host) + weight(hosts))
+        prior = (sum(path) - own[r.doc_id] + weight(paths) * host_quality) / (len(path) - 1 + weight(paths))
+        quality = chance(r.evidence + math.log(prior / (1 - prior)))
+        assert (r.host_quality, r.quality) == pytest.approx((host_quality, quality), rel=1e-6)
+
+
 def test_sparse_sites_move_toward_the_mean(spark):
     alike = spark.createDataFrame([(100, 50.0)] * 20, "n bigint, s double")
     apart = spark.createDataFrame([(100, 90.0), (100, 10.0)] * 10, "n bigint, s double")
