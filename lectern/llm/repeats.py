@@ -4,8 +4,8 @@ A passage of `window` consecutive words is removed wherever its words also start
 another place.  Comparing every window with every other would move eight bytes per
 word of the corpus; recompression finds the few places worth comparing.
 
-Naming.  Runs of one word are replaced by a name, then neighbouring names by a name
-for the pair, over several levels.  Whether two neighbours pair depends on their
+Naming.  Every word is named by a hash of its bytes.  Runs of one word are replaced by a
+name, then neighbouring names by a name for the pair, over several levels.  Whether two neighbours pair depends on their
 names alone, and a name is a hash of what it stands for, so it is the same in every
 document without a shared dictionary.  Equal passages therefore carry the same names
 inside; only names near their ends can depend on the words around them.
@@ -15,8 +15,8 @@ window's own words.  Spark counts these names over the corpus.  A window whose n
 occurs once is unique.  Windows without an inner name, such as those inside a long
 run of one word, go to round 2 at once.
 
-Round 2.  The remaining windows are named by all of their words, and Spark counts
-those names.  Windows that share one are removed.
+Round 2.  The remaining windows are named by all of their words with two independent names
+of 64 bits each, and Spark counts those pairs.  Windows that share both are removed.
 
 Text moves between tasks once, packed into blocks of compressed documents, and the
 joins of both rounds reuse it.  Each block sends a name once, however often it holds
@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -47,8 +48,7 @@ BLOCKS_PER_BUCKET = 16
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
-_BASE = np.uint64(0x5851F42D4C957F2D)  # odd, so that its powers have inverses
-_UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE = np.uint64(0x5851F42D4C957F2D)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -61,46 +61,26 @@ def _join(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
     return _mix(left * _GOLDEN + (right ^ (right >> np.uint64(29))) * _BASE + np.uint64(salt))
 
 
-_BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
-
-
-def _powers(base: np.uint64, number: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(number - 1, base)])
-
-
-#: Bytes of text whose words are named at a time.
-_STEP_BYTES = 1 << 17
-_UP, _DOWN = _powers(_BASE, 2 * _STEP_BYTES), _powers(_UNBASE, 2 * _STEP_BYTES)
-
-
-def _word_names(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit name for every word: a polynomial of its bytes, taken from running sums."""
-    out, at = np.empty(len(starts), np.uint64), 0
-    while at < len(starts):
-        origin = starts[at]
-        last = max(at + 1, int(np.searchsorted(ends, origin + _STEP_BYTES)))
-        size = int(ends[last - 1] - origin)
-        up, down = (_UP, _DOWN) if size <= len(_UP) else (_powers(_BASE, size), _powers(_UNBASE, size))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[raw[origin : origin + size]] * up[:size], out=sums[1:])
-        first, after = starts[at:last] - origin, ends[at:last] - origin
-        out[at:last] = (sums[after] - sums[first]) * down[first]
-        at = last
-    return _mix(out)
+def _word_names(raw: bytes) -> np.ndarray:
+    """Two independent 64-bit names for every word, the halves of a 128-bit hash of its bytes."""
+    words = pa.array(raw.split(), pa.binary()).dictionary_encode()
+    names = b"".join(map(xxhash.xxh3_128_digest, words.dictionary.to_pylist()))
+    return np.frombuffer(names, np.uint64).reshape(-1, 2).T[:, words.indices.to_numpy()]
 
 
 class Block:
     """Documents as one array of bytes, with the place and the name of every word."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        self.raw = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        joined = b" ".join([*texts, b""])
+        self.raw = np.frombuffer(joined, np.uint8)
         self.space = (self.raw == 32) | ((self.raw >= 9) & (self.raw <= 13))
         edges = np.flatnonzero(np.diff(np.r_[True, self.space].view(np.int8)))
         self.starts, self.ends = edges[::2], edges[1::2]
         ends = np.cumsum([len(t) + 1 for t in texts])
         self.text_ends = ends
         self.word_ends = np.searchsorted(self.starts, ends)  # of each document
-        self.words = _word_names(self.raw, self.starts, self.ends)
+        self.words, self.second_names = _word_names(joined)
 
     def window_starts(self, window: int) -> np.ndarray:
         """The words at which a window within one document starts."""
@@ -195,26 +175,36 @@ def _opened(sizes: list[int], data: bytes) -> list[bytes]:
     return [raw[end - size : end] for end, size in zip(ends, sizes, strict=True)]
 
 
-def _sent(names: np.ndarray, buckets: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct names as one byte string per bucket; their number here; where each name went."""
-    distinct, place, number = np.unique(names, return_inverse=True, return_counts=True)
-    width = ((1 << 64) + buckets - 1) // buckets
-    edges = np.searchsorted(distinct, np.array([width * b for b in range(1, buckets)], np.uint64))
-    return [part.tobytes() for part in np.split(distinct, edges)], number, place
+def _sent(names: np.ndarray, buckets: int) -> tuple[list[tuple[int, bytes]], np.ndarray, np.ndarray]:
+    """Distinct names, rows of one or two numbers, by bucket; how often each occurs here; where each went."""
+    order = np.lexsort(names.T[::-1])
+    ordered = names[order]
+    new = np.r_[True, (ordered[1:] != ordered[:-1]).any(axis=1)][: len(names)]
+    place = np.empty(len(names), np.int64)
+    place[order] = np.cumsum(new) - 1
+    distinct = ordered[new]
+    bucket = ((distinct[:, 0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    ends = (np.flatnonzero(np.diff(bucket, append=-1)) + 1).tolist()
+    parts = [(int(bucket[a]), distinct[a:b].tobytes()) for a, b in zip([0, *ends], ends, strict=False)]
+    return parts or [(0, b"")], np.bincount(place, minlength=len(distinct)), place  # a block without names has a part, too
 
 
-def _shared(names: DataFrame) -> DataFrame:
+def _shared(names: DataFrame, width: int) -> DataFrame:
     """Per block, which of the names it sent occur in other blocks as well.
 
     Takes and returns one row per block and bucket: `names` in, `shared` (one byte each) out.
+    A name has `width` numbers.
     """
 
     def compare(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(b, np.uint64) for b in group["names"].to_pylist()]
-        every = np.sort(np.concatenate(parts))
-        twice = every[1:][every[1:] == every[:-1]]
-        twice = np.r_[twice, np.uint64(0)]  # so that every search ends on an element
-        found = [(twice[np.searchsorted(twice[:-1], p)] == p).astype(np.uint8).tobytes() for p in parts]
+        parts = [np.frombuffer(b, np.uint64).reshape(-1, width) for b in group["names"].to_pylist()]
+        every = np.concatenate(parts)
+        order = np.lexsort(every.T[::-1])
+        every = every[order]
+        same = np.r_[False, (every[1:] == every[:-1]).all(axis=1), False]
+        shared = np.empty(len(every), np.uint8)
+        shared[order] = (same[1:] | same[:-1])[: len(every)]
+        found = [part.tobytes() for part in np.split(shared, np.cumsum([len(p) for p in parts])[:-1])]
         return pa.table({"block": group["block"], "bucket": group["bucket"], "shared": pa.array(found, pa.binary())})
 
     return names.groupBy("bucket").applyInArrow(compare, "block bigint, bucket int, shared binary")
@@ -241,14 +231,16 @@ class _Rounds:
         used = np.zeros(len(names), bool)
         used[self.name_at[self.has_name]] = True
         self.used = np.cumsum(used) - 1
-        self.first = _sent(names[used], buckets)
+        self.first = _sent(names[used][:, None], buckets)
 
     def second(self, first: list[bytes]) -> tuple[np.ndarray, tuple]:
         """Windows left after round 1, and their whole names."""
         open_ = ~self.has_name
         open_[self.has_name] = _flags(first, *self.first[1:])[self.used[self.name_at[self.has_name]]]
         starts = self.starts[open_]
-        names = window_names(self.block.words, starts, self.window) if len(starts) else np.zeros(0, np.uint64)
+        names = np.zeros((0, 2), np.uint64)
+        if len(starts):
+            names = np.stack([window_names(w, starts, self.window) for w in (self.block.words, self.block.second_names)], axis=1)
         return starts, _sent(names, self.buckets)
 
     def removed(self, first: list[bytes], second: list[bytes]) -> np.ndarray:
@@ -282,7 +274,7 @@ def without_repeats(
     the same document or another.  What remains is joined by single spaces.  Null and
     empty texts have no words; of repeated rows, no window is unique.  Rows without an
     id are treated like others; an empty table gives no rows.  Windows are compared by
-    64-bit names.  `buckets` is the number of parts that names are compared in.  By
+    names of 128 bits.  `buckets` is the number of parts that names are compared in.  By
     default it grows with the text, so that a part fits in a task at any size; there is
     at least one per shuffle partition.
     """
@@ -293,9 +285,8 @@ def without_repeats(
     buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_BUCKET)
     sent = "block bigint, bucket int, names binary"
 
-    def rows(block: int, parts: list[bytes]) -> pa.RecordBatch:
-        filled = [i for i, part in enumerate(parts) if part or i == 0]  # a block without names has a row, too
-        columns = [[block] * len(filled), filled, [parts[i] for i in filled]]
+    def rows(block: int, parts: list[tuple[int, bytes]]) -> pa.RecordBatch:
+        columns = [[block] * len(parts), *zip(*parts, strict=True)]
         columns = [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)]
         return pa.RecordBatch.from_arrays(columns, names=["block", "bucket", "names"])
 
@@ -328,9 +319,9 @@ def without_repeats(
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    first = saved(_per_block(_shared(blocks.select("block", "sizes", "data").mapInArrow(first_round, sent)), "first"), "round-1")
+    first = saved(_per_block(_shared(blocks.select("block", "sizes", "data").mapInArrow(first_round, sent), 1), "first"), "round-1")
     with_first = blocks.join(first, "block")
-    second = _per_block(_shared(with_first.select("block", "sizes", "data", "first").mapInArrow(second_round, sent)), "second")
+    second = _per_block(_shared(with_first.select("block", "sizes", "data", "first").mapInArrow(second_round, sent), 2), "second")
     both = with_first.join(saved(second, "round-2"), "block").select("block", "ids", "sizes", "data", "first", "second")
     result = both.mapInArrow(cleaned, "id bigint, n_words bigint, n_removed bigint, kept binary")
     return result.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))

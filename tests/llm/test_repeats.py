@@ -55,3 +55,13 @@ def test_few_words_in_many_orders(spark):
 
 def test_no_documents(no_docs):
     assert repeats.without_repeats(no_docs).collect() == []
+
+
+def test_words_made_to_look_alike(spark):
+    """34 shared words, then two long words whose polynomial hashes of 64 bits are equal: nothing repeats."""
+    shared = " ".join(f"w{i}" for i in range(34))
+    order = [bin(i).count("1") % 2 for i in range(1024)]
+    texts = [f"{shared} {''.join(letters[b] for b in order)}" for letters in ("ab", "ba")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)
+    assert [r.n_removed for r in repeats.without_repeats(docs).collect()] == [0, 0]
+    assert [r.n_removed for r in repeats.without_repeats(docs, window=34).collect()] == [34, 34]
