@@ -1,10 +1,11 @@
 """Secrets in source code and configuration, by assignment-aware lexing.
 
 A lexer steps from one assignment sign to the next and reads the name before it and
-the literal behind it, whatever the syntax around (`name = "x"`, `"name": "x"`,
-`NAME=x`).  Literals given to sensitive names are secrets.  A name that is given
-another name passes its literal on, so that `k = "..."` followed by `password = k`
-marks the first literal.  Keys with a recognisable shape of their own are found
+the literal behind it, whatever the syntax around (`name = "x"`, `name: str = "x"`,
+`"name": "x"`, `NAME=x`).  A literal ends at its own kind of quote, may hold escaped ones,
+and may start on the next line.  Literals given to sensitive names are secrets.  A name
+that is given another name passes its literal on, so that `k = "..."` followed by
+`password = k` marks the first literal, unless `k` was given something else in between.  Keys with a recognisable shape of their own are found
 without a name.
 """
 
@@ -30,6 +31,8 @@ NAME_WEIGHTS = {
     "password": 1.0,
     "passwd": 1.0,
     "passphrase": 1.0,
+    "passcode": 1.0,
+    "pwd": 1.0,
     "secret": 1.0,
     "token": 1.0,
     "apikey": 1.0,
@@ -44,11 +47,19 @@ NAME_WEIGHTS = {
 _SIGN = re.compile(r"[:=]")
 _NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
 _VALUE = re.compile(r" *[\"']?([A-Za-z0-9+/_.=-]+)")
-_LITERAL = re.compile(r"[:=>]? *([\"'])([^\"'\r\n]{8,})\1")
+#: A quoted literal behind an assignment sign, perhaps on the next line; its content is the last group.
+_LITERAL = re.compile(
+    r"""[:=>]?[ \t(]*\\?(?:\r?\n[ \t]*)?[A-Za-z]{0,2}(?:"{3}(.*?)"{3}|'{3}(.*?)'{3}"""
+    r"""|"((?:[^"\\\r\n]|\\.)*+)"|'((?:[^'\\\r\n]|\\.)*+)'|`((?:[^`\\\r\n]|\\.)*+)`)""",
+    re.DOTALL,
+)
+_TYPE = re.compile(r"[ \t]*[A-Za-z_][\w.<>\[\]|?, \t]*=(?![=>])")
 _NAME_VALUE = re.compile(r"[:=>]? *([A-Za-z_][A-Za-z0-9_.]*) *(?:[;,#)}\r\n]|//|\Z)")
 _LINE = re.compile(r"[:=>]?[ \t]*([^\r\n]*)")
 _REMARK = re.compile(r"[ \t](?:[#;]|//)")
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+#: Where the shell keeps folders.
+_FOLDER_NAMES = ("pwd", "oldpwd")
 #: Calls, lists, references and typed declarations, which hold no value themselves.
 _CODE = re.compile(r"[$\w.]*[(\[{](?:.*[)\]}][;,]?)?\Z|\$\w+\Z|[\w.\[\]|]+ = \w*,?\Z")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -59,7 +70,7 @@ _HEX_DIGITS = bytes(ord("h") if chr(b) in "0123456789abcdef" else ord(".") for b
 def name_weight(name: str) -> float:
     """How strongly a name suggests that its value is a secret."""
     plain = name.lower()
-    return sum(weight for word, weight in NAME_WEIGHTS.items() if word in plain)
+    return 0.0 if plain in _FOLDER_NAMES else sum(weight for word, weight in NAME_WEIGHTS.items() if word in plain)
 
 
 def _sensitive_start(text: str, sign: int, least: int) -> int:
@@ -107,20 +118,21 @@ def _plain_value(text: str, start: int, sign: int) -> tuple[int, int] | None:
 
 def _assignments(text: str) -> list[tuple[str, int, int]]:
     spans: list[tuple[str, int, int]] = []
-    held: dict[str, tuple[int, int, bool]] = {}  # by name: its literal, and whether that was given to a sensitive name
-    waiting: dict[str, set[str]] = {}  # names given a name that holds no literal yet
+    held: dict[str, tuple[int, int, bool] | None] = {}  # by name: its literal, if any, and whether that was given to a sensitive name
+    waiting: dict[str, set[str]] = {}  # names given a name that has no value yet
 
-    def give(name: str, literal: tuple[int, int, bool]) -> None:
+    def give(name: str, literal: tuple[int, int, bool] | None) -> None:
         reached = [name]
         while reached:
             name = reached.pop()
             held[name] = literal
-            if not literal[2] and name_weight(name) >= 1:
+            if literal and not literal[2] and name_weight(name) >= 1:
                 spans.append(("constant", *literal[:2]))
             reached += waiting.pop(name, ())
 
     unclear: list[tuple[int, int]] = []  # unquoted values that could be names
-    done = 0
+    done = read = 0  # where the last value of kind `assign` and the last literal end
+    typed = -1  # the sign behind a type, which belongs to the name before the type
     for match in _SIGN.finditer(text):
         sign = match.start()
         if sign < done:
@@ -133,20 +145,33 @@ def _assignments(text: str) -> list[tuple[str, int, int]]:
             if len(value[1]) >= 8:
                 spans.append(("assign", start, done))
                 covered = done
+        if sign < read or sign == typed:
+            continue
         first, target = _name_before(text, sign)
         if not target:
             continue
-        literal = _LITERAL.match(text, sign + 1)
-        if literal:
-            give(target, (*literal.span(2), name_weight(target) >= 1))
-            if name_weight(target) >= 1 and covered < literal.end(2):
-                spans.append(("literal", *literal.span(2)))
+        if text[sign] == ":" and (declared := _TYPE.match(text, sign + 1)):
+            typed = sign = declared.end() - 1
+        compared = text.startswith("==", sign)
+        if literal := _LITERAL.match(text, sign + 1):
+            read = literal.end()
+            span = literal.span(literal.lastindex)
+            long = span[1] - span[0] >= 8
+            if not compared:
+                give(target, (*span, name_weight(target) >= 1) if long else None)
+            if long and name_weight(target) >= 1 and covered < span[1]:
+                spans.append(("literal", *span))
+            continue
+        if compared:
             continue
         if other := _NAME_VALUE.match(text, sign + 1):
             if other[1] in held:
                 give(target, held[other[1]])
             else:
+                held.pop(target, None)
                 waiting.setdefault(other[1], set()).add(target)
+        else:
+            give(target, None)
         if name_weight(target) >= 1:
             plain = _plain_value(text, first, sign)
             if plain and covered < plain[1]:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from lectern.llm import personal_data, secrets
 
 
@@ -108,3 +110,30 @@ def test_odd_documents(odd_docs, no_docs, odd_rows):
         found = [(r.doc_id, [tuple(s) for s in r.found]) for r in operator(odd_docs).collect()]
         assert sorted(found, key=str) == sorted([(r[0], find(r[1] or "")) for r in odd_rows], key=str)
         assert operator(no_docs).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [  # all values are made up for the test
+        ("password = \"it's a secret!\"", ["it's a secret!"]),
+        ('password = "ab\\"cd!efgh"', ['ab\\"cd!efgh']),
+        ('const dbPassword: string = "p@ss w0rd!xyz";', ["p@ss w0rd!xyz"]),
+        ('password: str = "p@ss w0rd!xyz"', ["p@ss w0rd!xyz"]),
+        ('password: Optional[str] = "p@ss w0rd!xyz"', ["p@ss w0rd!xyz"]),
+        ('DB_PWD="hunter2!hunter2"', ["hunter2!hunter2"]),
+        ("PWD=/home/someone/work", []),
+        ('password = """p@ss w0rd!xyz"""', ["p@ss w0rd!xyz"]),
+        ('password = """p@ss\n"w0rd"!xyz"""', ['p@ss\n"w0rd"!xyz']),
+        ('password = \\\n    "p@ss w0rd!xyz"', ["p@ss w0rd!xyz"]),
+        ('password =\n    "p@ss w0rd!xyz"', ["p@ss w0rd!xyz"]),
+        ('k = "harmless text"\nk = load()\npassword = k\n', []),
+        ('k = "harmless text"\nk = "w0rd p@ss!"\npassword = k\n', ["w0rd p@ss!"]),
+        ('k = "harmless text"\nif k == "another text":\n    password = k\n', ["harmless text"]),
+        ('login(password=k)\nk = "w0rd p@ss!"\n', ["w0rd p@ss!"]),
+        ('note = "password = k, token: t"\nk = "harmless text"', []),
+        ('password = ""\nx = "harmless text"', []),
+    ],
+)
+def test_literals_of_every_syntax(text, found):
+    spans = [s for s in secrets.find_secrets(text) if s[0] not in secrets.BASE_KINDS]
+    assert [text[a:b] for _, a, b in spans] == found
