@@ -10,6 +10,7 @@ that cannot be parsed becomes a failure row instead of stopping the run.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from lectern.functions.parsers import ParseError, parse_html, parse_pdf
 from lectern.functions.text import extension, file_name, stem
-from lectern.schemas import FILES
+from lectern.sources.folder import FolderSource, microseconds
 
 TEXT_EXTENSIONS = ("txt",)
 HTML_EXTENSIONS = ("html", "htm")
@@ -43,20 +44,21 @@ def read_landing_files(
     spark: SparkSession,
     folder: str,
     glob: str | None = None,
-    modified_after=None,
+    modified_after: datetime | None = None,
 ) -> DataFrame:
-    """Binary files under `folder` (recursively): path, modificationTime, length, content.
+    """All files under `folder`, at any depth: path, modificationTime, length, content.
 
-    `modified_after` (a timestamp) selects files by modification time in the
-    listing itself, before any content is read.  Note that the binaryFile
-    source skips empty files and names starting with "_".
+    Empty files and names starting with "_" or "." are files like others.  `glob` selects by
+    file name and `modified_after` by time, to the microsecond, before any content is read;
+    a time without a zone is in UTC.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    spark.dataSource.register(FolderSource)
+    reader = spark.read.format(FolderSource.name())
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        reader = reader.option("glob", glob)
     if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
-    return reader.load(folder).select(*[f.name for f in FILES.fields])
+        reader = reader.option("modified_after", str(microseconds(modified_after)))
+    return reader.load(folder)
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -158,23 +160,11 @@ def _parse_batches(parsers: Mapping[str, ParserFactory]):
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin `df` over the cluster when it arrives in fewer partitions than cores.
-
-    A listing of large files already comes in many partitions and is left
-    alone; a small table stored as one row group would otherwise send all
-    its Python parsing to one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _parse_markup(files: DataFrame, parsers: Mapping[str, ParserFactory]) -> DataFrame:
-    named = spread(_named(files).where(F.col("_ext").isin(*parsers) & (F.col("length") > 0)))
-    return named.select("path", stem(F.col("_name")).alias("_title"), "_ext", "content").mapInArrow(
+    """Items, or an error, of the files that have a parser, dealt evenly over the cluster."""
+    named = _named(files).where(F.col("_ext").isin(*parsers) & (F.col("length") > 0))
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return named.select("path", stem(F.col("_name")).alias("_title"), "_ext", "content").repartition(tasks).mapInArrow(
         _parse_batches(parsers), _PARSED
     )
 
@@ -193,43 +183,45 @@ def parse_pdf_files(files: DataFrame) -> DataFrame:
     return _parse_markup(files, _built_in(PDF_EXTENSIONS)).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
 
 
-def parse_documents(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
-    """Items of every parseable file, chosen by extension (case ignored).
+def parse_outcomes(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
+    """What every file gives when parsed once: its items, or one row with an `error` instead.
 
-    `parsers` adds parsers by lower-case extension, or replaces the built-in ones.
-    Output: path, title (file stem), item_index, label, text.
+    Parsers are chosen by extension (case ignored); `parsers` adds some by lower-case extension,
+    or replaces the built-in ones.  Columns: path, title (file stem), item_index, label, text,
+    error.  Errors: empty (length 0), unsupported (no parser for the extension), encoding (text
+    not valid UTF-8), unreadable (a PDF that cannot be opened or decoded), and what a parser of
+    the caller's own fails with.  A file that parses but holds no text gives no row.
     """
     parsers = {**PARSERS, **(parsers or {})}
-    items = _parse_markup(files, parsers).where(F.col("error").isNull()).select(*ITEM_COLUMNS)
-    return parse_text_files(files.where(~_has_extension(parsers))).unionByName(items)
+    plain = files.where(~_has_extension(parsers))
+    encoded = F.col("_ext").isin(*TEXT_EXTENSIONS)
+    error = (
+        F.when(F.col("length") == 0, "empty")
+        .when(~F.col("_ext").isin(*TEXT_EXTENSIONS, *parsers), "unsupported")
+        .when(encoded & ~F.col("_ext").isin(*parsers) & ~_valid_utf8(F.col("content")), "encoding")
+    )
+    failed = _named(files).select("path", error.alias("error")).where("error is not null")
+    found = parse_text_files(plain).unionByName(failed, allowMissingColumns=True)
+    return found.unionByName(_parse_markup(files, parsers)).select(*ITEM_COLUMNS, "error")
 
 
-def _has_extension(extensions) -> F.Column:
-    return F.coalesce(extension(file_name("path")).isin(*extensions), F.lit(False))
+def items_of(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("error is null").select(*ITEM_COLUMNS)
+
+
+def failures_of(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("error is not null").select("path", F.col("error").alias("reason"))
+
+
+def parse_documents(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
+    """Items of every file that `parse_outcomes` can parse: path, title, item_index, label, text."""
+    return items_of(parse_outcomes(files, parsers))
 
 
 def parse_failures(files: DataFrame, parsers: Mapping[str, ParserFactory] | None = None) -> DataFrame:
-    """Files that cannot be parsed, with the first matching reason.
+    """Files that `parse_outcomes` cannot parse, with the reason."""
+    return failures_of(parse_outcomes(files, parsers))
 
-    empty (length 0), unsupported (no parser for the extension), encoding (text not
-    valid UTF-8), unreadable (PDF the parser cannot open), and what a parser of the
-    caller's own fails with.
-    """
-    parsers = dict(parsers or {})
-    named = _named(files)
-    cheap = named.select(
-        "path",
-        F.when(F.col("length") == 0, F.lit("empty"))
-        .when(~F.col("_ext").isin(*SUPPORTED, *parsers), F.lit("unsupported"))
-        .when(
-            F.col("_ext").isin(*[e for e in TEXT_EXTENSIONS + HTML_EXTENSIONS if e not in parsers]) & ~_valid_utf8(F.col("content")),
-            F.lit("encoding"),
-        )
-        .alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    failed = (
-        _parse_markup(files, {**_built_in(PDF_EXTENSIONS), **parsers})
-        .where(F.col("error").isNotNull())
-        .select("path", F.when(_has_extension([e for e in PDF_EXTENSIONS if e not in parsers]), "unreadable").otherwise(F.col("error")).alias("reason"))
-    )
-    return cheap.unionByName(failed)
+
+def _has_extension(extensions) -> F.Column:
+    return F.coalesce(extension(file_name("path")).isin(*extensions), F.lit(False))

@@ -10,6 +10,7 @@ files are the cheapest copy).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lectern.operators.search import assemble_answers
 from lectern.operators.upsert import incoming_rows, rejected_rows
 from lectern.plans.answer import question_hits
-from lectern.plans.ingest import ingest_records, ingest_report
+from lectern.plans.ingest import outcome_records, outcome_report
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, COLLECTION_COLUMNS, DIM, FILES, HISTORY, QUESTIONS, TOP_K
 from lectern.sources import collection as store
 from lectern.sources import storage
 from lectern.sources.commits import append_history_once, is_committed, write_once
+from lectern.sources.files import ParserFactory, parse_outcomes
 from lectern.sources.jsonl import TIMESTAMP_FORMAT
-from lectern.sources.storage import reliable_checkpoint
+from lectern.sources.storage import reliable_checkpoint, stored
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
@@ -48,6 +50,7 @@ def stream_ingest_files(
     embedder_factory=None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    parsers: Mapping[str, ParserFactory] | None = None,
 ) -> StreamingQuery:
     """Ingest files as they land: each micro-batch's chunk records are appended to the history.
 
@@ -67,9 +70,10 @@ def stream_ingest_files(
             return
         run_ts = datetime.now(timezone.utc)
         files = files.select("path", "modificationTime", "length", "content")
-        records = ingest_records(files, run_ts, size, overlap, embedder_factory)
+        outcomes = stored(parse_outcomes(files, parsers), "parsed-files")
+        records = outcome_records(outcomes, run_ts, size, overlap, embedder_factory)
         if report_path is not None:
-            write_once(spark, ingest_report(files), report_path, key, "parquet")
+            write_once(spark, outcome_report(files, outcomes), report_path, key, "parquet")
         append_history_once(spark, records, history_path, key)
 
     return _start(stream, batch, checkpoint, available_now, None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -17,6 +17,7 @@ from lectern.sources import files as landed
 from lectern.sources import history as hist
 from lectern.sources import jsonl
 from lectern.sources.commits import append_history_once
+from lectern.sources.files import read_landing_files
 
 TS = datetime(2026, 8, 1, 12, 0, tzinfo=timezone.utc)
 
@@ -45,6 +46,49 @@ def test_pdf_paragraphs_plain_flate_and_hex():
         parse_pdf(b"not a pdf")
 
 
+def _pages(drawn: list[bytes], order: list[int]) -> bytes:
+    # Made-up PDF whose page tree shows the drawn streams in another order than the file has them.
+    head = b"%PDF-1.4\n1 0 obj\n<< /Type /Catalog /Pages 2 0 R >>\nendobj\n"
+    kids = b" ".join(b"%d 0 R" % (10 + i) for i in order)
+    head += b"2 0 obj\n<< /Type /Pages /Kids [" + kids + b"] /Count %d >>\nendobj\n" % len(order)
+    for i, data in enumerate(drawn):
+        head += b"%d 0 obj\n<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>\nendobj\n" % (10 + i, 50 + i)
+        head += b"%d 0 obj\n<< /Length %d >>\nstream\n" % (50 + i, len(data)) + data + b"\nendstream\nendobj\n"
+    return head + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+
+
+def test_pdf_pages_in_their_order():
+    drawn = [b"BT (Second page text.) Tj ET", b"BT (First page text.) Tj ET"]
+    assert parse_pdf(_pages(drawn, [1, 0])) == [("text", "First page text."), ("text", "Second page text.")]
+    assert parse_pdf(_pages(drawn, [0, 1])) == [("text", "Second page text."), ("text", "First page text.")]
+
+
+def test_pdf_gaps_and_codes_that_are_no_letters():
+    assert parse_pdf(_pdf(b"BT [(First)-300(page)] TJ ET")) == [("text", "First page")]
+    assert parse_pdf(_pdf(b"BT [(Fi)-20(rst)120(ly)] TJ ET")) == [("text", "Firstly")]
+    with pytest.raises(ParseError):  # two bytes a letter, numbered by the font
+        parse_pdf(_pdf(b"BT <00480065006C006C006F> Tj ET"))
+
+
+def test_every_file_of_a_folder(spark, tmp_path):
+    """Empty files, hidden names and deep folders, with times to the microsecond."""
+    at = {"a/_notes.txt": 5, "a/b/c/empty.txt": 6, ".hidden.html": 7, "ñ x.txt": 8, "big.pdf": 9}
+    for name, micro in at.items():
+        file = tmp_path / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"" if "empty" in name else name.encode() * (9_000_000 if "big" in name else 1))
+        os.utime(file, ns=(0, 1_780_000_000_000_000_000 + micro * 1000))
+    read = read_landing_files(spark, str(tmp_path))
+    assert read.columns == ["path", "modificationTime", "length", "content"]
+    found = {r.path: (r.modificationTime.microsecond, r.length, bytes(r.content)) for r in read.collect()}
+    assert found == {f"{tmp_path}/{n}": (m, len(b := (tmp_path / n).read_bytes()), b) for n, m in at.items()}
+    after = datetime.fromtimestamp(1_780_000_000, timezone.utc) + timedelta(microseconds=6)
+    late = read_landing_files(spark, str(tmp_path), glob="*.txt", modified_after=after)
+    assert [r.path for r in late.select("path").collect()] == [f"{tmp_path}/ñ x.txt"]
+    (tmp_path / "none").mkdir()
+    assert read_landing_files(spark, f"file:{tmp_path}/none").collect() == []
+
+
 def test_html_items():
     # Made-up page with an unclosed paragraph, entities, a comment and markup inside a script.
     page = (
