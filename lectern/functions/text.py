@@ -26,6 +26,11 @@ def strip_ws(col: Column | str) -> Column:
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter, whatever stands beside a letter."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def file_name(path: Column | str) -> Column:
     """Last segment of a path or URI (text after the last "/")."""
     return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lectern.functions.embedders import hash_embedder_factory
 from lectern.functions.parsers import parse_markdown
 from lectern.functions.text import extension, file_name
-from lectern.operators import audit, cells, chunking, extract, passages, search, upkeep, upsert, versions
+from lectern.operators import audit, cells, chunking, extract, hybrid, passages, search, upkeep, upsert, versions
 from lectern.operators.embedding import embed_column
 from lectern.plans import answer as answer_plan
 from lectern.plans import benchmark as bench_plan
@@ -465,6 +465,13 @@ def diverse_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.diverse_search(_collection(spark, tables_dir), _table(spark, tables_dir, "questions"))
 
 
+def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each question's 3 best chunks by vector and by shared words together."""
+    collection = _collection(spark, tables_dir)
+    index = stored(hybrid.inverted_index(collection), "inverted-index")
+    return hybrid.hybrid_search(collection, index, _table(spark, tables_dir, "questions"))
+
+
 # -- reports ------------------------------------------------------------------
 
 
@@ -570,7 +577,7 @@ def knowledge_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question, which hits it would lose and gain if the history were indexed now; publishes nothing."""
     old = _collection(spark, tables_dir)
-    new = upsert.upsert_from_history(old, _history(spark, tables_dir))
+    new = stored(upsert.upsert_from_history(old, _history(spark, tables_dir)), "new-collection")
     return upkeep.answer_changes(_table(spark, tables_dir, "questions"), old, new)
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from lectern.functions.vectors import is_valid_vector
 from lectern.schemas import DIM, TOP_K
-from lectern.sources.storage import stored
 
 QUESTIONS_PER_CELL = 4096
 ROWS_PER_CELL = 8192
@@ -90,10 +89,8 @@ def _search_cell(k: int, dim: int):
         rows = rows.take(pc.sort_indices(rows["id"]))
         q, c = (vectors_of(t["vector"].combine_chunks(), dim) for t in (questions, rows))
         qi, ci, distance = top_k_pairs(q, c, k)
-        hits = rows.select(["_row", "id"]).take(pa.array(ci))
-        return pa.table(
-            {"query_id": questions["query_id"].take(pa.array(qi)), "_row": hits["_row"], "id": hits["id"], "distance": distance}
-        )
+        found = [t[key].take(pa.array(at)) for t, key, at in ((questions, "query_id", qi), (rows, "id", ci))]
+        return pa.table({"query_id": found[0], "id": found[1], "distance": distance})
 
     return run
 
@@ -120,6 +117,12 @@ def _rank(partials: DataFrame, k: int) -> DataFrame:
     return partials.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def dealt(side: DataFrame, key: str, own: str, cells: int, other: str, others: int) -> DataFrame:
+    """Rows dealt over `cells` rows or columns of a grid by `key`, and repeated over all of the `others`."""
+    number = F.pmod(F.xxhash64(key), F.lit(cells)).cast("int").alias(own)
+    return side.select("*", number, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+
+
 def knn_hits(
     collection: DataFrame,
     questions: DataFrame,
@@ -129,30 +132,26 @@ def knn_hits(
 ) -> DataFrame:
     """Exact top-k hits with the hit's source: query_id, rank, id, chunk, source, distance.
 
-    Both sides are stored first, so that vectors computed on the way in are computed
-    once and the number of cells follows from their row counts.
+    `collection` has one row per id.  Both sides are read more than once, first for their
+    row counts, from which the number of cells follows: store vectors that are computed on
+    the way in.  Texts are read for the hits only, and nothing is copied.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     valid = questions.where(is_valid_vector(vector_col, dim)).select("query_id", F.col(vector_col).alias("vector"))
-    rows = searchable_collection(collection, dim).withColumn("_row", F.monotonically_increasing_id())
-    valid, rows = stored(valid, "questions"), stored(rows, "searched-rows")
-    down = max(1, math.ceil(valid.count() / QUESTIONS_PER_CELL))
-    across = max(1, math.ceil(rows.count() / ROWS_PER_CELL))
-
-    def dealt(side: DataFrame, key: str, own: str, cells: int, other: str, others: int) -> DataFrame:
-        number = F.pmod(F.xxhash64(key), F.lit(cells)).cast("int").alias(own)
-        return side.select("*", number, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+    rows = searchable_collection(collection, dim)
+    down = max(1, math.ceil(questions.count() / QUESTIONS_PER_CELL))
+    across = max(1, math.ceil(collection.count() / ROWS_PER_CELL))
 
     left = dealt(valid, "query_id", "_down", down, "_across", across)
-    right = dealt(rows.select("_row", "id", F.col("embeddings").alias("vector")), "_row", "_across", across, "_down", down)
+    right = dealt(rows.select("id", F.col("embeddings").alias("vector")), "id", "_across", across, "_down", down)
     partials = (
         left.groupBy("_down", "_across")
         .cogroup(right.groupBy("_down", "_across"))
-        .applyInArrow(_search_cell(k, dim), "query_id long, _row long, id string, distance double")
+        .applyInArrow(_search_cell(k, dim), "query_id long, id string, distance double")
     )
-    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "_row", "distance")
-    return hits.join(rows, "_row").select("query_id", "rank", "id", "chunk", "source", "distance")
+    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "distance")
+    return hits.join(rows.drop("embeddings"), "id").select("query_id", "rank", "id", "chunk", "source", "distance")
 
 
 def knn_search(

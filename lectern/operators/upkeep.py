@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.text import WHITESPACE
+from lectern.functions.text import WHITESPACE, simple_lower
 from lectern.functions.vectors import is_valid_vector
 from lectern.operators.search import knn_hits
 from lectern.operators.skew import join_per_key
@@ -56,8 +56,12 @@ def marked_outdated(collection: DataFrame, history: DataFrame, span: timedelta =
 
 
 def wording(query: Column) -> Column:
-    """A question's text without differences of case and white space."""
-    return F.trim(F.regexp_replace(F.lower(query), f"[{WHITESPACE}]+", " "))
+    """A question's text without differences of case and white space.
+
+    Case is changed letter by letter, so that a capital sigma at the end of a word does not
+    make a wording of its own.
+    """
+    return F.trim(F.regexp_replace(simple_lower(query), f"[{WHITESPACE}]+", " "))
 
 
 def asked_wordings(questions: DataFrame, collection: DataFrame, dim: int = DIM) -> DataFrame:

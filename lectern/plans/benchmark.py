@@ -20,6 +20,7 @@ from lectern.operators.embedding import embed_column
 from lectern.operators.extract import body_text
 from lectern.operators.search import knn_hits
 from lectern.schemas import CHUNK_OVERLAP, CHUNK_SIZE, DIM, TOP_K
+from lectern.sources.storage import stored
 
 MAX_PATTERN_BYTES = 64 * 1024 * 1024
 """Largest total size of benchmark passages shipped to every task at once for substring search."""
@@ -50,7 +51,7 @@ def benchmark_hits(
     questions = embed_column(
         benchmark.select(F.col("item_id").alias("query_id"), "text"), "text", "_vec", factory
     )
-    hits = knn_hits(collection, questions, k, vector_col="_vec", dim=dim)
+    hits = knn_hits(stored(collection, "embedded-chunks"), stored(questions, "embedded-questions"), k, vector_col="_vec", dim=dim)
     return hits.select(F.col("query_id").alias("item_id"), "rank", "id", "chunk", "distance", "source")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from lectern import jobs
 from lectern.functions.parsers import parse_html, parse_pdf
@@ -108,3 +109,8 @@ def test_second_whole_run_repeats_history_and_leaves_the_collection(spark, data_
         collection = read_collection(spark, f"{tmp_path}/c").select("id").collect()
         seen.append((read_history(spark, f"{tmp_path}/h", fmt=fmt).count(), sorted(r.id for r in collection)))
     assert seen[1][0] == 2 * seen[0][0] > 0 and seen[1][1] == seen[0][1]
+
+
+def test_wordings_in_any_case(spark):
+    rows = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), (" İzmir ",), ("izmir",), ("Straße　A",)], "query string")
+    assert [r[0] for r in rows.select(upkeep.wording(F.col("query"))).collect()] == ["οδοσ", "οδοσ", "izmir", "izmir", "straße a"]
