@@ -94,7 +94,7 @@ def stream_index_history(
     A streaming aggregation keeps, per id, the newest row seen so far (Spark's
     state store holds it, so a late older row never wins).  Each micro-batch
     receives the ids whose newest row changed and publishes a new collection
-    version: valid newest rows replace the id's row, and an id whose newest
+    version that rewrites only the buckets these ids are in: valid newest rows replace the id's row, and an id whose newest
     row is invalid (null id, bad vector) keeps its row of the starting
     collection; such rows are committed to `<collection_root>/_skipped`.  The
     result equals curating the whole history at once.
@@ -122,20 +122,15 @@ def stream_index_history(
         # rather than re-running the stateful step for every consumer.
         changed = reliable_checkpoint(changed.select("_row.*"))
         base = store.read_collection(spark, base_root)
-        current = store.read_collection(spark, collection_root)
         if not store.committed_versions(spark, collection_root):
-            current = base
+            store.write_buckets(spark, base, collection_root)
         valid = incoming_rows(changed, dim)
         skipped = rejected_rows(changed, dim)
         write_once(spark, skipped, f"{collection_root}/_skipped", f"index-batch-{batch_id:010d}", "parquet")
         invalid_ids = changed.where(F.col("id").isNotNull()).join(valid.select("id"), "id", "left_anti").select("id")
         restored = base.join(invalid_ids, "id", "left_semi")
-        merged = (
-            current.join(changed.where(F.col("id").isNotNull()).select("id"), "id", "left_anti")
-            .unionByName(valid)
-            .unionByName(restored)
-        )
-        store.write_collection_version(spark, merged, collection_root, {"batch": batch_id})
+        ids = changed.where("id is not null").select("id")
+        store.merge_buckets(spark, ids, valid.unionByName(restored), collection_root, {"batch": batch_id})
         storage.write_marker(spark, marker, "")
 
     writer = newest.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)

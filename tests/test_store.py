@@ -103,3 +103,23 @@ def test_prepare_incoming_rejects_null_repeated_and_bad(spark):
     assert sorted((r.id or "", r.reason) for r in bad.collect()) == [
         ("", "null_id"), ("b", "repeated_id"), ("b", "repeated_id"), ("c", "bad_vector"), ("d", "bad_vector"),
     ]
+
+
+def test_merging_rewrites_only_the_buckets_of_changed_ids(spark, tmp_path):
+    root = f"{tmp_path}/collection"
+    row = lambda i, text: (i, text, None, [0.5] * 64)
+    rows = [row(f"file{f}.txt_chunk_{c}", "old") for f in range(90) for c in range(4)] + [row("no number", "old")]
+    store.write_buckets(spark, spark.createDataFrame(rows, COLLECTION), root)
+    assert sorted(r.id for r in store.read_collection(spark, root).collect()) == sorted(r[0] for r in rows)
+
+    ids = [f"file7.txt_chunk_{c}" for c in range(4)]
+    changed = spark.createDataFrame([(i,) for i in [*ids, "file7.txt_chunk_9"]], "id string")
+    new = spark.createDataFrame([row(ids[0], "new"), row("file7.txt_chunk_9", "new")], COLLECTION)
+    assert store.merge_buckets(spark, changed, new, root, {"batch": 3}) == 2
+    assert len(list((tmp_path / "collection" / "v=00000002").glob("bucket=*"))) == 1
+    found = {r.id: r.chunk for r in store.read_collection(spark, root).collect()}
+    assert found == {r[0]: "old" for r in rows if r[0] not in ids} | {ids[0]: "new", "file7.txt_chunk_9": "new"}
+
+    everything = spark.createDataFrame([(i,) for i in found], "id string")
+    store.merge_buckets(spark, everything, new.limit(0), root)
+    assert store.read_collection(spark, root).collect() == []
