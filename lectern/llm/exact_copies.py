@@ -3,8 +3,9 @@
 Every task first folds equal texts of its own input, so a text held by a third of
 all rows costs one row per task.  The distinct texts are then partitioned by hash
 into shuffle files, and each bucket goes through an open-addressing table that
-compares complete contents.  A table takes texts up to a fixed size in bytes; texts
-that no longer fit are partitioned again by another hash, until every bucket fits.
+compares complete contents.  A table takes texts up to a fixed size in bytes, and there are
+so many buckets that they should half fill it.  Texts that still don't fit are partitioned
+again by another hash, until every bucket fits.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from lectern.llm.tables import row_key, rows_with_keys, saved
 #: Bytes of text that a task's table holds.
 TABLE_BYTES = 64_000_000
 
+#: What a table needs for a text besides its bytes.
+_ENTRY_BYTES = 100
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,7 +60,7 @@ def _folding(table_bytes: int, last: bool) -> Callable[[Iterator[pa.RecordBatch]
                         entry[1] += size
                     elif held + len(content) <= table_bytes or not table:
                         table[content] = [keep, size]
-                        held += len(content) + 100
+                        held += len(content) + _ENTRY_BYTES
                     else:
                         passed.append((content, keep, size, None))
             if passed:
@@ -85,14 +89,17 @@ def groups_of_copies(
         normalised(text_col).cast("binary").alias("content"), F.col(id_col).cast("bigint"), F.lit(1).cast("bigint")
     ).mapInArrow(_folding(table_bytes, last=False), schema)
     groups, level = None, 0
+    texts, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col(text_col).cast("string")))).first()
     while True:
         bucket = F.xxhash64(F.lit(level), "content")
-        dealt = rest.select("content", "keep_id", "group_size").repartition(bucket)
+        number = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(texts, 2 * ((size or 0) + _ENTRY_BYTES * texts) // table_bytes))
+        dealt = rest.select("content", "keep_id", "group_size").repartition(number, bucket)
         found = saved(dealt.mapInArrow(_folding(table_bytes, last=True), schema), "copies")
         done = found.where("content is null").drop("content")
         groups = done if groups is None else groups.unionByName(done)
         rest, level = found.where("content is not null"), level + 1
-        if rest.isEmpty():
+        texts, size = rest.agg(F.count("*"), F.sum(F.octet_length("content"))).first()
+        if not texts:
             return groups
 
 

@@ -15,12 +15,13 @@ linked pair, and every meeting is verified bit by bit.
 
 Copies.  Only distinct fingerprints are compared, so any number of equal documents
 costs one.  Fingerprints that meet under a key are linked by a spanning forest and
-never as all pairs.
+never as all pairs.  Where too many meet, they are split once more: of four parts of 16
+bits, two fingerprints at most 3 bits apart have one in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations, repeat
 
@@ -35,6 +36,12 @@ from lectern.llm.tables import KEY_NAMES, map_texts, row_key, rows_with_keys, sa
 
 MAX_DISTANCE = 3
 
+#: Fingerprints under one key that a task links; more are split first.
+CROWD = 20_000
+
+#: Times that a crowded key is split, each time by other parts.
+_SPLITS = 3
+
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY_GENERATOR = 0b101011100011
 
@@ -151,9 +158,19 @@ def spanning_links(members: np.ndarray, max_distance: int = MAX_DISTANCE) -> tup
     return left, right
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of equal keys; the rows come sorted by key."""
-    held_keys = held_marks = np.zeros(0, np.int64)
+def _linking(crowd: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links (a, b) within each run of equal keys; the rows come sorted by key.
+
+    Fingerprints of longer runs than `crowd` come back as they are, with their key and no b.
+    """
+
+    def rows(a: list[np.ndarray], b: list[np.ndarray], keys: np.ndarray, alone: np.ndarray) -> pa.RecordBatch:
+        left, right = (np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64) for x in (a, b))
+        columns = [
+            pa.array(np.concatenate([left, alone])), pa.concat_arrays([pa.array(right), pa.nulls(len(alone), pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(left), pa.int64()), pa.array(keys)]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "key"])
 
     def links(keys: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
@@ -162,29 +179,73 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = starts[sizes == 2]
         pair = pair[np.bitwise_count(bits[pair] ^ bits[pair + 1]) <= MAX_DISTANCE]
         left, right = [bits[pair]], [bits[pair + 1]]
+        crowded = np.repeat(sizes > crowd, sizes)
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-            a, b = spanning_links(bits[start : start + size])
-            left.append(np.array(a, np.uint64))
-            right.append(np.array(b, np.uint64))
-        columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (left, right)]
-        return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
-
-    for batch in batches:
-        keys = np.concatenate([held_keys, batch.column(0).to_numpy(zero_copy_only=False)])
-        marks = np.concatenate([held_marks, batch.column(1).to_numpy(zero_copy_only=False)])
-        last = np.searchsorted(keys, keys[-1]) if len(keys) else 0
-        held_keys, held_marks = keys[last:], marks[last:]
-        yield links(keys[:last], marks[:last])
-    yield links(held_keys, held_marks)
-
-
-def fingerprint_links(distinct: DataFrame) -> DataFrame:
+            if size <= crowd:
+                a, b = spanning_links(bits[start : start + size])
+                left.append(np.array(a, np.uint64))
+                right.append(np.array(b, np.uint64))
+        return rows(left, right, keys[crowded], marks[crowded])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_keys = held_marks = np.zeros(0, np.int64)
+        passing = None  # the crowded key whose fingerprints are being passed on
+        for batch in batches:
+            keys = np.concatenate([held_keys, batch.column(0).to_numpy(zero_copy_only=False)])
+            marks = np.concatenate([held_marks, batch.column(1).to_numpy(zero_copy_only=False)])
+            if passing is not None:
+                end = np.searchsorted(keys, passing, "right")
+                yield rows([], [], keys[:end], marks[:end])
+                keys, marks = keys[end:], marks[end:]
+            last = np.searchsorted(keys, keys[-1]) if len(keys) else 0
+            yield links(keys[:last], marks[:last])
+            held_keys, held_marks = keys[last:], marks[last:]
+            if len(held_keys):
+                passing = None
+            if len(held_keys) > crowd:
+                passing = held_keys[0]
+                yield rows([], [], held_keys, held_marks)
+                held_keys = held_marks = np.zeros(0, np.int64)
+        yield links(held_keys, held_marks)
+
+    return run
+
+
+def _split(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """New keys for crowded ones (key, fingerprint): each with one of four parts of the fingerprint."""
+    order = [(b * (2 * level + 5)) % 64 for b in range(64)]  # other bits belong together at each level
+    masks = [np.uint64(sum(1 << b for b in order[i : i + 16])) for i in range(0, 64, 16)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, marks = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            # keys that fall together by chance only bring fingerprints together that are then compared
+            own = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = [(own ^ ((marks.view(np.uint64) & mask) + mask) * np.uint64(0xBF58476D1CE4E5B9)) for mask in masks]
+            columns = [pa.array(np.concatenate(mixed).view(np.int64)), pa.array(np.tile(marks, 4))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "fingerprint"])
+
+    return run
+
+
+def fingerprint_links(distinct: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints at most 3 bits apart.
 
     Not every such pair is returned, but every such pair is connected.
     """
-    keyed = distinct.select("fingerprint").mapInArrow(_keyed, "key bigint, fingerprint bigint")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_linked, "a bigint, b bigint").distinct()
+    schema = "key bigint, fingerprint bigint"
+    keyed, links = distinct.select("fingerprint").mapInArrow(_keyed, schema), None
+    for level in range(_SPLITS + 1):
+        ordered = keyed.repartition("key").sortWithinPartitions("key")
+        limit = crowd if level < _SPLITS else 1 << 62
+        found = saved(ordered.mapInArrow(_linking(limit), "a bigint, b bigint, key bigint"), "fingerprint-links")
+        pairs = found.where("b is not null").select("a", "b")
+        links = pairs if links is None else links.unionByName(pairs)
+        crowded = found.where("b is null").select("key", F.col("a").alias("fingerprint"))
+        if crowded.isEmpty():
+            break
+        keyed = crowded.mapInArrow(_split(level), schema)
+    return links.distinct()
 
 
 def _grouped(docs: DataFrame, keep: list[str], id_col: str, text_col: str, shingle_words: int) -> DataFrame:

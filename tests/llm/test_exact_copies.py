@@ -47,3 +47,14 @@ def test_one_document_per_text_stays_whole(odd_docs, odd_rows):
 def test_no_documents(no_docs):
     assert exact_copies.exact_copies(no_docs).collect() == []
     assert exact_copies.without_copies(no_docs).collect() == []
+
+
+def test_more_texts_need_no_more_rounds(spark, monkeypatch):
+    """Each round gets as many buckets as the texts that are left need."""
+    rounds, saved = [], exact_copies.saved
+    monkeypatch.setattr(exact_copies, "saved", lambda *a: rounds.append(1) or saved(*a))
+    for number in (200, 2000):
+        docs = spark.createDataFrame([(i, f"text {i:06d} " * 3) for i in range(number)], "doc_id bigint, text string")
+        rounds.clear()
+        assert exact_copies.groups_of_copies(docs, table_bytes=1500).count() == number
+        assert len(rounds) <= 3

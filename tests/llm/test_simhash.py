@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
 from lectern.llm import simhash
@@ -59,7 +61,8 @@ def test_every_pair_within_three_bits_shares_a_key():
         assert set(keys[position == 0]) & set(keys[position == 1])
 
 
-def test_random_fingerprints_in_chains_and_clusters(spark):
+@pytest.mark.parametrize("crowd", [3, 40, simhash.CROWD])
+def test_random_fingerprints_in_chains_and_clusters(spark, crowd):
     rng = random.Random(8)
     marks = [rng.getrandbits(64) for _ in range(200)]
     for _ in range(600):
@@ -69,11 +72,11 @@ def test_random_fingerprints_in_chains_and_clusters(spark):
         marks.append(one)
     marks = sorted(set(marks))
     distinct = spark.createDataFrame([(int(np.uint64(m).astype(np.int64)),) for m in marks], "fingerprint bigint")
-    links = [(a % 2**64, b % 2**64) for a, b in simhash.fingerprint_links(distinct).collect()]
+    links = [(a % 2**64, b % 2**64) for a, b in simhash.fingerprint_links(distinct, crowd).collect()]
     assert all(bin(a ^ b).count("1") <= 3 for a, b in links)
     from lectern.llm.components import connected_components
 
-    roots = connected_components(simhash.fingerprint_links(distinct)).collect()
+    roots = connected_components(simhash.fingerprint_links(distinct, crowd)).collect()
     root = {m: m for m in marks} | {n % 2**64: r % 2**64 for n, r in roots}
     ours, plain = {}, {}
     for m, group in zip(marks, plain_groups(marks), strict=True):
@@ -82,6 +85,21 @@ def test_random_fingerprints_in_chains_and_clusters(spark):
     assert sorted(map(sorted, ours.values())) == sorted(map(sorted, plain.values()))
 
 
+def test_crowded_keys_are_dealt_over_many(spark):
+    """Fingerprints that all share one key end up under many, and close ones still meet."""
+    rng = random.Random(2)
+    marks = {rng.getrandbits(21) << 43 for _ in range(4000)}
+    marks |= {m ^ 1 << rng.randrange(43, 64) for m in list(marks)[:50]}
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * len(marks)), pa.array(np.array(sorted(marks), np.uint64).view(np.int64))], names=["key", "fingerprint"])
+    (found,) = simhash._split(0)(iter([batch]))
+    groups = {}
+    for key, mark in zip(*(c.to_pylist() for c in found.columns), strict=True):
+        groups.setdefault(key, set()).add(mark % 2**64)
+    assert max(map(len, groups.values())) < len(marks) / 10
+    near = [(a, a ^ 1 << b) for a in list(marks)[:300] for b in range(43, 64) if a ^ 1 << b in marks]
+    assert near and all(any({a, b} <= g for g in groups.values()) for a, b in near)
+
+
 def test_spanning_links_stay_below_one_per_member():
     center = 0x0123456789ABCDEF
     members = np.array([center] + [center ^ (1 << i) ^ (1 << j) for i in range(64) for j in range(i)], np.uint64)
