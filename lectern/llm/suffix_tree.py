@@ -51,7 +51,7 @@ _BLOCK = "block bigint, ids array<bigint>, training array<boolean>, sizes array<
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed numbers, first all their first bytes, then all second ones and so on."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -166,7 +166,8 @@ class _Block:
             gains.append(gain)
             self.tested.append(used)
         self.contexts = _Sums(np.concatenate(keys), np.concatenate(gains))
-        self.contexts.values = self.contexts.values.astype(np.float32).astype(float)  # half the bytes to send
+        short = self.contexts.values.astype(np.float32).view(np.uint32) & np.uint32(0xFFFFFF00)  # five digits, fewer bytes to send
+        self.contexts.values = short.view(np.float32).astype(float)
 
     def scores(self) -> pa.RecordBatch:
         """Per document: tokens, known tokens, base score, score and mean length of context."""
