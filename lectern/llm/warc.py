@@ -2,9 +2,9 @@
 
 Records are written with Spark's text writer and read back with its text reader,
 so archives live wherever Spark can write and large files are read in splits.
-Every record of an archive set names the same random WARC-Warcinfo-ID right after
-its version line; that line is what separates records on reading, and no payload
-can contain it by accident.
+Every page's record names the archive set's random WARC-Warcinfo-ID right after its
+version line; that line is what separates records on reading, and no payload can
+contain it by accident.  The warcinfo record itself has a file of its own.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 CRLF = "\r\n"
 _HEX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -32,6 +33,20 @@ def _boundary(archive_id: str) -> str:
     return f"WARC/1.1{CRLF}WARC-Warcinfo-ID: <urn:uuid:{archive_id}>{CRLF}"
 
 
+def _write_warcinfo(spark: SparkSession, path: str, archive_id: str, date: str) -> None:
+    fields = f"format: WARC File Format 1.1{CRLF}"
+    lines = [
+        "WARC/1.1",
+        "WARC-Type: warcinfo",
+        f"WARC-Record-ID: <urn:uuid:{archive_id}>",
+        f"WARC-Date: {date}",
+        "Content-Type: application/warc-fields",
+        f"Content-Length: {len(fields)}",
+    ]
+    record = spark.range(1).coalesce(1).select(F.lit(CRLF.join(lines) + CRLF * 2 + fields))
+    record.write.mode("append").text(path, compression="gzip", lineSep=CRLF * 2)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -47,6 +62,8 @@ def write_archives(
     largest id is a response and the others are revisit records that refer to it.
     Shorter payloads are always stored.  A null payload counts as empty.  Pages
     without an id are revisits where an equal page has one, else responses.
+
+    Record ids are unique, but for responses of a page that is given several times.
     """
     archive_id = str(uuid.uuid4())
     date = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -61,15 +78,18 @@ def write_archives(
     records = records.withColumn("digest", payload_digest(F.col("payload"))).join(originals, "digest", "left")
     revisit = F.coalesce(F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original")), F.lit(False))
     revisit = revisit & (F.length("payload") >= min_revisit_bytes)
-    name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
+    name = lambda page, *more: F.concat(F.lit(f"<urn:page:{archive_id}:"), F.coalesce(page, F.lit("")), *more, F.lit(">"))
+    id_text = F.col("id").cast("string")
+    own_name = F.when(revisit | F.col("id").isNull(), name(id_text, F.lit(":"), F.expr("uuid()"))).otherwise(name(id_text))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), "[\\x00-\\x20]", "%20")
     lines = [
         (F.lit("WARC-Type"), F.when(revisit, "revisit").otherwise("response")),
-        (F.lit("WARC-Record-ID"), name("id")),
+        (F.lit("WARC-Record-ID"), own_name),
         (F.lit("WARC-Date"), F.lit(date)),
         (F.lit("WARC-Target-URI"), url),
         (F.lit("WARC-Payload-Digest"), F.concat(F.lit("sha1:"), "digest")),
-        (F.when(revisit, "WARC-Refers-To"), name("original")),
+        (F.when(revisit, "WARC-Profile"), F.lit(REVISIT_PROFILE)),
+        (F.when(revisit, "WARC-Refers-To"), name(F.col("original").cast("string"))),
         (F.lit("Content-Type"), F.lit("text/html; charset=utf-8")),
         (F.lit("Content-Length"), F.when(revisit, 0).otherwise(F.length("payload")).cast("string")),
     ]
@@ -77,11 +97,12 @@ def write_archives(
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string"))
     record = F.concat(F.lit(_boundary(archive_id)), header, F.lit(CRLF * 2), body)
     records.select(record).write.text(path, compression="gzip", lineSep=CRLF * 2)
+    _write_warcinfo(pages.sparkSession, path, archive_id, date)
     return archive_id
 
 
 def read_archives(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
-    """The records of an archive set: record_type, page_id, refers_to, header_digest, payload.
+    """The pages' records of an archive set: record_type, page_id, refers_to, header_digest, payload.
 
     The payload ends where Content-Length says; that of a revisit record is empty.
     """
@@ -92,9 +113,9 @@ def read_archives(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     text = F.col("record").cast("string")
     parts = raw.select(record.alias("record")).select("record", F.substring_index(text, CRLF * 2, 1).alias("header"))
     value = lambda field: F.regexp_extract("header", f"(?m)^{field}: (.*?)\\r?$", 1)
-    number = lambda field: F.regexp_extract("header", f"(?m)^{field}: <urn:page:(-?[0-9]+)>", 1)
+    number = lambda field: F.regexp_extract("header", f"(?m)^{field}: <urn:page:{archive_id}:(-?[0-9]+)[:>]", 1)
     start = F.octet_length("header") + F.lit(len(CRLF * 2) + 1)
-    return parts.select(
+    return parts.where(value("WARC-Type") != "warcinfo").select(
         value("WARC-Type").alias("record_type"),
         F.nullif(number("WARC-Record-ID"), F.lit("")).cast("bigint").alias("page_id"),
         F.nullif(number("WARC-Refers-To"), F.lit("")).cast("bigint").alias("refers_to"),

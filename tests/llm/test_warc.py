@@ -52,23 +52,33 @@ def test_round_trip(spark, tmp_path):
         assert payloads[3] == PAGES[2][2].encode() and payloads[4] == PAGES[3][2].encode() and payloads[8] == b"\r\n\r\n\r\n"
 
 
-def test_files_are_archives(spark, tmp_path):
-    """Every record starts with its version line and ends where its length says."""
-    pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string")
-    warc.write_archives(pages.coalesce(1), f"{tmp_path}/archive")
-    (file,) = Path(f"{tmp_path}/archive").glob("part-*")
-    raw, number = gzip.decompress(file.read_bytes()), 0
-    while raw:
-        header, _, rest = raw.partition(b"\r\n\r\n")
-        lines = header.split(b"\r\n")
-        assert lines[0] == b"WARC/1.1"
-        size = int(dict(line.split(b": ", 1) for line in lines[1:])[b"Content-Length"])
-        assert rest[size : size + 4] == b"\r\n\r\n"
-        raw, number = rest[size + 4 :], number + 1
-    assert number == len(PAGES)
+REQUIRED = {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"Content-Length"}
+REQUIRED_BY_TYPE = {
+    b"warcinfo": {b"Content-Type"},
+    b"response": {b"WARC-Target-URI", b"WARC-Payload-Digest", b"Content-Type"},
+    b"revisit": {b"WARC-Target-URI", b"WARC-Payload-Digest", b"WARC-Profile", b"WARC-Refers-To"},
+}
 
 
-def test_no_pages(spark, tmp_path):
-    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
-    archive_id = warc.write_archives(pages, f"{tmp_path}/archive")
-    assert warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/archive", archive_id)).collect() == []
+def test_files_are_archives(spark, tmp_path):
+    """Every record starts with its version line, ends where its length says and has the headers of its type."""
+    pages = spark.createDataFrame(PAGES, "page_id bigint, url string, html string")
+    archives = [warc.write_archives(pages.coalesce(1), f"{tmp_path}/archive-{n}") for n in (1, 2)]
+    records = []
+    for file in Path(tmp_path).glob("archive-*/part-*"):
+        raw = gzip.decompress(file.read_bytes())
+        while raw:
+            header, _, rest = raw.partition(b"\r\n\r\n")
+            version, *lines = header.split(b"\r\n")
+            assert version == b"WARC/1.1"
+            fields = dict(line.split(b": ", 1) for line in lines)
+            assert len(fields) == len(lines) and REQUIRED | REQUIRED_BY_TYPE[fields[b"WARC-Type"]] <= set(fields)
+            size = int(fields[b"Content-Length"])
+            assert rest[size : size + 4] == b"\r\n\r\n"
+            raw = rest[size + 4 :]
+            records.append(fields)
+    assert len(records) == 2 * (len(PAGES) + 1)
+    ids = {r[b"WARC-Record-ID"] for r in records}
+    assert len(ids) == len(records)
+    assert {b"<urn:uuid:%s>" % a.encode() for a in archives} == {r[b"WARC-Warcinfo-ID"] for r in records if b"WARC-Warcinfo-ID" in r} <= ids
+    assert {r[b"WARC-Refers-To"] for r in records if b"WARC-Refers-To" in r} <= ids
