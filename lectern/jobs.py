@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from lectern.functions.embedders import hash_embedder_factory
 from lectern.functions.parsers import parse_markdown
 from lectern.functions.text import extension, file_name
-from lectern.operators import audit, cells, chunking, extract, hybrid, passages, search, upkeep, upsert, versions
+from lectern.operators import audit, cells, chunking, codes, extract, hybrid, passages, periods, search, upkeep, upsert, versions
 from lectern.operators.embedding import embed_column
 from lectern.plans import answer as answer_plan
 from lectern.plans import benchmark as bench_plan
 from lectern.plans import curate as curate_plan
+from lectern.plans import derived
 from lectern.plans import history as history_plan
 from lectern.plans import ingest as ingest_plan
-from lectern.schemas import CURRENT_VIEW, DIM
+from lectern.plans import model_change
+from lectern.schemas import CHANGES, CURRENT_VIEW, DIM
 from lectern.sources import collection as store
 from lectern.sources import files as landed
 from lectern.sources import history as hist
@@ -50,6 +52,12 @@ HISTORY_TO_DT = "2026-10-31"
 COMPACT_BEFORE_DT = "2026-10-01"
 """Day from which on the history keeps every row."""
 
+EXPORTED_BEFORE_DT = "2026-12-01"
+"""Day from which on other systems have not received the history's changes."""
+
+GROWTH_SPANS = (7, 30, 90)
+"""Days of the periods whose growth is monitored."""
+
 CELL_SEED = 7
 
 NEW_MODEL = "text-embed-2"
@@ -587,3 +595,54 @@ def ingest_all_or_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     if failing.isEmpty():
         ingest_index_answer(spark, tables_dir)
     return failing
+
+
+def export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks added or changed since the last export, written as JSON Lines and read back.
+
+    The last export left a stored view of the days before EXPORTED_BEFORE_DT; only later
+    days are read for the changes, and the view covers them afterwards.
+    """
+    history = _history(spark, tables_dir)
+    root, folder = new_work_dir(spark, "current-view"), new_work_dir(spark, "changes")
+    derived.update_current_view(history.where(F.col("processed_dt") < EXPORTED_BEFORE_DT), root)
+    derived.export_changes(history, root, folder)
+    return jsonl.read_jsonl(spark, folder, CHANGES)
+
+
+def distinct_chunks_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct chunks and files of the 7, 30 and 90 days up to every day.
+
+    Answered from stored summaries of single days.  Days that are no dates are listed in a
+    folder of their own.
+    """
+    summaries = derived.update_day_summaries(_history(spark, tables_dir), new_work_dir(spark, "day-summaries"))
+    undated = summaries.where(periods.day_of(F.col("processed_dt")).isNull())
+    undated.select("processed_dt", "rows").write.parquet(new_work_dir(spark, "undated-rows"))
+    return periods.growth_by_period(summaries, GROWTH_SPANS)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str, seed: int = CELL_SEED) -> DataFrame:
+    """The collection's vectors as codes of 32 bytes, with the vectors that the codes stand for.
+
+    Rows without a valid vector, and how well a search over the codes does on the
+    questions, are written to folders of their own.
+    """
+    collection, questions = _collection(spark, tables_dir), _table(spark, tables_dir, "questions")
+    book_path = new_work_dir(spark, "code-book")
+    codes.write_code_book(codes.fit_code_book(collection, seed), book_path)
+    coded = codes.encode(collection, codes.read_code_book(spark, book_path)).select("id", "code", "decoded")
+    coded = stored(coded, "vector-codes")
+    coded.where("code is null").select("id").write.parquet(new_work_dir(spark, "rows-without-code"))
+    coded = coded.where("code is not null")
+    found = codes.search_codes(coded, collection, questions)
+    recall = cells.recall_at_k(found, search.knn_search(collection, questions))
+    recall.where("scope = 'overall'").write.parquet(new_work_dir(spark, "code-recall"))
+    return coded
+
+
+def finish_model_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New history rows for the current chunks that NEW_MODEL has not embedded, appended to a copy of the history."""
+    log_path = new_work_dir(spark, "vector-log")
+    _table(spark, tables_dir, "vector_log").write.parquet(log_path)
+    return model_change.finish_model_change(spark, import_history(spark, tables_dir), log_path, NEW_MODEL, RUN_TS, _embedder())

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lectern.functions.vectors import is_valid_vector
-from lectern.operators.search import _rank, searchable_collection, top_k_pairs, vectors_of
+from lectern.operators.search import ranked, searchable_collection, top_k_pairs, vectors_of
 from lectern.schemas import DIM, TOP_K
 from lectern.sources import versioned
 from lectern.sources.storage import stored
@@ -333,7 +333,7 @@ def _search_cells(
         .cogroup(r_side.select("id", "embeddings", "cell", "sub", "qb").groupBy("cell", "sub", "qb"))
         .applyInArrow(_score_group(k, dim), "query_id long, id string, cell int, distance double")
     )
-    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "cell", "distance")
+    hits = ranked(partials, k).select("query_id", F.col("rank").cast("int"), "id", "cell", "distance")
     return hits.join(rows.select("id", "cell", "chunk", "source"), ["id", "cell"]).select(
         "query_id", "rank", "id", "chunk", "source", "distance"
     )

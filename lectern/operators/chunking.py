@@ -254,16 +254,18 @@ def chunk_records(
     chunks: DataFrame,
     run_ts: datetime,
     embedder_factory=None,
+    embed=embed_column,
 ) -> DataFrame:
     """History records for one run: id, chunk, metadata, processed_at, processed_dt, embeddings.
 
     One `run_ts` stamps every row and processed_dt is its UTC date, so time
-    and date always agree.  Every chunk is embedded exactly once.
+    and date always agree.  Every chunk is embedded exactly once, by `embed`, which takes
+    the arguments of `embed_column`.
     """
     if run_ts.tzinfo is None:
         raise ValueError("run_ts must be timezone-aware")
     day = run_ts.astimezone(timezone.utc).strftime("%Y-%m-%d")
-    embedded = embed_column(chunks, "chunk", "embeddings", embedder_factory)
+    embedded = embed(chunks, "chunk", "embeddings", embedder_factory)
     return embedded.select(
         "id",
         "chunk",

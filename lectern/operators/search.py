@@ -112,7 +112,7 @@ def searchable_collection(collection: DataFrame, dim: int = DIM) -> DataFrame:
     )
 
 
-def _rank(partials: DataFrame, k: int) -> DataFrame:
+def ranked(partials: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("id").asc())
     return partials.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -150,7 +150,7 @@ def knn_hits(
         .cogroup(right.groupBy("_down", "_across"))
         .applyInArrow(_search_cell(k, dim), "query_id long, id string, distance double")
     )
-    hits = _rank(partials, k).select("query_id", F.col("rank").cast("int"), "id", "distance")
+    hits = ranked(partials, k).select("query_id", F.col("rank").cast("int"), "id", "distance")
     return hits.join(rows.drop("embeddings"), "id").select("query_id", "rank", "id", "chunk", "source", "distance")
 
 

@@ -15,17 +15,23 @@ from lectern.operators.versions import latest_per_id
 from lectern.schemas import COLLECTION_COLUMNS, DIM, TOP_K
 
 
+def vectors_by_other_models(vector_log: DataFrame, new_model: str) -> DataFrame:
+    """For every logged id, whether its newest vector is by another model than `new_model`: id, other.
+
+    Where several rows tie, it counts as new only if all of them name `new_model`.
+    """
+    newest = F.max(F.struct("written_at", (F.col("model") != new_model).alias("other")))
+    return vector_log.groupBy("id").agg(newest["other"].alias("other"))
+
+
 def model_migration_report(history: DataFrame, vector_log: DataFrame, new_model: str) -> DataFrame:
     """Per source, current chunks and how many still carry a vector of another model: source, chunks, old_chunks, unlogged.
 
-    A chunk's vector is by the model of its id's newest log row; where several rows
-    tie, it counts as new only if all of them name `new_model`.
+    A chunk's vector is by the model of its id's newest log row.
     """
     current = latest_per_id(history).where("id is not null").select("id", F.col("metadata.source").alias("source"))
-    newest = F.max(F.struct("written_at", (F.col("model") != new_model).alias("other")))
-    models = vector_log.groupBy("id").agg(newest["other"].alias("other"))
     return (
-        current.join(models, "id", "left")
+        current.join(vectors_by_other_models(vector_log, new_model), "id", "left")
         .groupBy("source")
         .agg(
             F.count("*").alias("chunks"),

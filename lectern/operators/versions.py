@@ -59,6 +59,20 @@ def without_superseded(history: DataFrame) -> DataFrame:
     return kept.select(*HISTORY_COLUMNS).dropDuplicates()
 
 
+def changed_chunks(before: DataFrame, new: DataFrame) -> DataFrame:
+    """What `new`, the newest rows of some ids, changes in the current view `before`.
+
+    One row per id that the view lacks ("added"), or whose new row is later and differs in
+    chunk, metadata or embeddings ("changed").  Columns: id, change, chunk, metadata, embeddings.
+    """
+    content = F.struct("chunk", "metadata", "embeddings")
+    old = before.select("id", F.col("processed_at").alias("_old_at"), content.alias("_old"))
+    later = F.col("processed_at").isNotNull() & (F.col("_old_at").isNull() | (F.col("processed_at") > F.col("_old_at")))
+    change = F.when(F.col("_old").isNull(), "added").when(later & ~content.eqNullSafe(F.col("_old")), "changed")
+    both = new.where("id is not null").join(old, "id", "left").withColumn("change", change)
+    return both.where("change is not null").select("id", "change", "chunk", "metadata", "embeddings")
+
+
 def source_last_day(history: DataFrame) -> DataFrame:
     """Greatest processed_dt per metadata.source over rows with metadata (source, source_last_dt).
 

@@ -54,6 +54,9 @@ COLLECTION = T.StructType(
 )
 COLLECTION_COLUMNS = [f.name for f in COLLECTION.fields]
 
+CHANGES = T.StructType([COLLECTION["id"], T.StructField("change", T.StringType(), True), *COLLECTION.fields[1:]])
+"""Chunks that were added to or changed in the current view."""
+
 FILES = T.StructType(
     [
         T.StructField("path", T.StringType(), True),
