@@ -180,3 +180,24 @@ def test_stored_index_is_searched_like_the_collection(spark, tmp_path):
     assert some == sorted(map(tuple, cells.ann_search(coll, qs, index, 3, nprobe=2, dim=6).collect())) and len(some) == 60
     cells.write_index(coll.limit(0), f"{tmp_path}/index", dim=6)
     assert cells.search_index(spark, f"{tmp_path}/index", qs, dim=6).count() == 0
+
+
+def test_sides_are_sent_a_bounded_number_of_times():
+    """A side's vectors are repeated once for each part of the other side."""
+    for questions, rows in ((20_000, 24_000), (200_000, 240_000)):
+        assert search.parts(questions, search.QUESTIONS_PER_CELL) == search.parts(rows, search.ROWS_PER_CELL) == 8
+    assert search.parts(0, 10) == 1 and search.parts(45, 10) == 5
+
+
+def test_equal_vectors_and_large_numbers_keep_exact_hits():
+    import numpy as np
+
+    rnd = np.random.default_rng(2)
+    for scale, offset, k in ((1.0, 0.0, 3), (1e-25, 0.0, 2), (1e25, 0.0, 3), (1.0, 100.0, 5)):
+        rows = np.repeat(rnd.integers(-2, 3, (900, 4)), 4, axis=0)[rnd.permutation(3600)] * scale + offset
+        asked = np.vstack([np.zeros((3, 4)), rows[:40], rnd.normal(size=(40, 4)) * scale])
+        exact = np.cumsum((asked[:, None] - rows[None]) ** 2, axis=2)[:, :, -1]
+        best = np.argsort(exact, axis=1, kind="stable")[:, :k]
+        qi, ci, distance = search.top_k_pairs(asked, rows, k)
+        assert (qi.reshape(-1, k) == np.arange(len(asked))[:, None]).all() and (ci.reshape(-1, k) == best).all()
+        assert (distance.reshape(-1, k) == np.take_along_axis(exact, best, axis=1)).all()
