@@ -38,11 +38,17 @@ from lectern.sources.storage import stored
 MAX_ROWS_PER_GROUP = 20_000
 MAX_QUESTIONS_PER_GROUP = 2_000
 
+_VECTORS_AT_ONCE = 512
+"""Vectors that are compared with all centroids at a time; there are more centroids in larger collections."""
+
 
 def _nearest(x: np.ndarray, cent: np.ndarray) -> np.ndarray:
     """Index of the nearest centroid per row; ties go to the lowest cell."""
-    d = (cent * cent).sum(axis=1)[None, :] - 2.0 * (x @ cent.T)
-    return np.argmin(d, axis=1)
+    lengths, near = (cent * cent).sum(axis=1), np.zeros(len(x), np.int64)
+    for at in range(0, len(x), _VECTORS_AT_ONCE):
+        part = slice(at, at + _VECTORS_AT_ONCE)
+        near[part] = np.argmin(lengths[None, :] - 2.0 * (x[part] @ cent.T), axis=1)
+    return near
 
 
 _STATS = T.StructType(
@@ -252,9 +258,7 @@ def build_vector_cells(
 def _probe(bc, k: int, nprobe: int, dim: int, vector_col: str):
     def run(batches):
         cent, sizes, row_buckets = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (b.slice(at, _VECTORS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _VECTORS_AT_ONCE)):
             q = vectors_of(batch.column(vector_col), dim)
             d = (cent * cent).sum(axis=1)[None, :] - 2.0 * (q @ cent.T)
             order = np.argsort(d, axis=1, kind="stable")

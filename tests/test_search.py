@@ -201,3 +201,22 @@ def test_equal_vectors_and_large_numbers_keep_exact_hits():
         qi, ci, distance = search.top_k_pairs(asked, rows, k)
         assert (qi.reshape(-1, k) == np.arange(len(asked))[:, None]).all() and (ci.reshape(-1, k) == best).all()
         assert (distance.reshape(-1, k) == np.take_along_axis(exact, best, axis=1)).all()
+
+
+def test_probing_many_cells_takes_bounded_memory():
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pyarrow as pa
+
+    rnd = np.random.default_rng(3)
+    parts = rnd.normal(size=(1000, 64)), np.full(1000, 9), np.ones(1000, np.int64)
+    vectors = pa.ListArray.from_arrays(np.arange(0, 64 * 10_001, 64, dtype=np.int32), rnd.normal(size=640_000))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), vectors], names=["query_id", "v"])
+    tracemalloc.start()
+    try:
+        found = sum(b.num_rows for b in cells._probe(SimpleNamespace(value=parts), 3, 64, 64, "v")([batch]))
+        assert found == 640_000 and tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
