@@ -220,3 +220,14 @@ def test_probing_many_cells_takes_bounded_memory():
         assert found == 640_000 and tracemalloc.get_traced_memory()[1] < 100e6
     finally:
         tracemalloc.stop()
+
+
+def test_cells_stay_few_where_both_sides_are_large():
+    """What is sent grows with the input, not with the product of both sides."""
+    assert search.parts(1_200_000, search.QUESTIONS_PER_CELL) == search.parts(1_450_000, search.ROWS_PER_CELL) == 8
+
+
+def test_hits_tell_the_distance_of_another_vector(spark):
+    rows = spark.createDataFrame([("a", [0.0, 1.0], [3.0, 0.0]), ("b", [0.0, 2.0], [0.0, 0.0])], "id string, vector array<float>, exact array<float>")
+    hits = search.nearest_rows(rows, _questions(spark, [[0.0, 0.0]]), 2, dim=2).orderBy("rank").collect()
+    assert [(h.id, h.distance, h.exact) for h in hits] == [("a", 1.0, 9.0), ("b", 4.0, 0.0)]
