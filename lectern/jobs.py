@@ -636,7 +636,7 @@ def compress_vectors(spark: SparkSession, tables_dir: str, seed: int = CELL_SEED
     coded.where("code is null").select("id").write.parquet(new_work_dir(spark, "rows-without-code"))
     coded = coded.where("code is not null")
     found = codes.search_codes(coded, collection, questions)
-    recall = cells.recall_at_k(found, search.knn_search(collection, questions))
+    recall = cells.recall_at_k(found, search.nearest_ids(collection, questions))
     recall.where("scope = 'overall'").write.parquet(new_work_dir(spark, "code-recall"))
     return coded
 

@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.vectors import is_valid_vector, squared_distance
-from lectern.operators.search import knn_hits, ranked
-from lectern.schemas import DIM, METADATA, TOP_K
+from lectern.functions.vectors import is_valid_vector
+from lectern.operators.search import nearest_rows, ranked
+from lectern.schemas import DIM, TOP_K
+from lectern.sources.storage import stored
 
 PARTS = 32
 """Parts of a vector, and bytes of its code."""
@@ -78,7 +79,9 @@ def fit_code_book(vectors: DataFrame, seed: int, vector_col: str = "embeddings",
         centres = _centres(np.stack(group["point"]).astype(np.float64), seed).astype(np.float32)
         return pd.DataFrame({"part": [group["part"].iloc[0]], "centres": [centres.tolist()]})
 
-    return sample.select(F.posexplode(cut).alias("part", "point")).groupBy("part").applyInPandas(fit, "part int, centres array<array<float>>")
+    # Parts are few and small but take long, so they get partitions of their own.
+    points = sample.select(F.posexplode(cut).alias("part", "point")).repartition(4 * PARTS, "part")
+    return points.groupBy("part").applyInPandas(fit, "part int, centres array<array<float>>")
 
 
 def _book_array(book: DataFrame) -> np.ndarray:
@@ -131,10 +134,8 @@ def search_codes(
 
     `coded` has id and decoded.  Columns: query_id, rank, id, distance, which is exact.
     """
-    rough = coded.select(
-        "id", F.lit(None).cast("string").alias("chunk"), F.lit(None).cast(METADATA).alias("metadata"), F.col("decoded").alias("embeddings")
-    )
-    found = knn_hits(rough, questions, candidates, vector_col, dim).select("query_id", "id")
-    pairs = found.join(collection.select("id", "embeddings"), "id").join(questions.select("query_id", vector_col), "query_id")
-    exact = pairs.select("query_id", "id", squared_distance(vector_col, "embeddings").alias("distance"))
+    valid = collection.where(is_valid_vector("embeddings", dim)).select("id", F.col("embeddings").alias("exact"))
+    both = coded.select("id", F.col("decoded").alias("vector")).join(valid, "id")
+    found = nearest_rows(stored(both, "vectors-and-codes"), questions, candidates, vector_col, dim)
+    exact = found.select("query_id", "id", F.col("exact").alias("distance"))
     return ranked(exact, k).select("query_id", F.col("rank").cast("int"), "id", "distance")

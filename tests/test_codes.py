@@ -59,3 +59,8 @@ def test_empty_and_invalid_vectors(spark):
     for given in (rows, rows.limit(0)):
         coded = codes.encode(given, codes.fit_code_book(given, 1))
         assert [(r.code, r.decoded) for r in coded.collect()] == [(None, None)] * given.count()
+
+
+def test_parts_are_fitted_in_tasks_of_their_own(spark):
+    rows = spark.createDataFrame([(str(i), None, None, [float(i + j) for j in range(64)]) for i in range(3)], COLLECTION)
+    assert codes.fit_code_book(rows, 1).rdd.getNumPartitions() == 4 * codes.PARTS
