@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.search import knn_hits
+from lectern.operators.search import knn_hits, nearest_ids
 from lectern.schemas import DIM, TOP_K
 
 
@@ -95,11 +95,11 @@ def diverse_search(
     dim: int = DIM,
 ) -> DataFrame:
     """Of each question's `pool` nearest chunks, k that also differ: query_id, rank, id, chunk, score."""
-    hits = knn_hits(collection, questions, pool, vector_col, dim).select("query_id", "id", "chunk")
+    hits = nearest_ids(collection, questions, pool, vector_col, dim).select("query_id", "id")
     candidates = (
         hits.join(collection.select("id", "embeddings"), "id")
         .groupBy("query_id")
-        .agg(F.array_sort(F.collect_list(F.struct("id", "chunk", "embeddings"))).alias("found"))
+        .agg(F.array_sort(F.collect_list(F.struct("id", "embeddings"))).alias("found"))
         .join(questions.select("query_id", F.col(vector_col).alias("question")), "query_id")
     )
 
@@ -109,10 +109,13 @@ def diverse_search(
             for row in batch.to_pylist():
                 vectors = np.array([f["embeddings"] for f in row["found"]], np.float64)
                 for rank, (i, score) in enumerate(choose_diverse(np.array(row["question"], np.float64), vectors, k), 1):
-                    rows.append((row["query_id"], rank, row["found"][i]["id"], row["found"][i]["chunk"], score))
-            kinds = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.float64())
-            columns = zip(*rows) if rows else [[]] * 5
-            names = ["query_id", "rank", "id", "chunk", "score"]
+                    rows.append((row["query_id"], rank, row["found"][i]["id"], score))
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64())
+            columns = zip(*rows) if rows else [[]] * 4
+            names = ["query_id", "rank", "id", "score"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-    return candidates.mapInArrow(choose, "query_id long, rank int, id string, chunk string, score double")
+    chosen = candidates.mapInArrow(choose, "query_id long, rank int, id string, score double")
+    # Texts are long: they join the few chosen hits, not the whole pool.
+    texts = collection.groupBy("id").agg(F.min("chunk").alias("chunk"))
+    return chosen.join(texts, "id").select("query_id", "rank", "id", "chunk", "score")
