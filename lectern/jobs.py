@@ -446,7 +446,7 @@ def ann_recall_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     collection = _collection(spark, tables_dir)
     questions = _table(spark, tables_dir, "questions")
     approx = cells.ann_search(collection, questions, seed=CELL_SEED)
-    return cells.recall_at_k(approx, search.knn_search(collection, questions))
+    return cells.recall_at_k(approx, search.nearest_ids(collection, questions))
 
 
 def benchmark_nearest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
