@@ -55,49 +55,54 @@ _STATS = T.StructType(
     [
         T.StructField("cell", T.IntegerType()),
         T.StructField("n", T.LongType()),
-        T.StructField("changed", T.LongType()),
+        T.StructField("mark", T.LongType()),
         T.StructField("far", T.DoubleType()),
         T.StructField("vec", T.ArrayType(T.DoubleType())),
     ]
 )
 
 
+def _marks(x: np.ndarray) -> np.ndarray:
+    """A hash of 32 bits per vector.  Their sum over a cell changes when the cell's rows do."""
+    odd = np.random.default_rng(0).integers(0, 2**63, x.shape[1], np.uint64) * np.uint64(2) + np.uint64(1)
+    mixed = (np.ascontiguousarray(x).view(np.uint64) * odd).sum(axis=1)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * odd[0]
+    return (mixed >> np.uint64(32)).astype(np.int64)
+
+
 def _assign_stats(bc, dim: int):
     def run(batches):
-        prev, cent = bc.value
+        cent = bc.value
         c = len(cent)
         sums = np.zeros((c, dim))
         counts = np.zeros(c, dtype=np.int64)
-        changed = 0
+        marks = np.zeros(c, dtype=np.int64)
         far_d, far_v = -1.0, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = vectors_of(batch.column("embeddings"), dim)
             a = _nearest(x, cent)
-            if prev is None:
-                changed += len(a)
-            else:
-                changed += int((_nearest(x, prev) != a).sum())
             np.add.at(sums, a, x)
+            np.add.at(marks, a, _marks(x))
             counts += np.bincount(a, minlength=c)
             dist = ((x - cent[a]) ** 2).sum(axis=1)
             j = int(np.argmax(dist))
             if dist[j] > far_d:
                 far_d, far_v = float(dist[j]), x[j].tolist()
         nz = np.nonzero(counts)[0]
-        cells = nz.tolist() + [-1, -2]
-        ns = counts[nz].tolist() + [changed, 0]
-        ch = [0] * len(nz) + [changed, 0]
-        fars = [0.0] * len(nz) + [0.0, far_d]
-        vecs = [sums[i].tolist() for i in nz] + [None, far_v]
+        cells = nz.tolist() + [-2]
+        ns = counts[nz].tolist() + [0]
+        ms = marks[nz].tolist() + [0]
+        fars = [0.0] * len(nz) + [far_d]
+        vecs = [sums[i].tolist() for i in nz] + [far_v]
         yield pa.RecordBatch.from_pydict(
-            {"cell": cells, "n": ns, "changed": ch, "far": fars, "vec": vecs},
+            {"cell": cells, "n": ns, "mark": ms, "far": fars, "vec": vecs},
             schema=pa.schema(
                 [
                     ("cell", pa.int32()),
                     ("n", pa.int64()),
-                    ("changed", pa.int64()),
+                    ("mark", pa.int64()),
                     ("far", pa.float64()),
                     ("vec", pa.list_(pa.float64())),
                 ]
@@ -125,24 +130,24 @@ def _merge_stats(batches):
     """Totals per cell; all rows of a cell are in one partition, one from each task."""
     totals: dict[int, list] = {}
     for batch in batches:
-        for cell, n, changed, far, vec in zip(*(c.to_pylist() for c in batch.columns)):
+        for cell, n, mark, far, vec in zip(*(c.to_pylist() for c in batch.columns)):
             vec = None if vec is None else np.asarray(vec)
             if cell not in totals:
-                totals[cell] = [n, changed, far, vec]
+                totals[cell] = [n, mark, far, vec]
                 continue
             held = totals[cell]
             if cell >= 0:
                 held[3] = held[3] + vec
             elif vec is not None and (held[3] is None or far > held[2]):
                 held[3] = vec
-            held[:3] = held[0] + n, held[1] + changed, max(held[2], far)
+            held[:3] = held[0] + n, held[1] + mark, max(held[2], far)
     columns = [list(totals), *(list(c) for c in zip(*totals.values()))] if totals else [[]] * 5
     types = [pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64())]
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=_STATS.names)
 
 
 def _reduce_stats(stats: DataFrame) -> pd.DataFrame:
-    """Per-cell totals of one iteration: cell, n, changed, far, vec (a sum, or the farthest row of cell -2)."""
+    """Per-cell totals of one iteration: cell, n, mark, far, vec (a sum, or the farthest row of cell -2)."""
     return stats.repartition("cell").mapInArrow(_merge_stats, _STATS).toPandas()
 
 
@@ -198,29 +203,28 @@ def _fit(spark, rows: DataFrame, cells: int | None, seed: int, dim: int) -> Vect
     start = distinct.limit(max(1, c)).toArrow()
     cent = vectors_of(start.column("embeddings").combine_chunks(), dim)
     c = len(cent)
-    prev = None
+    before = None
     it = 0
     while True:
         it += 1
-        bc = spark.sparkContext.broadcast((prev, cent))
+        bc = spark.sparkContext.broadcast(cent)
         stats = rows.mapInArrow(_assign_stats(bc, dim), _STATS)
         agg = _reduce_stats(stats)
         bc.unpersist()
         new = cent.copy()
         filled = np.zeros(c, dtype=bool)
-        changed = 0
+        held = {}
         far, far_vec = 0.0, None
         for r in agg.itertuples(index=False):
             cell = int(r[0])
-            if cell == -1:
-                changed = int(r[2])
-            elif cell == -2:
+            if cell == -2:
                 far, far_vec = float(r[3]), r[4]
             else:
                 new[cell] = np.asarray(r[4], dtype=np.float64) / float(r[1])
                 filled[cell] = True
+                held[cell] = int(r[1]), int(r[2])
         empty = np.nonzero(~filled)[0]
-        if changed == 0 and (len(empty) == 0 or far <= 0):
+        if held == before and (len(empty) == 0 or far <= 0):
             break
         if len(empty):
             seeds = [far_vec] if far_vec is not None else []
@@ -234,7 +238,7 @@ def _fit(spark, rows: DataFrame, cells: int | None, seed: int, dim: int) -> Vect
                 ]
             for cell, v in zip(empty, seeds):
                 new[cell] = np.asarray(v, dtype=np.float64)
-        prev, cent = cent, new
+        before, cent = held, new
     return VectorCells(cent, it)
 
 

@@ -231,3 +231,23 @@ def test_hits_tell_the_distance_of_another_vector(spark):
     rows = spark.createDataFrame([("a", [0.0, 1.0], [3.0, 0.0]), ("b", [0.0, 2.0], [0.0, 0.0])], "id string, vector array<float>, exact array<float>")
     hits = search.nearest_rows(rows, _questions(spark, [[0.0, 0.0]]), 2, dim=2).orderBy("rank").collect()
     assert [(h.id, h.distance, h.exact) for h in hits] == [("a", 1.0, 9.0), ("b", 4.0, 0.0)]
+
+
+def test_fitting_compares_rows_with_the_centroids_once(monkeypatch):
+    from types import SimpleNamespace
+
+    import numpy as np
+    import pyarrow as pa
+
+    calls, nearest = [], cells._nearest
+    monkeypatch.setattr(cells, "_nearest", lambda x, cent: calls.append(len(x)) or nearest(x, cent))
+    cent = SimpleNamespace(value=np.array([[0.0, 0.0], [9.0, 9.0]]))
+
+    def marks(*vectors):
+        batch = pa.RecordBatch.from_arrays([pa.array(vectors, pa.list_(pa.float32()))], names=["embeddings"])
+        (stats,) = cells._assign_stats(cent, 2)([batch])
+        return {r["cell"]: (r["n"], r["mark"]) for r in stats.to_pylist() if r["cell"] >= 0}
+
+    first = marks([0, 1], [1, 0], [8, 9])
+    assert calls == [3] and marks([8, 9], [1, 0], [0, 1]) == first
+    assert marks([0, 1], [2, 0], [8, 9])[0] != first[0]
