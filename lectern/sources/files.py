@@ -113,6 +113,10 @@ _PARSED = T.StructType(
 )
 
 
+FILES_AT_ONCE = 64
+"""Files whose items a task holds at a time; items take many times a file's size."""
+
+
 def _parse_batches(parsers: Mapping[str, ParserFactory]):
     def run(batches):
         schema = pa.schema(
@@ -126,7 +130,7 @@ def _parse_batches(parsers: Mapping[str, ParserFactory]):
             ]
         )
         built: dict[str, Parser] = {}
-        for batch in batches:
+        for batch in (b.slice(at, FILES_AT_ONCE) for b in batches for at in range(0, b.num_rows, FILES_AT_ONCE)):
             cols = {k: [] for k in schema.names}
             paths = batch.column("path").to_pylist()
             titles = batch.column("_title").to_pylist()

@@ -186,3 +186,13 @@ def test_snapshot_round_trip(spark, scratch):
     assert a.processed_at.replace(tzinfo=timezone.utc) == ts
     assert math.isnan(a.embeddings[0]) and a.embeddings[1:] == [0.5] * 63
     assert back["b_chunk_0"].chunk is None and back["b_chunk_0"].embeddings is None
+
+
+def test_items_of_few_files_are_held_at_a_time():
+    import pyarrow as pa
+
+    n = 10 * landed.FILES_AT_ONCE
+    columns = {"path": [f"{i}.x" for i in range(n)], "_title": ["t"] * n, "_ext": ["x"] * n, "content": [b"a"] * n}
+    parse = landed._parse_batches({"x": lambda: lambda content: [("text", "a"), ("text", "b")]})
+    found = list(parse([pa.RecordBatch.from_pydict(columns)]))
+    assert len(found) == 10 and {b.num_rows for b in found} == {2 * landed.FILES_AT_ONCE}
