@@ -251,3 +251,18 @@ def test_fitting_compares_rows_with_the_centroids_once(monkeypatch):
     first = marks([0, 1], [1, 0], [8, 9])
     assert calls == [3] and marks([8, 9], [1, 0], [0, 1]) == first
     assert marks([0, 1], [2, 0], [8, 9])[0] != first[0]
+
+
+def test_distances_are_screened_in_small_blocks():
+    import tracemalloc
+
+    import numpy as np
+
+    rnd = np.random.default_rng(5)
+    rows, asked = rnd.normal(size=(16_384, 4)).astype(np.float32), rnd.normal(size=(512, 4)).astype(np.float32)
+    tracemalloc.start()
+    _, ci, _ = search.top_k_pairs(asked, rows, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ci.tolist() == [int(((rows.astype(float) - q) ** 2).sum(axis=1).argmin()) for q in asked.astype(float)]
+    assert peak < 12_000_000
