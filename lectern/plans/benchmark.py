@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.embedders import hash_embedder_factory
@@ -157,12 +157,17 @@ def chunk_size_by_language(
     shows how the size and overlap settings land per language.  The chunks
     meet their document's language by an equi-join on the document path
     (unique per document), then one grouped aggregation per language with
-    partial aggregation and bounded quantile sketches.
+    partial aggregation and bounded quantile sketches.  Documents are counted
+    by their first chunks: a distinct count beside the quantiles would keep and
+    merge a sketch for every document.
     """
     chunks = chunk_documents(body_text(document_items(documents)), size, overlap)
-    lengths = chunks.select("path", F.length("chunk").alias("len")).join(document_paths(documents), "path")
+    chunks = chunks.select("path", F.length("chunk").alias("len"), (F.col("metadata.chunk_index") == 0).alias("_first"))
+    # A document given twice in one language has all its chunks counted twice, but is one document.
+    nth = F.row_number().over(Window.partitionBy("path", "lang").orderBy(F.lit(0)))
+    lengths = chunks.join(document_paths(documents).withColumn("_nth", nth), "path")
     return lengths.groupBy("lang").agg(
-        F.countDistinct("path").alias("documents"),
+        F.count_if(F.col("_first") & (F.col("_nth") == 1)).alias("documents"),
         F.count(F.lit(1)).alias("chunks"),
         F.avg("len").alias("mean_len"),
         F.percentile_approx("len", 0.5, accuracy).cast("int").alias("p50"),

@@ -101,3 +101,15 @@ def test_chunk_size_by_language_brute_force(spark, data_dir):
         r = got[lang]
         assert r.documents == e["docs"] and r.chunks == len(e["lens"])
         assert r.max_len == max(e["lens"]) and abs(r.mean_len - sum(e["lens"]) / len(e["lens"])) < 1e-9
+
+
+def test_chunk_sizes_keep_one_sketch_per_language(spark):
+    import re
+
+    from lectern.plans.benchmark import chunk_size_by_language
+
+    rows = [(1, "a", "en", "one\ntwo"), (1, "a", "en", "one\ntwo"), (1, "a", "de", "drei"), (2, "a", None, "x"), (3, "a", "en", " ")]
+    out = chunk_size_by_language(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"))
+    assert {r.lang: (r.documents, r.chunks) for r in out.collect()} == {"en": (1, 6), "de": (1, 3), "unknown": (1, 1)}
+    sketches = [x for x in out._jdf.queryExecution().sparkPlan().toString().splitlines() if "percentile_approx" in x]
+    assert sketches and all(re.search(r"keys=\[lang#\d+\]", x) for x in sketches)
