@@ -37,11 +37,11 @@ _QUESTIONS_AT_ONCE = 512
 _ROWS_AT_ONCE = 256
 """Sides of the distance matrix that is computed at a time; half a MB stays in a processor core's own cache."""
 
-_GROUP = 16
+_GROUP = 64
 """Rows that are screened together by the least of their distances, where hits are rare among the rows.  Divides _ROWS_AT_ONCE."""
 
-_TIED_PAIRS = 4_000_000
-"""Pairs that may be near enough for an exact distance, at a time."""
+_GROUPS_AT_ONCE = 1024
+"""Groups whose rows are screened one by one at a time."""
 
 _EXACT_PAIRS = 65_536
 """Pairs whose distance is recomputed exactly at a time."""
@@ -89,13 +89,12 @@ def _distances(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray) ->
     return exact
 
 
-def _exact_best(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and distances of every question's k nearest among the given pairs, question after question."""
-    exact = _distances(q, c, qi, ci)
+def _best(qi: np.ndarray, ci: np.ndarray, exact: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest of every question among the given pairs, question after question."""
     order = np.lexsort((ci, exact, qi))
     qi, ci, exact = qi[order], ci[order], exact[order]
     best = np.arange(len(qi)) - np.searchsorted(qi, qi) < k
-    return ci[best], exact[best]
+    return qi[best], ci[best], exact[best]
 
 
 def _screened(q: np.ndarray, c: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,39 +102,46 @@ def _screened(q: np.ndarray, c: np.ndarray, k: int) -> tuple[np.ndarray, np.ndar
 
     ||c||^2 - 2 q.c orders a question's rows as their distances do.  It is computed in
     single precision, and only the least value of each group of rows is kept.  Groups
-    within the rounding error of the k-th least can hold a hit and are scored exactly.
+    within the rounding error of the k-th least can hold a hit.  Their rows are screened
+    once more, one by one, and the few that are left are scored exactly.
     """
     dim = c.shape[1]
     lengths = [np.sqrt(np.einsum("ij,ij->i", v, v, dtype=np.float64)) for v in (q, c)]
     longest = lengths[1].max()
     kind = np.float32 if max(longest, lengths[0].max()) < 1e15 else np.float64
     error = 4 * (dim + 4) * np.finfo(kind).eps * (lengths[0] + longest) ** 2 + 1e-30
-    size = _GROUP if len(c) > 200 * k else 1
+    size = _GROUP if len(c) > 400 * k else 1
     groups = math.ceil(len(c) / size)
     sides = np.zeros((groups * size, dim + 1), kind)
     np.multiply(c, -2, out=sides[: len(c), :dim], dtype=kind, casting="same_kind")
     sides[: len(c), dim] = lengths[1] ** 2
-    sides[len(c) :, dim] = np.inf
+    sides[len(c) :, dim] = np.finfo(kind).max
+    grouped = sides.reshape(groups, size, dim + 1)
     found = []
     for start in range(0, len(q), _QUESTIONS_AT_ONCE):
         asked = q[start : start + _QUESTIONS_AT_ONCE]
-        right = np.vstack([asked.T, np.ones(len(asked))]).astype(kind)
+        left = np.hstack([asked, np.ones((len(asked), 1))]).astype(kind)
+        right = np.ascontiguousarray(left.T)
         scores = np.empty((_ROWS_AT_ONCE, len(asked)), kind)
         least = np.empty((groups, len(asked)), kind)
         for at in range(0, len(sides), _ROWS_AT_ONCE):
             rows = sides[at : at + _ROWS_AT_ONCE]
             of_rows = np.matmul(rows, right, out=scores[: len(rows)]).reshape(-1, size, len(asked))
             of_rows.min(axis=1, out=least[at // size : at // size + len(of_rows)])
-        least = np.ascontiguousarray(least.T)
-        limit = np.full(len(asked), np.finfo(kind).max, np.float64)
-        if least.shape[1] > k:
-            limit = np.minimum(limit, np.partition(least, k - 1, axis=1)[:, k - 1] + error[start : start + len(asked)])
-        step = max(1, _TIED_PAIRS // len(c))
-        for at in range(0, len(asked), step):
-            qi, group = np.nonzero(least[at : at + step] <= limit[at : at + step, None])
-            ci = group[:, None] * size + np.arange(size)
-            qi, ci = np.repeat(qi, size), ci.ravel()
-            found.append(_exact_best(asked[at : at + step], c, qi[ci < len(c)], ci[ci < len(c)], k))
+        limit = np.full(len(asked), np.finfo(kind).max / 2, np.float64)
+        if groups > k:
+            nearest = np.partition(least, k - 1, axis=0)[k - 1].astype(np.float64)
+            limit = np.minimum(limit, nearest + error[start : start + len(asked)])
+        limit = np.nextafter(limit.astype(kind), kind(np.inf))
+        group, qi = np.nonzero(least <= limit)
+        near = []
+        for at in range(0, len(qi), _GROUPS_AT_ONCE):
+            of, rows = qi[at : at + _GROUPS_AT_ONCE], group[at : at + _GROUPS_AT_ONCE]
+            again = np.matmul(grouped[rows], left[of, :, None])[:, :, 0]
+            pair, row = np.nonzero(again <= limit[of, None])
+            of, rows = of[pair], rows[pair] * size + row
+            near.append(_best(of, rows, _distances(asked, c, of, rows), k))
+        found.append(_best(*(np.concatenate(x) for x in zip(*near)), k)[1:])
     rows, distances = (np.concatenate(x).reshape(len(q), k) for x in zip(*found))
     return rows, distances
 

@@ -266,3 +266,19 @@ def test_distances_are_screened_in_small_blocks():
     tracemalloc.stop()
     assert ci.tolist() == [int(((rows.astype(float) - q) ** 2).sum(axis=1).argmin()) for q in asked.astype(float)]
     assert peak < 12_000_000
+
+
+def test_few_rows_are_scored_exactly(monkeypatch):
+    """Rows of a group that a hit is in are screened one by one before any exact distance."""
+    import numpy as np
+
+    rnd = np.random.default_rng(6)
+    rows, asked = rnd.normal(size=(5_000, 16)).astype(np.float32), rnd.normal(size=(700, 16)).astype(np.float32)
+    rows[4_990:] = rows[:10]
+    asked[:10] = rows[:10]
+    scored, distances = [], search._distances
+    monkeypatch.setattr(search, "_distances", lambda q, c, qi, ci: scored.append(len(qi)) or distances(q, c, qi, ci))
+    _, ci, _ = search.top_k_pairs(asked, rows, 3)
+    exact = ((asked[:, None].astype(float) - rows[None]) ** 2).sum(axis=2)
+    assert (ci.reshape(-1, 3) == np.argsort(exact, axis=1, kind="stable")[:, :3]).all()
+    assert sum(scored) < 4 * len(asked)
